@@ -316,7 +316,7 @@ def chain(value: Column, tag: str = WINDOWS_TAG) -> Parsed:
     SSH, web and firewall see the line without it.
     """
     line = strip_line(value)
-    bare = strip_pri(line)
+    bare = strip_line(strip_pri(value))
     order = [ids(line), windows(line, tag), ssh(bare), web(bare), firewall(bare), generic_syslog(line)]
     matched = F.lit(False)
     for p in order:

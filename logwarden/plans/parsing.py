@@ -276,3 +276,31 @@ SELECT file_name, line_no, agent_id, regexp_extract(line, '{_re(_S)}', 1) AS log
        TRY_CAST({_g(_S, 4)} AS INTEGER) AS pid, regexp_extract(line, '{_re(_S)}', 5) AS message,
        'syslog_message' AS event_type, value AS raw_line
 FROM ({_lines_sql('syslog')}) WHERE line <> '' AND {_m(_S)}"""
+
+
+def _over_packets(sql: str, source: str, strip_pri: bool) -> str:
+    value = "regexp_replace(value, '^<[0-9]{1,3}>', '')" if strip_pri else "value"
+    packets = (f"(SELECT 'packet' AS file_name, seq AS line_no, sender_ip AS agent_id, '{source}' AS log_source,"
+               f" {value} AS value, value AS original FROM syslog_packets)")
+    return sql.replace("FROM log_lines WHERE", f"FROM {packets} WHERE")
+
+
+_CHAIN_PARTS = [
+    (1, "log_source", "hostname", "NULL", "NULL", PARSE_IDS_LINES_SQL, "wazuh", False),
+    (2, "'windows'", "hostname", "username", "source_ip", PARSE_WINDOWS_LINES_SQL, "windows", False),
+    (3, "'ssh'", "hostname", "username", "source_ip", PARSE_SSH_LINES_SQL, "ssh", True),
+    (4, "'web'", "NULL", "NULL", "source_ip", PARSE_WEB_LINES_SQL, "web", True),
+    (5, "'sonicwall'", "NULL", "NULL", "source_ip", PARSE_FIREWALL_LINES_SQL, "sonicwall", True),
+    (6, "'syslog'", "hostname", "NULL", "NULL", PARSE_GENERIC_SYSLOG_LINES_SQL, "syslog", False),
+]
+
+PARSE_MIXED_CHAIN_SQL = """
+WITH m AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT line_no AS seq, {prio} AS prio, {src} AS log_source, event_type, {host}::VARCHAR AS hostname, "
+    f"{user}::VARCHAR AS username, {ip}::VARCHAR AS source_ip FROM ({_over_packets(sql, name, pri)})"
+    for prio, src, host, user, ip, sql, name, pri in _CHAIN_PARTS) + """),
+first AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY seq ORDER BY prio) = 1)
+SELECT p.seq, f.seq IS NOT NULL AS parsed, f.log_source, f.event_type, f.hostname, f.username, f.source_ip,
+       p.sender_ip, p.value AS raw_line
+FROM syslog_packets p LEFT JOIN first f ON f.seq = p.seq"""
