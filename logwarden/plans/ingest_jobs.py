@@ -155,3 +155,47 @@ FROM (SELECT *, stamp IS NOT NULL AS ok FROM (
                  THEN timezone('UTC', try_strptime(regexp_extract(file_name,
                         '^(.+)_([a-z]+)_([0-9]{14})\\.log$', 3), '%Y%m%d%H%M%S')) END AS stamp
   FROM log_lines))"""
+
+_IDS_WITH_AGENT = PS.PARSE_IDS_LINES_SQL.replace(
+    "json_extract_string(body, '$.agent.id') AS ids_agent_id,",
+    "json_extract_string(body, '$.agent.id') AS ids_agent_id, "
+    "json_extract_string(body, '$.agent.name') AS ids_agent_name,")
+
+_CHAIN_WITH_IDS_SQL = """
+WITH m AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT line_no AS seq, {prio} AS prio, {src} AS log_source, {host}::VARCHAR AS hostname, "
+    f"{ids}::VARCHAR AS ids, {ids_name}::VARCHAR AS ids_name FROM ({PS._over_packets(sql, name, pri)})"
+    for prio, src, host, ids, ids_name, sql, name, pri in [
+        (1, "log_source", "hostname", "ids_agent_id", "ids_agent_name", _IDS_WITH_AGENT, "wazuh", False),
+        (2, "'windows'", "hostname", "NULL", "NULL", PS.PARSE_WINDOWS_LINES_SQL, "windows", False),
+        (3, "'ssh'", "hostname", "NULL", "NULL", PS.PARSE_SSH_LINES_SQL, "ssh", True),
+        (4, "'web'", "NULL", "NULL", "NULL", PS.PARSE_WEB_LINES_SQL, "web", True),
+        (5, "'sonicwall'", "NULL", "NULL", "NULL", PS.PARSE_FIREWALL_LINES_SQL, "sonicwall", True),
+        (6, "'syslog'", "hostname", "NULL", "NULL", PS.PARSE_GENERIC_SYSLOG_LINES_SQL, "syslog", False),
+    ]) + """)
+SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY seq ORDER BY prio) = 1"""
+
+RESOLVE_PACKET_AGENTS_SQL = f"""
+WITH c AS ({_CHAIN_WITH_IDS_SQL}),
+k AS (SELECT c.*, p.sender_ip,
+             CASE WHEN c.ids IS NOT NULL AND c.ids <> '' AND c.ids <> '000' THEN 'wazuh:' || c.ids
+                  ELSE p.sender_ip END AS resolution_key
+      FROM c JOIN syslog_packets p ON p.seq = c.seq),
+f AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY resolution_key ORDER BY seq) = 1),
+ident AS (SELECT DISTINCT ON (kind, match_key) * FROM agent_identities)
+SELECT f.resolution_key,
+       CASE WHEN starts_with(f.resolution_key, 'wazuh:')
+            THEN coalesce(NULLIF(ci.agent_id, ''), 'agent-wazuh-' || f.ids)
+            ELSE coalesce(NULLIF(cs.agent_id, ''), 'agent-syslog-' || replace(f.sender_ip, '.', '-')) END
+         AS agent_id,
+       CASE WHEN starts_with(f.resolution_key, 'wazuh:')
+            THEN coalesce(NULLIF(ci.hostname, ''), NULLIF(f.ids_name, ''), 'wazuh-agent-' || f.ids)
+            ELSE coalesce(NULLIF(cs.hostname, ''), NULLIF(f.hostname, ''), f.sender_ip) END AS hostname,
+       coalesce(NULLIF(CASE WHEN starts_with(f.resolution_key, 'wazuh:') THEN ci.os ELSE cs.os END, ''),
+                'Unknown') AS os,
+       'real_vm' AS environment, f.seq AS first_seq
+FROM f
+LEFT JOIN ident ci ON ci.kind = 'ids_agent' AND starts_with(f.resolution_key, 'wazuh:') AND ci.match_key = f.ids
+LEFT JOIN ident cs ON cs.kind = 'syslog_client' AND NOT starts_with(f.resolution_key, 'wazuh:')
+                   AND cs.match_key = f.sender_ip"""

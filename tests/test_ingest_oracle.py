@@ -20,3 +20,8 @@ CASES = [
 def test_ingest_matches_sql(spark, dataset, job, sql):
     path, con = dataset
     assert_same(job(spark, path), con, sql)
+
+
+def test_resolve_packet_agents_matches_sql(spark, dataset):
+    path, con = dataset
+    assert_same(IJ.resolve_packet_agents(spark, path), con, IJ.RESOLVE_PACKET_AGENTS_SQL)
