@@ -156,6 +156,8 @@ def _cooldown_fold(pdf, seconds: float):
     out = np.zeros(len(t), dtype=bool)
     gap = int(seconds * 1_000_000)
     last = None
+    if "last_us" in pdf.columns and len(pdf) and not np.isnan(pdf["last_us"].iloc[0]):
+        last = int(pdf["last_us"].iloc[0])
     for i in range(len(t)):
         if last is None or t[i] - last >= gap:
             out[i] = True
@@ -179,3 +181,17 @@ def apply_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS) -> Da
 
 def state_output_dir(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
+
+
+def apply_cooldown_with_clock(candidates: DataFrame, clocks: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+    """As ``apply_cooldown``, continuing from a stored last-emitted time per key.
+
+    ``clocks``: cooldown_key, last_emitted. Ties in detected_at are broken by alert_id.
+    """
+    narrow = (candidates.select("alert_id", F.col("alert_id").alias("id"), "cooldown_key",
+                                F.unix_micros("detected_at").alias("t_us"))
+              .join(clocks.select("cooldown_key", F.unix_micros("last_emitted").cast("double").alias("last_us")),
+                    "cooldown_key", "left"))
+    flags = narrow.groupBy("cooldown_key").applyInPandas(
+        lambda pdf: _cooldown_fold(pdf, seconds), schema=_COOLDOWN_SCHEMA)
+    return candidates.join(flags, "alert_id")

@@ -83,9 +83,9 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
 
 
 def event_rows(events: DataFrame, *, event_id: Column, created_at: Column, agent_id: Column,
-               parsed_at: Column | None = None) -> DataFrame:
+               parsed_at: Column | None = None, extra: tuple = ()) -> DataFrame:
     """Rows in the layout of the event table (metadata as JSON text; nulls omitted)."""
-    return events.select(
+    return events.select(*extra,
         event_id.alias("event_id"), created_at.alias("created_at"), "log_time_text", "hostname",
         agent_id.alias("agent_id"), "log_source", "service", "event_type", "username", "source_ip",
         "source_port", "command", F.coalesce(F.to_json("meta"), F.lit("{}")).alias("metadata"),

@@ -75,3 +75,26 @@ def run_available(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def stage_in_order(spark: SparkSession, df: DataFrame, folder: str, order_col: str, n_files: int) -> str:
+    """Lay ``df`` out as ``n_files`` Parquet files written one after another in ``order_col`` order.
+
+    File streams pick up files by modification time, so a stream over the
+    folder then sees the rows in roughly ``order_col`` order across several
+    micro-batches. Slice bounds come from approximate quantiles (no data
+    passes through the driver).
+    """
+    from pyspark.sql import functions as F
+
+    probs = [i / n_files for i in range(1, n_files)]
+    bounds = df.approxQuantile(order_col, probs, 0.001) if probs else []
+    edges = [None, *bounds, None]
+    for i in range(n_files):
+        part = df
+        if edges[i] is not None:
+            part = part.where(F.col(order_col) > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col(order_col) <= edges[i + 1])
+        part.sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+    return folder

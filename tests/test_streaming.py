@@ -49,3 +49,80 @@ def test_window_brute_force_many_batches_and_restart(spark, dataset):
     WA.stream_window_brute_force(spark, staged, root=root, max_files_per_trigger=2)
     result = WA.stream_window_brute_force(spark, staged, root=root, max_files_per_trigger=2)
     assert_same(result, duck_for(staged), WA.STREAM_WINDOW_BRUTE_FORCE_SQL)
+
+
+def test_hourly_counts_equal_batch(spark, dataset):
+    from logwarden.streaming import window_counts as WC
+    path, con = dataset
+    staged = tempfile.mkdtemp(prefix="lw-stage-")
+    stage_files(spark, path, "sec_events", "event_id", 4, staged)
+    root = tempfile.mkdtemp(prefix="lw-hourly-")
+    result = WC.stream_hourly_counts(spark, staged, root=root, max_files_per_trigger=1)
+    assert_same(result, duck_for(staged), WC.STREAM_HOURLY_COUNTS_SQL)
+
+
+def test_spraying_estimate_within_tolerance(spark, dataset):
+    from logwarden.streaming import window_counts as WC
+    path, con = dataset
+    root = tempfile.mkdtemp(prefix="lw-spray-")
+    got = {(r["source_ip"], r["window_start"]): r for r in
+           WC.stream_password_spraying_approx(spark, path, root=root).collect()}
+    exact = con.execute("""
+        SELECT source_ip, time_bucket(INTERVAL 300 SECOND, created_at) AS w, count(*),
+               count(DISTINCT NULLIF(username, ''))
+        FROM sec_events WHERE log_source = 'ssh' AND event_type IN ('failed_password', 'invalid_user')
+          AND source_ip IS NOT NULL AND source_ip <> '' GROUP BY ALL""").fetchall()
+    assert len(got) == len(exact) and exact
+    for ip, w, n, d in exact:
+        row = got[(ip, w.replace(tzinfo=None))]
+        assert row["n_events"] == n
+        assert abs(row["users_estimate"] - d) <= max(0.05 * d, 1)
+        if d not in (4, 5, 6):
+            assert row["spraying"] == (d >= 5)
+
+
+def test_syslog_ingest_many_batches(spark, dataset):
+    from logwarden.streaming import syslog as SY
+    path, con = dataset
+    staged = tempfile.mkdtemp(prefix="lw-pk-")
+    stage_files(spark, path, "syslog_packets", "seq", 4, staged)
+    root = tempfile.mkdtemp(prefix="lw-syslog-")
+    result = SY.syslog_stream_ingest(spark, path, root=root, max_files_per_trigger=1, packets_dir=staged)
+    assert_same(result, con, SY.SYSLOG_STREAM_INGEST_SQL)
+
+
+def test_stateless_alerts_equal_batch_rules(spark, dataset):
+    from logwarden.streaming import syslog as SY
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-stateless-")
+    streamed = SY.stream_stateless_alerts(spark, path, root=root)
+    events = spark.read.parquet(os.path.join(root, "events")).drop("batch")
+    brute = (SY.stateless_alerts(events).join(events.select("event_id", "agent_id", "hostname"), "event_id")
+             .withColumnRenamed("event_id", "seq"))
+    got = sorted(tuple(r) for r in streamed.collect())
+    want = sorted(tuple(r) for r in brute.select(*streamed.columns).collect())
+    assert got == want and got
+
+
+def test_syslog_alerts_respect_cooldown(spark, dataset):
+    from logwarden.streaming import syslog as SY
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-salerts-")
+    alerts = SY.syslog_stream_alerts(spark, path, root=root).collect()
+    assert alerts
+    by_key = {}
+    for a in alerts:
+        by_key.setdefault(a["cooldown_key"], []).append(a["detected_at"])
+    for times in by_key.values():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            assert (b - a).total_seconds() >= 120
+
+
+def test_late_data_windows(spark, dataset):
+    from logwarden.streaming import syslog as SY
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-late-")
+    rows = SY.stream_late_data_drop(spark, path, root=root).collect()
+    assert rows
+    assert all((r["window_end"] - r["window_start"]).total_seconds() == 300 for r in rows)
