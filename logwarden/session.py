@@ -50,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     cuts all live below it. The setting must be present: a machine-local
     temporary folder would not survive the loss of an executor.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")

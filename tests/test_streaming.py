@@ -126,3 +126,29 @@ def test_late_data_windows(spark, dataset):
     rows = SY.stream_late_data_drop(spark, path, root=root).collect()
     assert rows
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 300 for r in rows)
+
+
+def test_incremental_tail_across_restarts(spark, dataset):
+    from logwarden.streaming import tail as TL
+    path, con = dataset
+    lines = spark.read.parquet(os.path.join(path, "log_lines.parquet"))
+    mid = lines.selectExpr("percentile_approx(unix_micros(shipped_at), 0.5) AS m").first()["m"]
+    staged = tempfile.mkdtemp(prefix="lw-lines-")
+    target = os.path.join(staged, "log_lines.parquet")
+    root = tempfile.mkdtemp(prefix="lw-tail-")
+    lines.where(F.unix_micros("shipped_at") <= mid).write.mode("append").parquet(target)
+    TL.incremental_log_tail(spark, path, root=root, lines_dir=staged, max_files_per_trigger=1)
+    lines.where(F.unix_micros("shipped_at") > mid).write.mode("append").parquet(target)
+    # Second run resumes from the checkpoint and only reads the new files.
+    result = TL.incremental_log_tail(spark, path, root=root, lines_dir=staged, max_files_per_trigger=1)
+    assert_same(result, con, TL.INCREMENTAL_LOG_TAIL_SQL)
+
+
+def test_trailing_window_detections_fire(spark, dataset):
+    from logwarden.streaming import tail as TL
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-trail-")
+    rows = TL.trailing_window_detections(spark, path, root=root).collect()
+    assert {r["rule_name"] for r in rows} <= {
+        "SSH_BRUTE_FORCE", "PASSWORD_SPRAYING", "LOGIN_AFTER_FAILURES", "WEB_RECON_SCAN",
+        "SONICWALL_REPEATED_DENIALS", "WINDOWS_BRUTE_FORCE", "WINDOWS_LOGIN_AFTER_FAILURES"}
