@@ -87,14 +87,18 @@ def stage_in_order(spark: SparkSession, df: DataFrame, folder: str, order_col: s
     """
     from pyspark.sql import functions as F
 
+    # Quantiles need a number: timestamps are ordered by their microsecond value.
+    key = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
+        else F.col(order_col)
+    keyed = df.withColumn("_order", key.cast("double"))
     probs = [i / n_files for i in range(1, n_files)]
-    bounds = df.approxQuantile(order_col, probs, 0.001) if probs else []
+    bounds = keyed.approxQuantile("_order", probs, 0.001) if probs else []
     edges = [None, *bounds, None]
     for i in range(n_files):
-        part = df
+        part = keyed
         if edges[i] is not None:
-            part = part.where(F.col(order_col) > edges[i])
+            part = part.where(F.col("_order") > edges[i])
         if edges[i + 1] is not None:
-            part = part.where(F.col(order_col) <= edges[i + 1])
-        part.sortWithinPartitions(order_col).write.mode("append").parquet(folder)
+            part = part.where(F.col("_order") <= edges[i + 1])
+        part.sortWithinPartitions("_order").drop("_order").write.mode("append").parquet(folder)
     return folder
