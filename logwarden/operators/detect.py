@@ -74,9 +74,17 @@ def _present(col: Column) -> Column:
     return col.isNotNull() & (col != "")
 
 
+# Sources whose rules read metadata fields; other rows skip the JSON parse.
+METADATA_SOURCES = ("web", "fim", "wazuh", "windows")
+
+
 def prepare_events(events: DataFrame) -> DataFrame:
-    """Add the metadata fields the rules read (parsed once, pruned by Catalyst)."""
-    meta = parse_metadata(F.col("metadata"))
+    """Add the metadata fields the rules read.
+
+    The JSON is parsed once per row and only for sources whose rules use it;
+    Catalyst prunes the parse schema to the fields selected downstream.
+    """
+    meta = F.when(F.col("log_source").isin(*METADATA_SOURCES), parse_metadata(F.col("metadata")))
     return events.select(
         "event_id", "created_at", "log_source", "event_type", "hostname", "username",
         "source_ip", "command", "raw_line", "environment",
@@ -113,7 +121,7 @@ def tag_grouped(events: DataFrame, families=ALL_FAMILIES) -> DataFrame:
             .where(F.col("family").isin(*families))
             .select("family", key.alias("gkey"), dval.alias("dval"), "event_id",
                     "event_type", "hostname", "environment", "source_ip", "raw_line",
-                    F.col("m_path").isNull().alias("path_missing"),
+                    (F.col("m_path").isNull() & (F.col("family") == WEB)).alias("path_missing"),
                     (F.col("m_status_code") == 404).alias("not_found")))
 
 
