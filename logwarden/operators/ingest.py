@@ -25,7 +25,8 @@ def file_name_facts(file_name: Column) -> tuple[Column, Column, Column]:
 def dispatch(source: Column, value: Column) -> G.Parsed:
     """Parse each row with the grammar of its own (claimed) source."""
     line = strip_line(value)
-    grammars = {s: G.PARSERS_BY_SOURCE[s](line) for s in KNOWN_SOURCES}
+    grammars = {s: G.PARSERS_BY_SOURCE[s](line) for s in KNOWN_SOURCES if s != "sonicwall"}
+    grammars["sonicwall"] = G.firewall(line, guard=source == "sonicwall")
 
     def pick(name: str) -> Column:
         expr = None
@@ -39,7 +40,8 @@ def dispatch(source: Column, value: Column) -> G.Parsed:
         matched = matched | ((source == s) & p.matched)
     raw = F.when(source.isin(*G.RAW_LINE_UNSTRIPPED), value).otherwise(line)
     fields = {k: pick(k) for k in G.EVENT_FIELDS}
-    parsed = G.Parsed(matched, fields, {k: pick(k) for k in G.META_FIELDS})
+    parsed = G.Parsed(matched, fields, {k: pick(k) for k in G.META_FIELDS},
+                      [st for p in grammars.values() for st in p.stages])
     parsed.fields["raw_line"] = raw
     return parsed
 
@@ -57,6 +59,7 @@ def classify_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     joined = lines.join(reg, "agent_id", "left")
     accepted = F.col("log_source").isin(*KNOWN_SOURCES) & F.coalesce(F.col("_known"), F.lit(False))
     p = dispatch(F.col("log_source"), F.col("value"))
+    joined = G.with_stages(joined, p)
     return joined.select(
         "file_name", "line_no", "agent_id", F.col("log_source").alias("claimed_source"), "shipped_at",
         accepted.alias("accepted"), (accepted & p.matched).alias("parsed"),

@@ -44,7 +44,10 @@ def envelope_re(tag: str) -> str:
 
 IDS_RE = envelope_re("ossec")
 SYSLOG_RE = r"(?d)^(?:<\d{1,3}>)?(\w{3}\s+\d{1,2}\s\d{2}:\d{2}:\d{2})\s(\S+)\s(?:([^:\[\s]+)(?:\[(\d+)\])?:\s*)?(.*)$"
-FIREWALL_PAIR_RE = r'(\w+)=("[^"]*"|\S+)'
+# key=value pairs. A key can only begin where a word begins, so the lookbehind and
+# possessive key keep the scan linear on long runs of word characters; the
+# matches are those of the plain form (\w+)=("[^"]*"|\S+).
+FIREWALL_PAIR_RE = r'(?<![A-Za-z0-9_])([A-Za-z0-9_]++)=("[^"]*"|\S+)'
 PRI_RE = r"^<\d{1,3}>"
 
 WINDOWS_TAG = "WinEvt"
@@ -91,10 +94,17 @@ META_FIELDS = {
 
 @dataclass
 class Parsed:
-    """A grammar applied to one column: match flag plus event and metadata fields."""
+    """A grammar applied to one column: match flag plus event and metadata fields.
+
+    ``stages`` are helper columns to add (in order, with ``with_stages``)
+    before the fields are selected: an expensive intermediate such as the
+    firewall key/value list is then computed once per row and shared by all
+    fields reading it.
+    """
     matched: Column
     fields: dict = field(default_factory=dict)
     meta: dict = field(default_factory=dict)
+    stages: list = field(default_factory=list)
 
     def get(self, name: str) -> Column:
         if name in EVENT_FIELDS:
@@ -172,17 +182,33 @@ def _endpoint(value: Column) -> tuple[Column, Column, Column, Column]:
             F.when(present, F.get(parts, 3)))
 
 
-def firewall(line: Column) -> Parsed:
-    """Firewall key=value lines: last repeated key wins; quoted values are not rescanned."""
+FIREWALL_KEYS = ("id", "time", "src", "dst", "msg", "fw", "sn", "proto", "fw_action", "note", "pri")
+
+
+def firewall(line: Column, guard: Column | None = None) -> Parsed:
+    """Firewall key=value lines: last repeated key wins; quoted values are not rescanned.
+
+    The pairs are scanned once per line (stage ``_fw_pairs``) and the keys the
+    events use are picked from them once (stage ``_fw``); ``guard`` limits the
+    scan to rows that may be firewall lines.
+    """
     keys = F.regexp_extract_all(line, F.lit(FIREWALL_PAIR_RE), 1)
     vals = F.regexp_extract_all(line, F.lit(FIREWALL_PAIR_RE), 2)
     pairs = F.zip_with(keys, vals, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
+    cond = F.contains(line, F.lit("id="))
+    if guard is not None:
+        cond = guard & cond
+
+    def pick(name: str) -> Column:
+        hit = F.try_element_at(F.filter(F.col("_fw_pairs"), lambda p: p["k"] == F.lit(name)), F.lit(-1))
+        return _strip_quotes(hit["v"]).alias(name)
+
+    stages = [{"_fw_pairs": F.when(cond, pairs)}, {"_fw": F.struct(*[pick(k) for k in FIREWALL_KEYS])}]
 
     def kv(name: str) -> Column:
-        hit = F.try_element_at(F.filter(pairs, lambda p: p["k"] == F.lit(name)), F.lit(-1))
-        return _strip_quotes(hit["v"])
+        return F.col("_fw")[name]
 
-    m = F.contains(line, F.lit("id=")) & F.coalesce(kv("id") == "firewall", F.lit(False))
+    m = F.coalesce(kv("id") == "firewall", F.lit(False))
     src_ip, src_port, _, _ = _endpoint(kv("src"))
     dst_ip, dst_port, dst_zone, dst_host = _endpoint(kv("dst"))
     msg = F.lower(kv("msg"))
@@ -199,7 +225,7 @@ def firewall(line: Column) -> Parsed:
         "dst_port": w(dst_port), "dst_zone": w(dst_zone), "dst_hostname": w(dst_host),
         "proto": w(kv("proto")), "action": w(kv("fw_action")), "note": w(kv("note")),
         "pri": w(kv("pri")),
-    })
+    }, stages)
 
 
 _S = T.StringType()
@@ -318,6 +344,7 @@ def chain(value: Column, tag: str = WINDOWS_TAG) -> Parsed:
     line = strip_line(value)
     bare = strip_line(strip_pri(value))
     order = [ids(line), windows(line, tag), ssh(bare), web(bare), firewall(bare), generic_syslog(line)]
+    stages = [st for p in order for st in p.stages]
     matched = F.lit(False)
     for p in order:
         matched = matched | p.matched
@@ -328,7 +355,7 @@ def chain(value: Column, tag: str = WINDOWS_TAG) -> Parsed:
             expr = F.when(p.matched, p.get(name)) if expr is None else expr.when(p.matched, p.get(name))
         return expr
 
-    return Parsed(matched, {k: first(k) for k in EVENT_FIELDS}, {k: first(k) for k in META_FIELDS})
+    return Parsed(matched, {k: first(k) for k in EVENT_FIELDS}, {k: first(k) for k in META_FIELDS}, stages)
 
 
 def meta_struct(p: Parsed) -> Column:
@@ -339,3 +366,13 @@ def event_columns(p: Parsed) -> list[Column]:
     """Event fields plus ``meta`` struct, each null when the grammar did not match."""
     return ([F.when(p.matched, p.get(k)).alias(k) for k in EVENT_FIELDS]
             + [F.when(p.matched, meta_struct(p)).alias("meta")])
+
+
+def with_stages(df, parsed: Parsed):
+    """Add the grammar's helper columns to ``df`` (no-op for single-pass grammars)."""
+    for stage in parsed.stages:
+        df = df.withColumns(stage)
+    return df
+
+
+HELPER_COLUMNS = ("_fw_pairs", "_fw")

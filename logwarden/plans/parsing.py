@@ -23,7 +23,8 @@ def _lines(spark, data_dir, source: str) -> DataFrame:
 def _parsed(lines: DataFrame, source: str) -> tuple[DataFrame, G.Parsed]:
     """Lines with ``line`` (stripped), ``matched`` and the grammar's fields."""
     with_line = lines.withColumn("line", strip_line(F.col("value")))
-    return with_line, G.PARSERS_BY_SOURCE[source](F.col("line"))
+    parsed = G.PARSERS_BY_SOURCE[source](F.col("line"))
+    return G.with_stages(with_line, parsed), parsed
 
 
 def unparsed_per_file(lines: DataFrame, source: str) -> DataFrame:
@@ -98,7 +99,7 @@ def parse_generic_syslog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_packets(packets: DataFrame) -> DataFrame:
     """Every packet with ``parsed`` and its chain fields (one projection)."""
     p = G.chain(F.col("value"))
-    return packets.select(
+    return G.with_stages(packets, p).select(
         "seq", "received_at", "sender_ip", "listener_port", p.matched.alias("parsed"),
         *G.event_columns(p), F.col("value").alias("raw_line"))
 
@@ -176,7 +177,7 @@ SELECT file_name, line_no, agent_id,
        'fim_' || regexp_extract(line, '{_re(_F)}', 4) AS event_type, line AS raw_line
 FROM ({_lines_sql('fim')}) WHERE {_m(_F)}"""
 
-_PAIR = G.FIREWALL_PAIR_RE.replace("'", "''")
+_PAIR = """(\w+)=("[^"]*"|\S+)"""
 
 
 def _kv(name: str) -> str:
