@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.session import run_dir
 
 # Rule -> log source label; every other rule name is labelled 'ssh'.
 RULE_SOURCE = {
@@ -148,39 +147,50 @@ def cooldown_key(rule_name: Column, *candidates: Column) -> Column:
 _COOLDOWN_SCHEMA = "alert_id string, emitted boolean"
 
 
-def _cooldown_fold(pdf, seconds: float):
+def _cooldown_walk(batches, seconds: float):
+    """Walk rows sorted by (cooldown_key, time, tie-break), batch by batch.
+
+    Keeps only the current key and its last emitted time, so memory stays at
+    one Arrow batch however many candidates a key has.
+    """
     import numpy as np
+    import pandas as pd
 
-    pdf = pdf.sort_values(["t_us", "id"], kind="mergesort")
-    t = pdf["t_us"].to_numpy(dtype=np.int64)
-    out = np.zeros(len(t), dtype=bool)
     gap = int(seconds * 1_000_000)
-    last = None
-    if "last_us" in pdf.columns and len(pdf) and not np.isnan(pdf["last_us"].iloc[0]):
-        last = int(pdf["last_us"].iloc[0])
-    for i in range(len(t)):
-        if last is None or t[i] - last >= gap:
-            out[i] = True
-            last = t[i]
-    return pdf.assign(emitted=out)[["alert_id", "emitted"]]
+    cur_key, last = None, None
+    for pdf in batches:
+        keys = pdf["cooldown_key"].to_numpy(dtype=object)
+        t = pdf["t_us"].to_numpy(dtype=np.int64)
+        start = pdf["last_us"].to_numpy(dtype=np.float64) if "last_us" in pdf else None
+        out = np.zeros(len(t), dtype=bool)
+        for i in range(len(t)):
+            if keys[i] != cur_key:
+                cur_key = keys[i]
+                last = None if start is None or np.isnan(start[i]) else int(start[i])
+            if last is None or t[i] - last >= gap:
+                out[i] = True
+                last = t[i]
+        yield pd.DataFrame({"alert_id": pdf["alert_id"], "emitted": out})
+
+
+def _flags(narrow: DataFrame, seconds: int) -> DataFrame:
+    ordered = (narrow.repartition("cooldown_key")
+               .sortWithinPartitions("cooldown_key", "t_us", "id"))
+    return ordered.mapInPandas(lambda it: _cooldown_walk(it, seconds), schema=_COOLDOWN_SCHEMA)
 
 
 def apply_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Mark each candidate emitted or suppressed by the per-key cooldown.
 
-    Input columns: alert_id, id (tie-break), cooldown_key, detected_at. Only
-    these narrow columns travel to the per-key fold; the fold keeps one clock
-    per key and emits when at least ``seconds`` passed since the last emission.
+    Input columns: alert_id, id (tie-break), cooldown_key, detected_at. The
+    walk is inherently sequential per key: candidates are hash-partitioned by
+    key and sorted by time inside each partition (a distributed sort that
+    spills), then walked in order by a vectorised pandas function over
+    Arrow batches. Only narrow rows (key, time, id) take part.
     """
     narrow = candidates.select("alert_id", "id", "cooldown_key",
                                F.unix_micros("detected_at").alias("t_us"))
-    flags = narrow.groupBy("cooldown_key").applyInPandas(
-        lambda pdf: _cooldown_fold(pdf, seconds), schema=_COOLDOWN_SCHEMA)
-    return candidates.join(flags, "alert_id")
-
-
-def state_output_dir(spark: SparkSession, job: str) -> str:
-    return run_dir(spark, job)
+    return candidates.join(_flags(narrow, seconds), "alert_id")
 
 
 def apply_cooldown_with_clock(candidates: DataFrame, clocks: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
@@ -192,6 +202,4 @@ def apply_cooldown_with_clock(candidates: DataFrame, clocks: DataFrame, seconds:
                                 F.unix_micros("detected_at").alias("t_us"))
               .join(clocks.select("cooldown_key", F.unix_micros("last_emitted").cast("double").alias("last_us")),
                     "cooldown_key", "left"))
-    flags = narrow.groupBy("cooldown_key").applyInPandas(
-        lambda pdf: _cooldown_fold(pdf, seconds), schema=_COOLDOWN_SCHEMA)
-    return candidates.join(flags, "alert_id")
+    return candidates.join(_flags(narrow, seconds), "alert_id")
