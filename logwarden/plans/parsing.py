@@ -177,7 +177,7 @@ SELECT file_name, line_no, agent_id,
        'fim_' || regexp_extract(line, '{_re(_F)}', 4) AS event_type, line AS raw_line
 FROM ({_lines_sql('fim')}) WHERE {_m(_F)}"""
 
-_PAIR = """(\w+)=("[^"]*"|\S+)"""
+_PAIR = r"""(\w+)=("[^"]*"|\S+)"""
 
 
 def _kv(name: str) -> str:
