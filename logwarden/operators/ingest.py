@@ -24,7 +24,7 @@ def file_name_facts(file_name: Column) -> tuple[Column, Column, Column]:
 
 def dispatch(source: Column, value: Column) -> G.Parsed:
     """Parse each row with the grammar of its own (claimed) source."""
-    line = strip_line(value)
+    line = F.col("_line")
     grammars = {s: G.PARSERS_BY_SOURCE[s](line) for s in KNOWN_SOURCES if s != "sonicwall"}
     grammars["sonicwall"] = G.firewall(line, guard=source == "sonicwall")
 
@@ -39,9 +39,9 @@ def dispatch(source: Column, value: Column) -> G.Parsed:
     for s, p in grammars.items():
         matched = matched | ((source == s) & p.matched)
     raw = F.when(source.isin(*G.RAW_LINE_UNSTRIPPED), value).otherwise(line)
+    stages = [{"_line": strip_line(value)}] + [st for p in grammars.values() for st in p.stages]
     fields = {k: pick(k) for k in G.EVENT_FIELDS}
-    parsed = G.Parsed(matched, fields, {k: pick(k) for k in G.META_FIELDS},
-                      [st for p in grammars.values() for st in p.stages])
+    parsed = G.Parsed(matched, fields, {k: pick(k) for k in G.META_FIELDS}, stages)
     parsed.fields["raw_line"] = raw
     return parsed
 

@@ -122,19 +122,39 @@ def _map(d: dict) -> Column:
 
 # --------------------------------------------------------------------------- grammars
 
+def _groups(line: Column, pattern: str, n: int) -> Column:
+    """All ``n`` groups of ``pattern`` as one array (each group extracted once)."""
+    return F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, n + 1)])
+
+
+def _g(col: str, i: int) -> Column:
+    """Group ``i`` (1-based) of a staged group array; null when the group was empty."""
+    return blank_to_null(F.get(F.col(col), i - 1))
+
+
 def ssh(line: Column) -> Parsed:
-    """SSH logins and pre-auth disconnects (sshd) and sudo commands, first match wins."""
+    """SSH logins and pre-auth disconnects (sshd) and sudo commands, first match wins.
+
+    Each pattern runs once per line; its groups are staged as an array that
+    the fields read.
+    """
     has_sshd = F.contains(line, F.lit("sshd["))
-    m_auth = has_sshd & line.rlike(SSH_AUTH_RE)
-    m_pre = has_sshd & ~m_auth & line.rlike(SSH_PREAUTH_RE)
-    m_sudo = ~m_auth & ~m_pre & F.contains(line, F.lit("COMMAND=")) & line.rlike(SUDO_RE)
+    stages = [
+        {"_ssh_a": F.when(has_sshd & line.rlike(SSH_AUTH_RE), _groups(line, SSH_AUTH_RE, 8))},
+        {"_ssh_b": F.when(F.col("_ssh_a").isNull() & has_sshd & line.rlike(SSH_PREAUTH_RE),
+                          _groups(line, SSH_PREAUTH_RE, 7))},
+        {"_ssh_c": F.when(F.col("_ssh_a").isNull() & F.col("_ssh_b").isNull()
+                          & F.contains(line, F.lit("COMMAND=")) & line.rlike(SUDO_RE),
+                          _groups(line, SUDO_RE, 6))},
+    ]
+    m_auth, m_pre, m_sudo = (F.col(c).isNotNull() for c in ("_ssh_a", "_ssh_b", "_ssh_c"))
 
     def pick(auth_idx, pre_idx, sudo_idx):
-        out = F.when(m_auth, group(line, SSH_AUTH_RE, auth_idx)) if auth_idx else F.when(m_auth, F.lit(None))
-        out = out.when(m_pre, group(line, SSH_PREAUTH_RE, pre_idx)) if pre_idx else out
-        return out.when(m_sudo, group(line, SUDO_RE, sudo_idx)) if sudo_idx else out
+        out = F.when(m_auth, _g("_ssh_a", auth_idx) if auth_idx else F.lit(None))
+        out = out.when(m_pre, _g("_ssh_b", pre_idx)) if pre_idx else out
+        return out.when(m_sudo, _g("_ssh_c", sudo_idx)) if sudo_idx else out
 
-    etype = (F.when(m_auth, _map(SSH_PHRASE_TYPE)[F.regexp_extract(line, SSH_AUTH_RE, 5)])
+    etype = (F.when(m_auth, _map(SSH_PHRASE_TYPE)[F.get(F.col("_ssh_a"), 4)])
              .when(m_pre, F.lit("ssh_preauth_disconnect"))
              .when(m_sudo, F.lit("sudo_command")))
     return Parsed(m_auth | m_pre | m_sudo, {
@@ -142,29 +162,37 @@ def ssh(line: Column) -> Parsed:
         "log_time_text": pick(1, 1, 1), "hostname": pick(2, 2, 2), "service": pick(3, 3, 3),
         "pid": _int(pick(4, 4, 4)), "username": pick(6, 5, 5), "source_ip": pick(7, 6, None),
         "source_port": _int(pick(8, 7, None)), "command": pick(None, None, 6),
-    })
+    }, {}, stages)
 
 
 def web(line: Column) -> Parsed:
     """Combined access-log format."""
-    m = F.contains(line, F.lit("HTTP/")) & line.rlike(WEB_RE)
-    g = lambda i: F.when(m, F.regexp_extract(line, WEB_RE, i))
+    stages = [{"_web_g": F.when(F.contains(line, F.lit("HTTP/")) & line.rlike(WEB_RE), _groups(line, WEB_RE, 8))}]
+    m = F.col("_web_g").isNotNull()
+
+    def g(i):
+        return F.get(F.col("_web_g"), i - 1)
+
     return Parsed(m, {
         "log_source": F.lit("web"), "event_type": F.lit("http_request"), "service": F.lit("nginx"),
         "source_ip": g(1), "log_time_text": g(2),
     }, {
         "method": g(3), "path": g(4), "status_code": _int(g(5)), "referrer": g(7), "user_agent": g(8),
-    })
+    }, stages)
 
 
 def fim(line: Column) -> Parsed:
     """File-integrity monitor text lines."""
-    m = F.contains(line, F.lit("syscheck:")) & line.rlike(FIM_RE)
-    g = lambda i: F.when(m, F.regexp_extract(line, FIM_RE, i))
+    stages = [{"_fim_g": F.when(F.contains(line, F.lit("syscheck:")) & line.rlike(FIM_RE), _groups(line, FIM_RE, 7))}]
+    m = F.col("_fim_g").isNotNull()
+
+    def g(i):
+        return F.get(F.col("_fim_g"), i - 1)
+
     return Parsed(m, {
         "log_source": F.lit("fim"), "event_type": F.concat(F.lit("fim_"), g(4)),
         "service": F.lit("syscheck"), "log_time_text": g(1), "hostname": g(2), "username": g(5),
-    }, {"file_path": g(3), "action": g(4), "hash_before": g(6), "hash_after": g(7)})
+    }, {"file_path": g(3), "action": g(4), "hash_before": g(6), "hash_after": g(7)}, stages)
 
 
 def _strip_quotes(col: Column) -> Column:
@@ -246,24 +274,42 @@ IDS_ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _envelope(line: Column, pattern: str, marker: str) -> tuple[Column, Column, Column, Column]:
-    """(matched, time, host, json text) of a syslog envelope carrying a JSON object."""
-    shaped = F.contains(line, F.lit(marker)) & line.rlike(pattern)
-    body = F.when(shaped, F.regexp_extract(line, pattern, 3))
-    valid = shaped & F.try_parse_json(body).isNotNull()
-    return valid, F.regexp_extract(line, pattern, 1), F.regexp_extract(line, pattern, 2), body
+def _envelope_stages(name: str, line: Column, pattern: str, marker: str, schema) -> list[dict]:
+    """Stages ``_<name>_env`` (time, host, body) and ``_<name>_doc`` (parsed JSON).
+
+    The envelope regex and the JSON parse run once per line; ``_<name>_ok``
+    marks lines whose body is a valid JSON object.
+    """
+    env = F.col(f"_{name}_env")
+    return [
+        {f"_{name}_env": F.when(F.contains(line, F.lit(marker)) & line.rlike(pattern),
+                                F.struct(F.regexp_extract(line, pattern, 1).alias("ts"),
+                                         F.regexp_extract(line, pattern, 2).alias("host"),
+                                         F.regexp_extract(line, pattern, 3).alias("body")))},
+        {f"_{name}_ok": F.coalesce(F.try_parse_json(env["body"]).isNotNull(), F.lit(False))},
+        {f"_{name}_doc": F.when(F.col(f"_{name}_ok"), F.from_json(env["body"], schema))},
+    ]
 
 
 def ids(line: Column) -> Parsed:
     """Host-IDS JSON alerts; file-change alerts are routed to the 'fim' source."""
-    m, ts, host, body = _envelope(line, IDS_RE, "ossec:")
-    doc = F.from_json(body, IDS_ALERT_SCHEMA)
+    stages = _envelope_stages("ids", line, IDS_RE, "ossec:", IDS_ALERT_SCHEMA)
+    m = F.col("_ids_ok")
+    ts, host = F.col("_ids_env")["ts"], F.col("_ids_env")["host"]
+    doc = F.col("_ids_doc")
     rule, sys = doc["rule"], doc["syscheck"]
     is_fim = sys.isNotNull() | F.coalesce(F.array_contains(rule["groups"], "syscheck"), F.lit(False))
     action = F.coalesce(_map(IDS_FILE_ACTION)[sys["event"]], F.lit("modified"))
-    w = lambda c: F.when(m, c)
-    fim_w = lambda c: F.when(m & is_fim, c)
-    alert_w = lambda c: F.when(m & ~is_fim, c)
+
+    def w(c):
+        return F.when(m, c)
+
+    def fim_w(c):
+        return F.when(m & is_fim, c)
+
+    def alert_w(c):
+        return F.when(m & ~is_fim, c)
+
     return Parsed(m, {
         "log_source": w(F.when(is_fim, F.lit("fim")).otherwise(F.lit("wazuh"))),
         "event_type": w(F.when(is_fim, F.concat(F.lit("fim_"), action)).otherwise(F.lit("wazuh_alert"))),
@@ -278,7 +324,7 @@ def ids(line: Column) -> Parsed:
         "mitre": alert_w(rule["mitre"]), "full_log": alert_w(doc["full_log"]),
         "wazuh_agent_id": w(doc["agent"]["id"]), "wazuh_agent_name": w(doc["agent"]["name"]),
         "wazuh_agent_ip": w(doc["agent"]["ip"]),
-    })
+    }, stages)
 
 
 WINDOWS_KEYS = ("EventID", "Channel", "Hostname", "EventTime", "TargetUserName", "MemberName",
@@ -289,13 +335,18 @@ WINDOWS_SCHEMA = T.StructType([T.StructField(k, _S) for k in WINDOWS_KEYS])
 
 def windows(line: Column, tag: str = WINDOWS_TAG) -> Parsed:
     """Forwarded Windows event-log records (JSON after ``TAG:``)."""
-    m, ts, host, body = _envelope(line, envelope_re(tag), f"{tag}:")
-    rec = F.from_json(body, WINDOWS_SCHEMA)
+    stages = _envelope_stages("win", line, envelope_re(tag), f"{tag}:", WINDOWS_SCHEMA)
+    m = F.col("_win_ok")
+    ts, host = F.col("_win_env")["ts"], F.col("_win_env")["host"]
+    rec = F.col("_win_doc")
     event_id = _int(rec["EventID"])
     etype = F.coalesce(_map(WINDOWS_EVENT_TYPE)[event_id], F.lit("windows_event"))
     target = rec["TargetUserName"]
     ip = rec["IpAddress"]
-    w = lambda c: F.when(m, c)
+
+    def w(c):
+        return F.when(m, c)
+
     return Parsed(m, {
         "log_source": F.lit("windows"), "event_type": w(etype), "service": F.lit("eventlog"),
         "username": w(F.when(blank_to_null(target).isNotNull(), target).otherwise(rec["MemberName"])),
@@ -307,18 +358,22 @@ def windows(line: Column, tag: str = WINDOWS_TAG) -> Parsed:
         "logon_type": w(rec["LogonType"]), "workstation_name": w(rec["WorkstationName"]),
         "service_name": w(rec["ServiceName"]), "image_path": w(rec["ImagePath"]),
         "task_name": w(rec["TaskName"]), "subject_user_name": w(rec["SubjectUserName"]),
-    })
+    }, stages)
 
 
 def generic_syslog(line: Column) -> Parsed:
     """RFC3164-style catch-all: optional PRI, time, host, optional tag[pid]:, message."""
-    m = (line != "") & line.rlike(SYSLOG_RE)
-    g = lambda i: F.when(m, F.regexp_extract(line, SYSLOG_RE, i))
+    stages = [{"_sys_g": F.when((line != "") & line.rlike(SYSLOG_RE), _groups(line, SYSLOG_RE, 5))}]
+    m = F.col("_sys_g").isNotNull()
+
+    def g(i):
+        return F.get(F.col("_sys_g"), i - 1)
+
     return Parsed(m, {
         "log_source": F.lit("syslog"), "event_type": F.lit("syslog_message"),
         "log_time_text": g(1), "hostname": g(2), "service": blank_to_null(g(3)),
         "pid": _int(blank_to_null(g(4))),
-    }, {"message": g(5)})
+    }, {"message": g(5)}, stages)
 
 
 # --------------------------------------------------------------------------- line-level helpers
@@ -341,10 +396,10 @@ def chain(value: Column, tag: str = WINDOWS_TAG) -> Parsed:
     The IDS, Windows and generic grammars accept a ``<PRI>`` prefix themselves;
     SSH, web and firewall see the line without it.
     """
-    line = strip_line(value)
-    bare = strip_line(strip_pri(value))
+    line, bare = F.col("_line"), F.col("_bare")
     order = [ids(line), windows(line, tag), ssh(bare), web(bare), firewall(bare), generic_syslog(line)]
-    stages = [st for p in order for st in p.stages]
+    stages = [{"_line": strip_line(value), "_bare": strip_line(strip_pri(value))}]
+    stages += [st for p in order for st in p.stages]
     matched = F.lit(False)
     for p in order:
         matched = matched | p.matched
@@ -375,4 +430,3 @@ def with_stages(df, parsed: Parsed):
     return df
 
 
-HELPER_COLUMNS = ("_fw_pairs", "_fw")
