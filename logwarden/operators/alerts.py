@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwarden.session import ensure_checkpoint_dir
+
 
 # Rule -> log source label; every other rule name is labelled 'ssh'.
 RULE_SOURCE = {
@@ -107,6 +109,7 @@ def sequential_index(spark: SparkSession, df: DataFrame, order: list[Column]) ->
     partition. The sorted frame is checkpointed to the shared folder first so
     both passes see identical partitions.
     """
+    ensure_checkpoint_dir(spark)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)

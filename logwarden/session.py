@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "logwarden", job, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder; returns that folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = os.path.join(shared_dir(spark), "logwarden", "rdd-checkpoints")
+    sc.setCheckpointDir(path)
+    return path

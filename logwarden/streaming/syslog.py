@@ -216,7 +216,7 @@ def syslog_stream_alerts(spark: SparkSession, data_dir: str, *, root: str | None
 
 def stream_late_data_drop(spark: SparkSession, data_dir: str, *, root: str | None = None,
                           delay: str = "10 minutes", window: str = "5 minutes", year: int = 2026,
-                          as_of="2026-03-29 00:00:00", n_files: int = 8) -> DataFrame:
+                          as_of="2026-03-29 00:00:00", n_files: int = 4) -> DataFrame:
     """Five-minute event-time counts per source from the packet stream; packets whose
     logged time is older than the watermark (latest logged time minus ``delay``) are dropped.
 

@@ -94,7 +94,7 @@ class TrailingDetect:
 
 
 def trailing_window_detections(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                               n_files: int = 8) -> DataFrame:
+                               n_files: int = 4) -> DataFrame:
     """Grouped-rule alerts of every micro-batch, each over the 300 s before its latest event.
 
     The event table is laid out in arrival order as ``n_files`` files and read
