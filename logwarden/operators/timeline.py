@@ -55,24 +55,74 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, chunk_secon
     return (tagged.groupBy("_k", "_sid").agg(*aggs).withColumnRenamed("_k", key).drop("_sid"))
 
 
+def _prefix_sums(timeline: DataFrame, key: str, deltas: list[str], bucket_us: int) -> DataFrame:
+    """Running sums of ``deltas`` per key over ``_t`` (ties included), two-level.
+
+    Sums run inside (key, time bucket) partitions; a per-key running total over
+    the bucket subtotals (one row per non-empty bucket) supplies each bucket's
+    offset. A busy key is thereby split by time across tasks and no frame is
+    ever re-aggregated.
+    """
+    tl = timeline.withColumn("_tb", F.floor(F.col("_t") / F.lit(bucket_us)).cast("bigint"))
+    w_in = (Window.partitionBy(key, "_tb").orderBy("_t")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    within = tl.select("*", *[F.sum(d).over(w_in).alias(f"_in_{d}") for d in deltas])
+    totals = tl.groupBy(key, "_tb").agg(*[F.sum(d).alias(f"_tot_{d}") for d in deltas])
+    w_b = Window.partitionBy(key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_tb", *[F.coalesce(F.sum(f"_tot_{d}").over(w_b), F.lit(0)).alias(f"_off_{d}")
+                                          for d in deltas])
+    joined = within.join(offsets, [key, "_tb"])
+    return joined.select("*", *[(F.col(f"_off_{d}") + F.col(f"_in_{d}")).alias(f"cum_{d}") for d in deltas])
+
+
 def trailing_counts(rows: DataFrame, key: str, ts: str, window_seconds: int,
-                    distinct_col: str | None = None) -> DataFrame:
+                    distinct_col: str | None = None, bucket_seconds: int = 3600) -> DataFrame:
     """Per row: rows of the same key with ``ts`` in [ts - window, ts] (ties included).
 
-    Rows are bucketed by ``window_seconds``; each row is also copied into the
-    next bucket as context, so every frame lies inside one (key, bucket)
-    partition and a busy key is split by time across tasks.
-    Adds ``n_window`` and, when ``distinct_col`` is given, ``n_distinct_window``
-    (distinct non-null values in the frame).
+    Exact and linear: every row adds +1 at its time and -1 just after its
+    time + window, so the frame size is a running sum evaluated at the row.
+    Distinct values work the same way on distinct (key, value, time) points:
+    a point adds +1 once it is the value's latest occurrence in the frame
+    (at its time, or 1 us after the previous occurrence leaves the window)
+    and -1 when it leaves the window. Previous occurrences only matter within
+    one window, so they are found per (key, value, window bucket) with the
+    preceding bucket copied in as context. Adds ``n_window`` and, with
+    ``distinct_col``, ``n_distinct_window``.
     """
     width = window_seconds * MICROS
-    bucket = F.floor(_us(ts) / F.lit(width)).cast("bigint")
-    base = rows.withColumn("_us", _us(ts)).withColumn("_b", bucket)
-    own = base.withColumn("_target", F.lit(True))
-    context = base.withColumn("_b", F.col("_b") + 1).withColumn("_target", F.lit(False))
-    both = own.unionByName(context)
-    w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(-width, 0)
-    out = both.withColumn("n_window", F.count(F.lit(1)).over(w))
+    base = rows.withColumn("_t", _us(ts))
+    zero = F.lit(0).cast("bigint")
+    probes = base.select("*", F.lit(1).cast("bigint").alias("_dn"), zero.alias("_dd"),
+                         F.lit(True).alias("_probe"))
+    leave = base.select(F.col(key), (F.col("_t") + width + 1).alias("_t"),
+                        F.lit(-1).cast("bigint").alias("_dn"), zero.alias("_dd"))
+    parts = [leave]
+    deltas = ["_dn"]
+    if distinct_col:
+        deltas.append("_dd")
+        points = (base.where(F.col(distinct_col).isNotNull())
+                  .select(key, F.col(distinct_col).alias("_v"), "_t").distinct()
+                  .withColumn("_wb", F.floor(F.col("_t") / F.lit(width)).cast("bigint")))
+        context = points.withColumn("_wb", F.col("_wb") + 1).withColumn("_own", F.lit(False))
+        both = points.withColumn("_own", F.lit(True)).unionByName(context)
+        w_prev = Window.partitionBy(key, "_v", "_wb").orderBy("_t")
+        prev = (both.withColumn("_prev", F.lag("_t").over(w_prev)).where("_own")
+                .withColumn("_prev", F.when(F.col("_t") - F.col("_prev") <= width, F.col("_prev"))))
+        enter = prev.select(key, F.greatest(F.col("_t"), F.col("_prev") + width + 1).alias("_t"),
+                            zero.alias("_dn"), F.lit(1).cast("bigint").alias("_dd"))
+        exit_ = prev.select(key, (F.col("_t") + width + 1).alias("_t"), zero.alias("_dn"),
+                            F.lit(-1).cast("bigint").alias("_dd"))
+        parts += [enter, exit_]
+    else:
+        probes = probes.drop("_dd")
+    timeline = probes
+    for part in parts:
+        if not distinct_col:
+            part = part.drop("_dd")
+        timeline = timeline.unionByName(part, allowMissingColumns=True)
+    summed = _prefix_sums(timeline, key, deltas, bucket_seconds * MICROS)
+    out = summed.where(F.col("_probe")).withColumn("n_window", F.col("cum__dn"))
     if distinct_col:
-        out = out.withColumn("n_distinct_window", F.size(F.collect_set(distinct_col).over(w)).cast("bigint"))
-    return out.where("_target").drop("_us", "_b", "_target")
+        out = out.withColumn("n_distinct_window", F.col("cum__dd"))
+    helper = [c for c in out.columns if c.startswith("_") or c.startswith("cum_")]
+    return out.drop(*helper)
