@@ -94,7 +94,10 @@ def all_detections(events: DataFrame, params: dict | None = None) -> DataFrame:
     ``events`` should be cached by the caller when it comes from a scan: the
     grouped rules share one aggregate, the per-event rules are filters on it.
     """
-    stats = D.grouped_stats(events)
+    # One row per (rule family, key): cached so the six rules reading it share one
+    # aggregate (their family filters would otherwise be pushed below it and
+    # each rule would re-aggregate).
+    stats = D.grouped_stats(events).persist(StorageLevel.MEMORY_AND_DISK)
     ip_key = F.col("source_ip")
     id_key = F.col("event_id").cast("string")
     null_s = F.lit(None).cast("string")
