@@ -52,10 +52,9 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
     events = I.event_rows(I.shipped_events(classified), event_id=shipped_event_id(),
                           created_at=F.col("shipped_at"), agent_id=F.col("agent_id"))
     events.write.mode("append").parquet(os.path.join(store_root, "events"))
-    stored = spark.read.parquet(os.path.join(store_root, "events"))
-    batch_events = stored.join(classified.where("parsed").select(shipped_event_id().alias("event_id"))
-                               .distinct(), "event_id", "left_semi")
-    alerts = all_detections(prepare_events(batch_events)).withColumn(
+    # Detection runs on this batch's rows only (derived from the cached lines),
+    # never on a re-read of the whole store.
+    alerts = all_detections(prepare_events(events)).withColumn(
         "alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key"), 256))
     alerts_path = os.path.join(store_root, "alerts")
     existing = spark.read.parquet(alerts_path).select("alert_id") if _exists(spark, alerts_path) else None
