@@ -33,9 +33,9 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", 8, "logwarden-tests")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="logwarden-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get(CHECKPOINT_CONF))
+    if not session.conf.get(CHECKPOINT_CONF, None) and not session.sparkContext.getCheckpointDir():
+        # A core setting cannot change at run time; point the context at a scratch folder instead.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logwarden-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
