@@ -39,7 +39,7 @@ def dispatch(source: Column, value: Column) -> G.Parsed:
     for s, p in grammars.items():
         matched = matched | ((source == s) & p.matched)
     raw = F.when(source.isin(*G.RAW_LINE_UNSTRIPPED), value).otherwise(line)
-    stages = [{"_line": strip_line(value)}] + [st for p in grammars.values() for st in p.stages]
+    stages = [{"_line": strip_line(value)}] + G.merge_stages(grammars.values())
     fields = {k: pick(k) for k in G.EVENT_FIELDS}
     parsed = G.Parsed(matched, fields, {k: pick(k) for k in G.META_FIELDS}, stages)
     parsed.fields["raw_line"] = raw

@@ -399,7 +399,7 @@ def chain(value: Column, tag: str = WINDOWS_TAG) -> Parsed:
     line, bare = F.col("_line"), F.col("_bare")
     order = [ids(line), windows(line, tag), ssh(bare), web(bare), firewall(bare), generic_syslog(line)]
     stages = [{"_line": strip_line(value), "_bare": strip_line(strip_pri(value))}]
-    stages += [st for p in order for st in p.stages]
+    stages += merge_stages(order)
     matched = F.lit(False)
     for p in order:
         matched = matched | p.matched
@@ -423,6 +423,21 @@ def event_columns(p: Parsed) -> list[Column]:
             + [F.when(p.matched, meta_struct(p)).alias("meta")])
 
 
+def merge_stages(grammars) -> list[dict]:
+    """Combine the stages of independent grammars level by level.
+
+    A grammar's k-th stage depends only on its own earlier stages, so the k-th
+    stages of all grammars can be added in one projection.
+    """
+    levels: list[dict] = []
+    for p in grammars:
+        for k, stage in enumerate(p.stages):
+            if k == len(levels):
+                levels.append({})
+            levels[k].update(stage)
+    return levels
+
+
 def with_stages(df, parsed: Parsed):
     """Add the grammar's helper columns to ``df`` (no-op for single-pass grammars)."""
     for stage in parsed.stages:

@@ -96,12 +96,18 @@ def parse_generic_syslog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").alias("raw_line"))
 
 
-def parsed_packets(packets: DataFrame) -> DataFrame:
-    """Every packet with ``parsed`` and its chain fields (one projection)."""
+def parsed_packets(packets: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Every packet with ``parsed`` and its chain fields.
+
+    ``fields`` restricts the output to some event fields (and skips the
+    metadata struct), which keeps the plan small for jobs that need only a few.
+    """
     p = G.chain(F.col("value"))
-    return G.with_stages(packets, p).select(
-        "seq", "received_at", "sender_ip", "listener_port", p.matched.alias("parsed"),
-        *G.event_columns(p), F.col("value").alias("raw_line"))
+    staged = G.with_stages(packets, p)
+    keep = ["seq", "received_at", "sender_ip", "listener_port", p.matched.alias("parsed")]
+    if fields is None:
+        return staged.select(*keep, *G.event_columns(p), F.col("value").alias("raw_line"))
+    return staged.select(*keep, *[F.when(p.matched, p.get(k)).alias(k) for k in fields])
 
 
 def parse_mixed_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,11 +214,44 @@ def syslog_stream_alerts(spark: SparkSession, data_dir: str, *, root: str | None
 
 # --------------------------------------------------------------------------- late data
 
+class LateDataWindows:
+    """Event-time window counts with an explicit watermark kept between micro-batches.
+
+    The watermark of a micro-batch is the latest event time of all earlier
+    micro-batches minus the delay; rows older than it are dropped (and counted
+    per source), the others are added to window partials. Spark's own
+    watermark only guarantees to keep rows within the delay, not to drop older
+    ones, so the rule is applied here to make the result exact.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay_seconds: int, window: str):
+        self.spark = spark
+        self.root = root
+        self.delay = delay_seconds
+        self.window = window
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        maxima = _earlier(self.spark, os.path.join(self.root, "maxima"), batch_id, "max_event_time timestamp")
+        latest = maxima.agg(F.max("max_event_time")).first()[0]
+        late = F.lit(False)
+        if latest is not None:
+            late = F.col("event_time") < F.lit(latest) - F.make_interval(secs=F.lit(self.delay))
+        flagged = batch.select("log_source", "event_time").withColumn("late", late).persist()
+        write_batch(flagged.where("late").groupBy("log_source").agg(F.count(F.lit(1)).alias("dropped")),
+                    os.path.join(self.root, "dropped"), batch_id)
+        write_batch(flagged.where(~F.col("late")).groupBy(F.window("event_time", self.window), "log_source")
+                    .agg(F.count(F.lit(1)).alias("n")), os.path.join(self.root, "windows"), batch_id)
+        write_batch(flagged.agg(F.max("event_time").alias("max_event_time")),
+                    os.path.join(self.root, "maxima"), batch_id)
+        flagged.unpersist()
+
+
 def stream_late_data_drop(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                          delay: str = "10 minutes", window: str = "5 minutes", year: int = 2026,
+                          delay_seconds: int = 600, window: str = "5 minutes", year: int = 2026,
                           as_of="2026-03-29 00:00:00", n_files: int = 4) -> DataFrame:
-    """Five-minute event-time counts per source from the packet stream; packets whose
-    logged time is older than the watermark (latest logged time minus ``delay``) are dropped.
+    """Five-minute event-time counts per source from the packet stream, without
+    packets whose logged time is older than the watermark (latest logged time of
+    earlier micro-batches minus ``delay_seconds``).
 
     The packets are first laid out as ``n_files`` files in arrival order so the
     stream advances its watermark over several micro-batches.
@@ -227,21 +260,16 @@ def stream_late_data_drop(spark: SparkSession, data_dir: str, *, root: str | Non
     staged = stage_in_order(spark, tables.syslog_packets(spark, data_dir), os.path.join(root, "packets"),
                             "seq", n_files)
     stream = folder_stream(spark, staged, tables.syslog_packets(spark, data_dir).schema, 1)
-    parsed = parsed_packets(stream).where("parsed").withColumn(
-        "event_time", parse_log_time(F.col("log_time_text"), year, as_of)).where(F.col("event_time").isNotNull())
-    counts = (parsed.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", window), "log_source").agg(F.count(F.lit(1)).alias("n")))
+    parsed = (parsed_packets(stream, ("log_source", "log_time_text")).where("parsed")
+              .withColumn("event_time", parse_log_time(F.col("log_time_text"), year, as_of))
+              .where(F.col("event_time").isNotNull()))
+    job = LateDataWindows(spark, root, delay_seconds, window)
+    run_available(parsed.writeStream.foreachBatch(job), os.path.join(root, "checkpoint"))
     out = os.path.join(root, "windows")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run_available(counts.writeStream.outputMode("append").foreachBatch(each),
-                  os.path.join(root, "checkpoint"))
     schema = "window struct<start:timestamp,end:timestamp>, log_source string, n bigint"
     df = spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     "log_source", "n")
+    return (df.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                       "log_source").agg(F.sum("n").alias("n")))
 
 
 # --------------------------------------------------------------------------- reference SQL
