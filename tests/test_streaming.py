@@ -152,3 +152,25 @@ def test_trailing_window_detections_fire(spark, dataset):
     assert {r["rule_name"] for r in rows} <= {
         "SSH_BRUTE_FORCE", "PASSWORD_SPRAYING", "LOGIN_AFTER_FAILURES", "WEB_RECON_SCAN",
         "SONICWALL_REPEATED_DENIALS", "WINDOWS_BRUTE_FORCE", "WINDOWS_LOGIN_AFTER_FAILURES"}
+
+
+def test_late_packets_are_dropped_exactly(spark):
+    import datetime as dt
+
+    from logwarden.streaming import syslog as SY
+    # Made-up generic syslog packets: the second half arrives later and holds one
+    # packet logged 63 minutes before the first half's latest time (dropped) and
+    # one logged 8 minutes before it (kept, inside the 10-minute delay).
+    times = ["Mar  5 10:00:00", "Mar  5 10:01:00", "Mar  5 10:02:00", "Mar  5 10:03:00",
+             "Mar  5 10:04:00", "Mar  5 09:00:00", "Mar  5 09:55:00", "Mar  5 10:06:00"]
+    base = dt.datetime(2026, 3, 5, 10, 0)
+    rows = [(i + 1, base + dt.timedelta(minutes=i), "10.0.0.9", 514, f"<13>{t} host-9 app[1]: message {i}")
+            for i, t in enumerate(times)]
+    data = tempfile.mkdtemp(prefix="lw-late-data-")
+    spark.createDataFrame(rows, "seq long, received_at timestamp, sender_ip string, listener_port int, "
+                                "value string").write.parquet(os.path.join(data, "syslog_packets.parquet"))
+    root = tempfile.mkdtemp(prefix="lw-late-run-")
+    out = SY.stream_late_data_drop(spark, data, root=root, n_files=2)
+    assert out.groupBy().sum("n").first()[0] == 7
+    dropped = spark.read.parquet(os.path.join(root, "dropped")).groupBy().sum("dropped").first()[0]
+    assert dropped == 1
