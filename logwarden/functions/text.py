@@ -27,11 +27,6 @@ def first_present(*cols: Column) -> Column:
     return F.coalesce(*[blank_to_null(c) for c in cols])
 
 
-def group(line: Column, pattern: str, idx: int) -> Column:
-    """Regex group ``idx``; null when the group did not take part in the match."""
-    return blank_to_null(F.regexp_extract(line, pattern, idx))
-
-
 def percent_decode(col: Column) -> Column:
     """Decode ``%XX`` escapes as UTF-8 bytes, keeping ``+`` and stray ``%`` literal.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.functions.text import blank_to_null, group, strip_line
+from logwarden.functions.text import blank_to_null, strip_line
 
 # --------------------------------------------------------------------------- patterns
 

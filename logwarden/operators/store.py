@@ -8,11 +8,11 @@ group through the shuffle.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.sources.paths import path_exists
+
 
 def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """The row with the smallest ``order_cols`` per ``key`` (columns unchanged)."""
@@ -37,12 +37,6 @@ def agent_registry(agents: DataFrame) -> DataFrame:
             .select("agent_id", *[F.col("_r")[c].alias(c) for c in identity], "last_seen"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def merge_alerts(spark: SparkSession, deliveries: DataFrame, store_path: str) -> int:
     """Insert-or-ignore deliveries into the Parquet alert store at ``store_path``.
 
@@ -50,7 +44,7 @@ def merge_alerts(spark: SparkSession, deliveries: DataFrame, store_path: str) ->
     ignored, so replaying deliveries changes nothing. Returns the number inserted.
     """
     candidates = alert_store(deliveries)
-    if _exists(spark, store_path):
+    if path_exists(spark, store_path):
         stored_ids = spark.read.parquet(store_path).select("alert_id")
         candidates = candidates.join(stored_ids, "alert_id", "left_anti")
     candidates = candidates.cache()
@@ -64,7 +58,7 @@ def merge_alerts(spark: SparkSession, deliveries: DataFrame, store_path: str) ->
 def merge_agents(spark: SparkSession, registrations: DataFrame, store_path: str) -> int:
     """Add agents not yet in the registry store; existing agents keep their row."""
     registry = agent_registry(registrations)
-    if _exists(spark, store_path):
+    if path_exists(spark, store_path):
         registry = registry.join(spark.read.parquet(store_path).select("agent_id"), "agent_id", "left_anti")
     registry = registry.cache()
     added = registry.count()
@@ -72,7 +66,3 @@ def merge_agents(spark: SparkSession, registrations: DataFrame, store_path: str)
         registry.write.mode("append").parquet(store_path)
     registry.unpersist()
     return added
-
-
-def store_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

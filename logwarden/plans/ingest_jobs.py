@@ -14,6 +14,7 @@ from logwarden.plans.detections import all_detections
 from logwarden.operators.detect import prepare_events
 from logwarden.plans.reports import AGENT_REGISTRY_SQL
 from logwarden.sources import tables
+from logwarden.sources.paths import path_exists
 
 INGEST_COLUMNS = ["file_name", "line_no", "agent_id", "log_source", "event_type", "hostname", "username",
                   "source_ip", "environment", "raw_line"]
@@ -57,7 +58,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
     alerts = all_detections(prepare_events(events)).withColumn(
         "alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key"), 256))
     alerts_path = os.path.join(store_root, "alerts")
-    existing = spark.read.parquet(alerts_path).select("alert_id") if _exists(spark, alerts_path) else None
+    existing = spark.read.parquet(alerts_path).select("alert_id") if path_exists(spark, alerts_path) else None
     new_alerts = alerts if existing is None else alerts.join(existing, "alert_id", "left_anti")
     new_alerts.write.mode("append").parquet(alerts_path)
     seen = classified.where("accepted").groupBy("agent_id").agg(F.max("shipped_at").alias("_seen"))
@@ -70,11 +71,6 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
     return counts
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def fleet_ingest_by_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.log_lines(spark, data_dir)
     agent, source, stamp = I.file_name_facts(F.col("file_name"))

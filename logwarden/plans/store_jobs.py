@@ -19,7 +19,7 @@ from logwarden.plans.alert_jobs import schema_backfill_alerts
 from logwarden.plans.detections import all_detections, prepared_events, severity_counts_of
 from logwarden.plans.fleet import schema_backfill_events
 from logwarden.sources import tables
-from logwarden.streaming.common import path_exists
+from logwarden.sources.paths import path_exists
 
 
 def run_order():

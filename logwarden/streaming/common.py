@@ -13,20 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logwarden.sources.paths import is_dir, path_exists
 from logwarden.sources.tables import table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a stored table (a folder of Parquet files, or one file)."""
@@ -35,7 +25,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # A table stored as a single file: watch its folder, restricted to that file name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

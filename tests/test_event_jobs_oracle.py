@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from logwarden.plans import event_jobs as EJ
-from logwarden.plans import ingest_jobs as IJ
 from tests.compare import assert_same
 
 CASES = [
