@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.session import ensure_checkpoint_dir
+from logwarden.operators.sequence import sequential_index
 
 
 # Rule -> log source label; every other rule name is labelled 'ssh'.
@@ -101,29 +101,6 @@ def max_alert_number(alert_log: DataFrame) -> Column:
     return F.coalesce(F.max(F.when(num != "", num.cast("decimal(38,0)"))), F.lit(0).cast("decimal(38,0)"))
 
 
-def sequential_index(spark: SparkSession, df: DataFrame, order: list[Column]) -> DataFrame:
-    """Add ``seq`` = 1-based position of each row in ``order`` (which must be total).
-
-    The sort is a distributed range sort; positions come from per-partition row
-    counts (one small row per partition, broadcast) plus the row's offset in its
-    partition. The sorted frame is checkpointed to the shared folder first so
-    both passes see identical partitions.
-    """
-    ensure_checkpoint_dir(spark)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is tiny whatever the data size.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.sum("_n").over(before).alias("_off"))
-    offsets = offsets.fillna(0, ["_off"])
-    within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return (ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-            .withColumn("seq", F.col("_off") + within + 1)
-            .drop("_mid", "_part", "_off"))
-
-
 def format_alert_id(number: Column) -> Column:
     """'ALERT-' + number, zero-padded to at least 4 digits, never truncated."""
     digits = number.cast("string")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import ingest as I
+from logwarden.operators.sequence import sequential_index
 from logwarden.operators.store import agent_registry, merge_agents
 from logwarden.plans import parsing as PS
 from logwarden.plans.detections import all_detections
@@ -33,11 +34,6 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "agent_id", "log_source", "lines", "rejected", "parsed", "unparsed", "parse_rate")
 
 
-def shipped_event_id() -> F.Column:
-    """Stable id of a shipped line: hash of its file position (repeats of a position share it)."""
-    return F.xxhash64("file_name", "line_no")
-
-
 def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store_root: str) -> dict:
     """Run one shipped batch end to end and write under ``store_root``.
 
@@ -50,9 +46,17 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
     classified.where(~F.col("accepted")).select("file_name", "line_no", "agent_id", "claimed_source",
                                                 "shipped_at").write.mode("append").parquet(
         os.path.join(store_root, "rejects"))
-    events = I.event_rows(I.shipped_events(classified), event_id=shipped_event_id(),
+    # Event ids continue after the stored high-water mark, like an autoincrement key.
+    marks = os.path.join(store_root, "event_id_marks")
+    start = spark.read.parquet(marks).agg(F.max("max_id")).first()[0] if path_exists(spark, marks) else None
+    parsed = sequential_index(spark, I.shipped_events(classified),
+                              [F.col("file_name"), F.col("line_no"), F.col("shipped_at")])
+    events = I.event_rows(parsed, event_id=F.col("seq") + F.lit(start or 0),
                           created_at=F.col("shipped_at"), agent_id=F.col("agent_id"))
+    events = events.persist()
     events.write.mode("append").parquet(os.path.join(store_root, "events"))
+    events.agg(F.max("event_id").alias("max_id")).where(F.col("max_id").isNotNull()).write.mode(
+        "append").parquet(marks)
     # Detection runs on this batch's rows only (derived from the cached lines),
     # never on a re-read of the whole store.
     alerts = all_detections(prepare_events(events)).withColumn(
@@ -68,6 +72,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
     counts = classified.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("accepted")).alias("rejected"),
                             F.count_if("parsed").alias("parsed")).first().asDict()
     classified.unpersist()
+    events.unpersist()
     return counts
 
 

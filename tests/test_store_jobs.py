@@ -88,3 +88,15 @@ def test_ingest_batch_writes_every_output(spark, dataset):
     events = spark.read.parquet(os.path.join(root, "events"))
     assert events.count() == counts["parsed"]
     assert events.where(F.col("metadata").isNull()).count() == 0
+
+
+def test_ingest_batches_number_events_uniquely(spark, dataset):
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-ingest-ids-")
+    lines = tables.log_lines(spark, path)
+    first = ingest_jobs.ingest_batch(spark, lines, tables.agents(spark, path), root)
+    second = ingest_jobs.ingest_batch(spark, lines, tables.agents(spark, path), root)
+    ids = spark.read.parquet(os.path.join(root, "events")).select("event_id")
+    total = first["parsed"] + second["parsed"]
+    assert ids.distinct().count() == ids.count() == total
+    assert ids.agg(F.min("event_id"), F.max("event_id")).first() == (1, total)
