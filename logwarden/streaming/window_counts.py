@@ -73,6 +73,7 @@ def stream_password_spraying_approx(spark: SparkSession, data_dir: str, *, root:
 # --------------------------------------------------------------------------- reference SQL
 
 STREAM_HOURLY_COUNTS_SQL = """
-SELECT date_trunc('hour', created_at) AS window_start, date_trunc('hour', created_at) + INTERVAL 1 HOUR AS window_end,
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS window_start,
+       date_trunc('hour', timezone('UTC', created_at)) + INTERVAL 1 HOUR AS window_end,
        log_source, count(*) AS n, count(DISTINCT source_ip) AS n_ips
 FROM sec_events GROUP BY ALL"""
