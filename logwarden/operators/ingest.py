@@ -15,7 +15,8 @@ FILE_NAME_RE = r"^(.+)_([a-z]+)_(\d{14})\.log$"
 def file_name_facts(file_name: Column) -> tuple[Column, Column, Column]:
     """(agent, source, stamp) encoded in ``{agent}_{source}_{yyyyMMddHHmmss}.log``; nulls otherwise."""
     m = file_name.rlike(FILE_NAME_RE)
-    stamp = F.try_to_timestamp(F.regexp_extract(file_name, FILE_NAME_RE, 3), F.lit("yyyyMMddHHmmss"))
+    stamp = F.try_to_timestamp(F.concat(F.regexp_extract(file_name, FILE_NAME_RE, 3), F.lit("+0000")),
+                               F.lit("yyyyMMddHHmmssZ"))
     ok = m & stamp.isNotNull()
     return (F.when(ok, F.regexp_extract(file_name, FILE_NAME_RE, 1)),
             F.when(ok, F.regexp_extract(file_name, FILE_NAME_RE, 2)),
