@@ -29,6 +29,7 @@ FILE_BYTES = 256 << 20
 PARTITION_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 READ_BYTES = 1 << 18
+GZIP_LEVEL = 5
 #: Ending of files whose job hasn't succeeded yet; readers don't see them.
 UNFINISHED = ".part"
 
@@ -174,7 +175,7 @@ def record_bytes(row: dict) -> bytes:
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, options):
         self.path = options["path"]
-        self.compressed = options.get("compression", "none") == "gzip"
+        self.compressed = options.get("compression", "gzip") == "gzip"
 
     def write(self, iterator):
         system, top = _file_system(self.path)
@@ -188,7 +189,7 @@ class WarcWriter(DataSourceArrowWriter):
                     paths.append(posixpath.join(top, f"{uuid.uuid4().hex}.warc" + ".gz" * self.compressed))
                     out = system.open_output_stream(paths[-1] + UNFINISHED, compression=None)
                 record = record_bytes(row)
-                out.write(gzip.compress(record) if self.compressed else record)
+                out.write(gzip.compress(record, GZIP_LEVEL) if self.compressed else record)
         if out is not None:
             out.close()
         return _Written(paths)
@@ -262,8 +263,11 @@ def _base32_sha1(payload):
     return F.translate(F.upper(bits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "none") -> None:
-    """Append records, as ``archive_records`` makes them, to the archives in a folder."""
+def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Append records, as ``archive_records`` makes them, to the archives in a folder.
+
+    Each record is a gzip member of its own, as is usual for archives; ``none`` leaves them plain.
+    """
     records.sparkSession.dataSource.register(WarcDataSource)
     records.write.format("warc").option("compression", compression).mode("append").save(path)
 
