@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logwarden.llm.tables import corpus_table, tokenizer_file
 from logwarden.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
@@ -24,8 +27,8 @@ from logwarden.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
 #: Longer words, such as runs of one character, are merged with a heap.
 SHORT_WORD = 48
 #: Words whose ids a worker remembers, about 40 MB.
-REMEMBERED_WORDS = 300_000
-_CHARACTERS_AT_ONCE = 1 << 20
+REMEMBERED_WORDS = 250_000
+RUN_BYTES = 1 << 20
 # Unicode white space; re would count \x1c-\x1f too.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Spaced words with their punctuation, and white space between them. Each is one or more whole short words.
@@ -166,51 +169,57 @@ def load_codec(path: str) -> BpeCodec:
     return BpeCodec(path)
 
 
-def _in_runs(texts: list[str]):
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size >= _CHARACTERS_AT_ONCE:
-            yield run
-            run, size = [], 0
-    yield run
+def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about a megabyte of ``column``, so that a task holds little at once."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < batch.num_rows:
+        used = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, used + RUN_BYTES)))
+        yield batch.slice(begin, end - begin)
+        begin = end
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _with_columns(docs: DataFrame, source: str, added: dict[str, str], function) -> DataFrame:
+    """``docs`` with columns that ``function`` computes from the values of ``source``, run by run."""
+    docs = docs.drop(*added)
+
+    def extend(batches):
+        for batch in batches:
+            for run in _runs(batch, source):
+                values = function(run.column(source).to_pylist())
+                yield pa.record_batch([*run.columns, *values], names=[*run.schema.names, *added])
+    schema = StructType(list(docs.schema.fields))
+    for name, kind in added.items():
+        schema.add(name, kind)
+    return docs.mapInArrow(extend, schema)
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids as little-endian unsigned 32-bit integers, to ``docs(text, ...)``.
 
     A null text counts as empty. Special tokens are recognised inside texts, none are added. Rows
-    and other columns stay as they are; a column named ``token_ids`` is replaced.
+    and other columns stay as they are; a column named ``token_ids`` is replaced. With ``decoded``,
+    the text that the ids stand for is added as ``decoded`` in the same pass.
     """
-    def encode(frames):
+    def encode(texts: list[str | None]) -> list[pa.Array]:
         codec = load_codec(tokenizer)
-        for texts in frames:
-            yield pa.array([ids for run in _in_runs(pa.array(texts).fill_null("").to_pylist())
-                            for ids in codec.encode(run)], pa.binary())
-    return docs.withColumn("token_ids", _arrow_udf(encode, "binary")(F.col("text").cast("string")))
+        ids = codec.encode([t or "" for t in texts])
+        return [pa.array(ids, pa.binary()), *([pa.array(map(codec.decode, ids), pa.string())] if decoded else [])]
+    return _with_columns(docs, "text", {"token_ids": "binary"} | ({"decoded": "string"} if decoded else {}), encode)
 
 
 def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; null where that is null."""
-    def decode(frames):
+    def decode(ids: list[bytes | None]) -> list[pa.Array]:
         codec = load_codec(tokenizer)
-        for column in frames:
-            yield pa.array([None if ids is None else codec.decode(ids) for ids in column.to_pylist()], pa.string())
-    return tokens.withColumn("decoded", _arrow_udf(decode, "string")("token_ids"))
-
-
-def _arrow_udf(function, kind: str):
-    from collections.abc import Iterator
-
-    function.__annotations__ = {"frames": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(function, kind)
+        return [pa.array([None if i is None else codec.decode(i) for i in ids], pa.string())]
+    return _with_columns(tokens, "token_ids", {"decoded": "string"}, decode)
 
 
 def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.json")
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_documents(encode_documents(docs, path).drop("text"), path)
-    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_documents(docs, tokenizer_file("byte_bpe_50k.json"), decoded=True).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
