@@ -17,11 +17,12 @@ from dataclasses import dataclass, field
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.tables import corpus_table
+from logwarden.llm.tables import corpus_table, join_small
 from logwarden.llm.url_parts import url_host
+from logwarden.session import ensure_checkpoint_dir
 
 #: Hosts with fewer pages have too little to compare.
 MIN_PAGES = 8
@@ -217,6 +218,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and empty pages give an empty text. Pages without a host are cleaned on their own. Repeated
     rows are returned as often as they come; other columns are ignored.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     pages = pages.withColumn("host", url_host(F.col("url")))
     frames = site_frames(pages.where("host <> ''").select("host", "html"))
@@ -228,7 +230,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                   names=["page_id", "url", "text"])
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(frames, "host", "left").select("page_id", "url", "html", "frame")
+    return (join_small(pages, frames, "host", "left").select("page_id", "url", "html", "frame")
             .mapInArrow(extract, f"page_id {kind}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 

@@ -27,3 +27,13 @@ def ascii_lower(text: Column) -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def join_small(rows: DataFrame, other: DataFrame, on: str, how: str, broadcast_rows: int = 100_000) -> DataFrame:
+    """Join ``rows`` with a table that is mostly small, without shuffling ``rows`` if it is.
+
+    ``other`` is written to the shared folder and counted; only up to ``broadcast_rows`` rows are
+    broadcast. Beyond that both sides are shuffled, and adaptive execution splits skewed keys.
+    """
+    other = other.checkpoint()
+    return rows.join(F.broadcast(other) if other.count() <= broadcast_rows else other, on, how)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.tables import corpus_table
+from logwarden.llm.tables import corpus_table, join_small
 from logwarden.llm.url_parts import url_host, url_path
 from logwarden.session import ensure_checkpoint_dir
 
@@ -84,6 +84,7 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
 
 def distrusted_hosts(judged: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``(host)`` to block by link propagation, from ``judged(host, html, verdict)`` pages."""
+    ensure_checkpoint_dir(judged.sparkSession)
     links = host_links(judged).checkpoint()
     if links.isEmpty():  # nothing to spread along
         return links.select(F.col("source").alias("host"))
@@ -113,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], rounds: int = ROUNDS) ->
     named = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), F.col("html").cast("string"))
     judged = named.withColumn("found", longest_rule(rules, F.col("host"), F.col("path")))
     blocked = distrusted_hosts(judged.select("host", "html", F.col("found.verdict").alias("verdict")), rounds)
-    rows = judged.drop("html").join(blocked.withColumn("distrusted", F.lit(True)), "host", "left")
+    rows = join_small(judged.drop("html"), blocked.withColumn("distrusted", F.lit(True)), "host", "left")
     verdict = F.coalesce("found.verdict", F.when(F.col("distrusted"), "block"), F.lit("allow"))
     return rows.select("page_id", "host", "path", F.col("found.where").alias("rule"), verdict.alias("verdict"))
 
