@@ -16,17 +16,13 @@ from logwarden.llm.near_duplicates import near_duplicate_components
 from logwarden.llm.packing import pack_documents
 from logwarden.llm.quality_model import keep_good_documents
 from logwarden.llm.quality_rules import quality_cascade
-from logwarden.llm.tables import ascii_lower, corpus_table, tokenizer_file
+from logwarden.llm.tables import ascii_lower, corpus_table, join_small, tokenizer_file
 from logwarden.session import run_dir
 
-#: Ids that are broadcast at most, about 10 MB; more are joined by shuffle.
-BROADCAST_IDS = 500_000
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``dropped``; rows that have none stay."""
-    dropped = dropped.select("doc_id").where("doc_id is not null").distinct().checkpoint()
-    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti")
+    ids = dropped.select("doc_id").where("doc_id is not null").distinct()
+    return join_small(docs, ids, "doc_id", "left_anti", broadcast_rows=500_000)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
