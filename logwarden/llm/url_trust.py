@@ -21,8 +21,9 @@ DAMPING = 0.85
 ROUNDS = 10
 #: Rounds between checkpoints, which keep the plans short.
 CHECKPOINT_ROUNDS = 3
-#: Distrust from which a host is blocked, as a multiple of an even share over all hosts.
-BLOCK_SHARE = 1.0
+#: Distrust from which a host is blocked, as a part of an even share over all hosts. Hosts without
+#: further links pass nothing on, so most hosts that distrust reaches get less than an even share.
+BLOCK_SHARE = 0.25
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
