@@ -286,8 +286,10 @@ def _envelope_stages(name: str, line: Column, pattern: str, marker: str, schema)
                                 F.struct(F.regexp_extract(line, pattern, 1).alias("ts"),
                                          F.regexp_extract(line, pattern, 2).alias("host"),
                                          F.regexp_extract(line, pattern, 3).alias("body")))},
-        {f"_{name}_ok": F.coalesce(F.try_parse_json(env["body"]).isNotNull(), F.lit(False))},
-        {f"_{name}_doc": F.when(F.col(f"_{name}_ok"), F.from_json(env["body"], schema))},
+        # As the only element of an array, the body must be one object with nothing behind it.
+        {f"_{name}_list": F.from_json(F.concat(F.lit("["), env["body"], F.lit("]")), T.ArrayType(schema))},
+        {f"_{name}_doc": F.when(F.size(F.col(f"_{name}_list")) == 1, F.get(F.col(f"_{name}_list"), F.lit(0)))},
+        {f"_{name}_ok": F.col(f"_{name}_doc").isNotNull()},
     ]
 
 

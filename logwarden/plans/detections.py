@@ -127,7 +127,7 @@ def all_detections(events: DataFrame, params: dict | None = None) -> DataFrame:
         common(D.ids_technique_alerts(events, params), 10, id_key, null_s, null_s, c("hostname"), null_n),
         common(D.windows_brute_force(stats, D.windows_target_users(events), params), 11,
                c("group_key"), null_s, c("username"), c("hostname"), c("n_events")),
-        common(D.windows_login_after_failures(events), 12, c("group_key"), ip_key, c("username"),
+        common(D.windows_login_after_failures(events), 12, id_key, ip_key, c("username"),
                c("hostname"), null_n),
         common(D.windows_account_events(events), 13, id_key, ip_key, null_s, c("hostname"), null_n),
     ]
@@ -363,7 +363,7 @@ _RUN_ALL_PARTS = [
     (9, "source_ip", "source_ip", "NULL", "hostname", "n_events", FIREWALL_DENIALS_SQL),
     (10, "CAST(event_id AS VARCHAR)", "NULL", "NULL", "hostname", "NULL", IDS_TECHNIQUE_ALERTS_SQL),
     (11, "group_key", "NULL", "username", "hostname", "n_events", WINDOWS_BRUTE_FORCE_SQL),
-    (12, "group_key", "source_ip", "username", "hostname", "NULL", WINDOWS_LOGIN_AFTER_FAILURES_SQL),
+    (12, "CAST(event_id AS VARCHAR)", "source_ip", "username", "hostname", "NULL", WINDOWS_LOGIN_AFTER_FAILURES_SQL),
     (13, "CAST(event_id AS VARCHAR)", "source_ip", "NULL", "hostname", "NULL", WINDOWS_ACCOUNT_EVENTS_SQL),
 ]
 

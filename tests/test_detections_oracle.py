@@ -31,3 +31,9 @@ CASES = [
 def test_detection_matches_sql(spark, dataset, job, sql):
     path, con = dataset
     assert_same(job(spark, path), con, sql)
+
+
+def test_alert_keys_are_unique(spark, dataset):
+    path, _ = dataset
+    alerts = P.run_all_detections(spark, path)
+    assert alerts.groupBy("rule_name", "group_key").count().where("count > 1").isEmpty()

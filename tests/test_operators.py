@@ -11,6 +11,7 @@ from logwarden.functions.netaddr import is_private_ip
 from logwarden.functions.text import glob_to_regex, percent_decode
 from logwarden.operators import alerts as A
 from logwarden.operators import parse as G
+from logwarden.operators.filters import time_filter
 from logwarden.operators.search import EVENT_FIELDS, compile_search, event_search_condition, parse_search
 from logwarden.operators.timeline import sessions, trailing_counts
 
@@ -71,6 +72,31 @@ def test_search_folds_left_to_right():
         ("raw_line", "login denied", False), ("raw_line", "nope:x", False), ("source_port", "22", True)]
 
 
+def test_search_connectors_belong_to_the_next_term():
+    terms = parse_search('OR a and or NOT b "" "and" NOT', EVENT_FIELDS, "raw_line")
+    assert [(t.connector, t.negate, t.value) for t in terms] == [("OR", False, "a"), ("OR", True, "b"), ("AND", False, "and")]
+    assert parse_search(' "" or', EVENT_FIELDS, "raw_line") == []
+
+
+def test_relative_range_ends_now_by_default(spark):
+    rows = spark.sql("SELECT 1 AS n, now() - INTERVAL 2 HOURS AS created_at UNION ALL "
+                     "SELECT 2, now() - INTERVAL 9 DAYS")
+    assert [r.n for r in rows.where(time_filter("7d")).collect()] == [1]
+
+
+def test_json_bodies_must_be_one_object(spark):
+    # Made-up host-IDS and Windows lines, valid but for what follows or repeats in their JSON.
+    head = {"ossec": "<132>Jan  5 08:00:10 mgr ossec: ", "WinEvt": "<134>Jan  5 08:00:10 win-1 WinEvt: "}
+    bodies = {"ossec": '{"rule":{"id":"1","level":3}}', "WinEvt": '{"EventID":4625}'}
+    for tag, grammar in (("ossec", G.ids), ("WinEvt", G.windows)):
+        body = bodies[tag]
+        cases = [body, body + " junk}", body + "," + body, "{" + body[1:-1] + "," + body[1:-1] + "}", body[:-1], "[]"]
+        df = spark.createDataFrame([(i, head[tag] + b) for i, b in enumerate(cases)], "n int, value string")
+        parsed = grammar(F.col("value"))
+        found = G.with_stages(df, parsed).select("n", parsed.matched.alias("ok")).orderBy("n").collect()
+        assert [bool(r.ok) for r in found] == [True, False, False, True, False, False]
+
+
 def test_search_null_and_numeric_semantics(spark):
     df = spark.createDataFrame(
         [(1, "root", 22, "x"), (2, None, 22, "x"), (3, "bob", 2222, "x")],
@@ -103,7 +129,10 @@ def test_percent_decode_keeps_plus_and_stray_percent(spark):
 def test_private_ip_classes(spark):
     cases = {"10.1.2.3": True, "192.0.0.9": False, "192.0.0.8": True, "8.8.8.8": False, "01.2.3.4": True,
              "256.1.1.1": True, "": True, "::1": True, "2001:db8::1": True, "2a00:1450::1": False,
-             "172.32.0.1": False, "198.19.255.255": True, "not-an-ip": True}
+             "172.32.0.1": False, "198.19.255.255": True, "not-an-ip": True, "aa:bb:cc:dd:ee:ff": True, "12:34": True,
+             "3fff::1": True, "0:0:0:0:0:0:0:1": True, "2001:20::1": False, "2001:0:1::1": True, "::ffff:8.8.8.8": True,
+             "64:ff9b::8.8.8.8": False, "1::2::3": True, "FE80::1": True, "1:2:3:4:5:6:7:8:9": True, ":::": True,
+             "2600:1:2:3:4:5:6:7": False, "2001:db8:0:0:0:0:0:99999": True}
     df = spark.createDataFrame([(k,) for k in cases], "ip string")
     got = {r[0]: r[1] for r in df.select("ip", is_private_ip(F.col("ip"))).collect()}
     assert got == cases
