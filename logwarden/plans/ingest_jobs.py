@@ -34,17 +34,24 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "agent_id", "log_source", "lines", "rejected", "parsed", "unparsed", "parse_rate")
 
 
+def _batch_key(lines: DataFrame) -> str:
+    """Identifies a shipped batch by its rows, in whatever order they come."""
+    row = F.xxhash64("file_name", "line_no", "shipped_at", "value")
+    count, total = lines.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    return f"{count}-{total}"
+
+
 def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store_root: str) -> dict:
     """Run one shipped batch end to end and write under ``store_root``.
 
     Writes rejected lines, appends events (metadata as JSON), runs every
-    detection on the batch's events, appends alerts whose ids are new, and
-    updates the agents' last_seen. Returns the batch counters.
+    detection on the batch's events, appends its alerts unless the same batch
+    was ingested before, and updates the agents' last_seen. Returns the batch counters.
     """
     registry = agent_registry(agents)
     classified = I.classify_lines(lines, registry).cache()
     classified.where(~F.col("accepted")).select("file_name", "line_no", "agent_id", "claimed_source",
-                                                "shipped_at").write.mode("append").parquet(
+                                                "shipped_at", "raw_line").write.mode("append").parquet(
         os.path.join(store_root, "rejects"))
     # Event ids continue after the stored high-water mark, like an autoincrement key.
     marks = os.path.join(store_root, "event_id_marks")
@@ -59,12 +66,14 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store
         "append").parquet(marks)
     # Detection runs on this batch's rows only (derived from the cached lines),
     # never on a re-read of the whole store.
-    alerts = all_detections(prepare_events(events)).withColumn(
-        "alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key"), 256))
+    # Alerts belong to their batch: a later attack by the same address is new, a repeated batch is not.
+    batch_key = _batch_key(lines)
     alerts_path = os.path.join(store_root, "alerts")
-    existing = spark.read.parquet(alerts_path).select("alert_id") if path_exists(spark, alerts_path) else None
-    new_alerts = alerts if existing is None else alerts.join(existing, "alert_id", "left_anti")
-    new_alerts.write.mode("append").parquet(alerts_path)
+    if not path_exists(spark, alerts_path) or spark.read.parquet(alerts_path).where(
+            F.col("batch_key") == batch_key).isEmpty():
+        (all_detections(prepare_events(events)).withColumn("batch_key", F.lit(batch_key))
+         .withColumn("alert_id", F.sha2(F.concat_ws("|", "batch_key", "rule_name", "group_key"), 256))
+         .write.mode("append").parquet(alerts_path))
     seen = classified.where("accepted").groupBy("agent_id").agg(F.max("shipped_at").alias("_seen"))
     updated = (registry.join(seen, "agent_id", "left")
                .withColumn("last_seen", F.greatest("last_seen", "_seen")).drop("_seen"))

@@ -100,3 +100,38 @@ def test_ingest_batches_number_events_uniquely(spark, dataset):
     total = first["parsed"] + second["parsed"]
     assert ids.distinct().count() == ids.count() == total
     assert ids.agg(F.min("event_id"), F.max("event_id")).first() == (1, total)
+
+
+def test_later_attack_gives_a_new_alert_and_a_replay_none(spark, dataset):
+    path, _ = dataset
+    agents = tables.agents(spark, path)
+    agent = agents.where("agent_id is not null").first()["agent_id"]
+    root = tempfile.mkdtemp(prefix="lw-ingest-repeat-")
+
+    def attack(day: int, n: int):
+        # Made-up failed logins from a documentation address.
+        rows = [(f"{agent}_ssh_202603{day:02}080000.log", i, agent, "ssh",
+                 f"Mar {day:2} 08:00:{i:02} h sshd[1]: Failed password for root from 203.0.113.9 port 1 ssh2")
+                for i in range(n)]
+        return (spark.createDataFrame(rows, "file_name string, line_no long, agent_id string, log_source string, value string")
+                .withColumn("shipped_at", F.lit(f"2026-03-{day:02} 08:01:00").cast("timestamp")))
+
+    def brute_force_alerts() -> int:
+        return spark.read.parquet(os.path.join(root, "alerts")).where("rule_name = 'SSH_BRUTE_FORCE'").count()
+
+    seen = []
+    for lines in (attack(5, 6), attack(15, 30), attack(15, 30)):
+        ingest_jobs.ingest_batch(spark, lines, agents, root)
+        seen.append(brute_force_alerts())
+    assert seen == [1, 2, 2]
+
+
+def test_rejected_lines_keep_their_text(spark):
+    root = tempfile.mkdtemp(prefix="lw-ingest-rejects-")
+    # A made-up line of a host that is not registered.
+    lines = spark.createDataFrame([("f.log", 1, "nobody", "ssh", "some text")],
+                                  "file_name string, line_no long, agent_id string, log_source string, value string")
+    agents = spark.createDataFrame([], ("agent_id string, hostname string, ip_address string, os string, log_sources "
+                                        "array<string>, environment string, registered_at timestamp, last_seen timestamp"))
+    ingest_jobs.ingest_batch(spark, lines.withColumn("shipped_at", F.current_timestamp()), agents, root)
+    assert [r.raw_line for r in spark.read.parquet(os.path.join(root, "rejects")).collect()] == ["some text"]
