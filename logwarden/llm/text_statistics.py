@@ -66,7 +66,12 @@ def repeated_words(words: Column) -> Column:
 
 
 def with_text_basics(docs: DataFrame) -> DataFrame:
-    """Add ``text`` with null as empty, its ``words`` and their number, for the functions above."""
-    return (docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-            .withColumn("words", words_of(F.col("text")))
-            .withColumn("n_words", F.size("words").cast("long")))
+    """Add ``text`` with null as empty, its ``words`` and their number, for the functions above.
+
+    ``inline`` holds the split words in one place: later filters on them stay above it, instead of
+    being moved below and splitting the text again for every mention.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "words", "n_words")]
+    split = F.inline(F.array(F.struct(text.alias("text"), words_of(text).alias("words"))))
+    return docs.select(*others, split).withColumn("n_words", F.size("words").cast("long"))
