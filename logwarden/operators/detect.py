@@ -70,7 +70,7 @@ ALL_FAMILIES = (SSH_FAIL, WEB, FW_DENY, WIN_FAIL)
 EVIDENCE_ROWS = 5
 
 
-def _present(col: Column) -> Column:
+def present(col: Column) -> Column:
     return col.isNotNull() & (col != "")
 
 
@@ -99,11 +99,11 @@ def prepare_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _family_and_key() -> tuple[Column, Column, Column]:
+def family_and_key() -> tuple[Column, Column, Column]:
     src, etype, ip = F.col("log_source"), F.col("event_type"), F.col("source_ip")
-    family = (F.when((src == "ssh") & etype.isin(*SSH_FAILED_TYPES) & _present(ip), F.lit(SSH_FAIL))
+    family = (F.when((src == "ssh") & etype.isin(*SSH_FAILED_TYPES) & present(ip), F.lit(SSH_FAIL))
               .when(src == "web", F.lit(WEB))
-              .when((src == "sonicwall") & etype.isin(*FIREWALL_DENIAL_TYPES) & _present(ip),
+              .when((src == "sonicwall") & etype.isin(*FIREWALL_DENIAL_TYPES) & present(ip),
                     F.lit(FW_DENY))
               .when((src == "windows") & (etype == "logon_failed"), F.lit(WIN_FAIL)))
     key = F.when(family == WIN_FAIL, first_present(ip, F.col("username"), F.lit("unknown"))) \
@@ -115,7 +115,7 @@ def _family_and_key() -> tuple[Column, Column, Column]:
 
 def tag_grouped(events: DataFrame, families=ALL_FAMILIES) -> DataFrame:
     """Rows that feed grouped rules, with ``family``, ``gkey`` and ``dval``."""
-    family, key, dval = _family_and_key()
+    family, key, dval = family_and_key()
     return (events
             .withColumn("family", family)
             .where(F.col("family").isin(*families))
@@ -236,7 +236,7 @@ def windows_brute_force(stats: DataFrame, target_users: DataFrame,
                     F.coalesce(F.col("target_users"), F.array().cast("array<string>"))
                     .alias("target_users"),
                     F.get(F.col("target_users"), 0).alias("username"),
-                    (~_present(F.col("first_source_ip"))).alias("is_local"),
+                    (~present(F.col("first_source_ip"))).alias("is_local"),
                     "hostname", "evidence"))
 
 
@@ -247,7 +247,7 @@ def login_after_failures(events: DataFrame, stats: DataFrame) -> DataFrame:
     failed = (stats.where(F.col("family") == SSH_FAIL)
               .select(F.col("gkey").alias("source_ip"), F.col("n_events").alias("n_failed")))
     logins = events.where((F.col("log_source") == "ssh") & (F.col("event_type") == "accepted_password")
-                          & _present(F.col("source_ip")))
+                          & present(F.col("source_ip")))
     return (logins.join(failed, "source_ip", "inner")
             .select("event_id", F.lit("LOGIN_AFTER_FAILURES").alias("rule_name"),
                     F.lit("CRITICAL").alias("severity"),
@@ -263,7 +263,7 @@ def login_after_failures_ordered(events: DataFrame) -> DataFrame:
     bounded by time resolution rather than by how many rows a hot address has.
     """
     ip = F.col("source_ip")
-    base = events.where((F.col("log_source") == "ssh") & _present(ip))
+    base = events.where((F.col("log_source") == "ssh") & present(ip))
     failures = base.where(F.col("event_type").isin(*SSH_FAILED_TYPES))
     logins = base.where(F.col("event_type") == "accepted_password")
     fail_at = failures.groupBy("source_ip", "created_at").agg(F.count(F.lit(1)).alias("n_at"))

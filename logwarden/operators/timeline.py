@@ -76,7 +76,8 @@ def _prefix_sums(timeline: DataFrame, key: str, deltas: list[str], bucket_us: in
 
 
 def trailing_counts(rows: DataFrame, key: str, ts: str, window_seconds: int,
-                    distinct_col: str | None = None, bucket_seconds: int = 3600) -> DataFrame:
+                    distinct_col: str | None = None, bucket_seconds: int = 3600,
+                    sums: dict[str, Column] | None = None) -> DataFrame:
     """Per row: rows of the same key with ``ts`` in [ts - window, ts] (ties included).
 
     Exact and linear: every row adds +1 at its time and -1 just after its
@@ -87,17 +88,20 @@ def trailing_counts(rows: DataFrame, key: str, ts: str, window_seconds: int,
     and -1 when it leaves the window. Previous occurrences only matter within
     one window, so they are found per (key, value, window bucket) with the
     preceding bucket copied in as context. Adds ``n_window`` and, with
-    ``distinct_col``, ``n_distinct_window``.
+    ``distinct_col``, ``n_distinct_window``. ``sums`` (name -> whole-number
+    column) adds totals over the same frame.
     """
     width = window_seconds * MICROS
-    base = rows.withColumn("_t", _us(ts))
+    sums = sums or {}
+    base = rows.select("*", _us(ts).alias("_t"), *[v.cast("bigint").alias(f"_s_{n}") for n, v in sums.items()])
     zero = F.lit(0).cast("bigint")
     probes = base.select("*", F.lit(1).cast("bigint").alias("_dn"), zero.alias("_dd"),
                          F.lit(True).alias("_probe"))
     leave = base.select(F.col(key), (F.col("_t") + width + 1).alias("_t"),
-                        F.lit(-1).cast("bigint").alias("_dn"), zero.alias("_dd"))
+                        F.lit(-1).cast("bigint").alias("_dn"), zero.alias("_dd"),
+                        *[(-F.col(f"_s_{n}")).alias(f"_s_{n}") for n in sums])
     parts = [leave]
-    deltas = ["_dn"]
+    deltas = ["_dn", *[f"_s_{n}" for n in sums]]
     if distinct_col:
         deltas.append("_dd")
         points = (base.where(F.col(distinct_col).isNotNull())
@@ -124,5 +128,6 @@ def trailing_counts(rows: DataFrame, key: str, ts: str, window_seconds: int,
     out = summed.where(F.col("_probe")).withColumn("n_window", F.col("cum__dn"))
     if distinct_col:
         out = out.withColumn("n_distinct_window", F.col("cum__dd"))
+    out = out.withColumns({n: F.col(f"cum__s_{n}") for n in sums}) if sums else out
     helper = [c for c in out.columns if c.startswith("_") or c.startswith("cum_")]
     return out.drop(*helper)

@@ -67,32 +67,6 @@ def run_available(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def stage_in_order(spark: SparkSession, df: DataFrame, folder: str, order_col: str, n_slices: int,
-                   files_per_slice: int = 1) -> str:
-    """Lay ``df`` out as ``n_slices`` consecutive slices in ``order_col`` order.
-
-    Slices are written one after another, each as exactly ``files_per_slice``
-    files, so a file stream over the folder with ``maxFilesPerTrigger =
-    files_per_slice`` reads one whole slice per micro-batch, in order. Slice
-    bounds come from approximate quantiles (no data passes through the
-    driver); raise ``files_per_slice`` for large inputs so each slice is
-    written by that many tasks.
-    """
-    from pyspark.sql import functions as F
-
-    # Quantiles need a number: timestamps are ordered by their microsecond value.
-    key = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") \
-        else F.col(order_col)
-    keyed = df.withColumn("_order", key.cast("double"))
-    probs = [i / n_slices for i in range(1, n_slices)]
-    bounds = keyed.approxQuantile("_order", probs, 0.001) if probs else []
-    edges = [None, *bounds, None]
-    for i in range(n_slices):
-        part = keyed
-        if edges[i] is not None:
-            part = part.where(F.col("_order") > edges[i])
-        if edges[i + 1] is not None:
-            part = part.where(F.col("_order") <= edges[i + 1])
-        (part.repartition(files_per_slice).sortWithinPartitions("_order").drop("_order")
-         .write.mode("append").parquet(folder))
-    return folder
+def run_continuously(query_builder, checkpoint: str, every: str = "2 seconds") -> StreamingQuery:
+    """Start a query that looks for new input ``every`` so often, until it is stopped."""
+    return query_builder.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

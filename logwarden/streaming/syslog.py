@@ -9,8 +9,8 @@ only look at strictly earlier batches, so a replayed batch reproduces exactly
 what it wrote before.
 
 ``SyslogDetect`` consumes the stored events as a second stream: per-event
-rules on arriving rows, the grouped rules over the trailing 300 s of stored
-events, and a per-(rule, key) cooldown whose clock is kept in a state table.
+rules on arriving rows, the grouped rules at every event over the 300 s before
+it, and a per-(rule, key) cooldown whose clock is kept in a state table.
 """
 
 from __future__ import annotations
@@ -20,16 +20,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.functions.logtime import parse_log_time
 from logwarden.operators import alerts as A
 from logwarden.operators import detect as D
 from logwarden.operators.ingest import attribute_packets, event_rows, resolve_agents
+from logwarden.operators.trailing_rules import WINDOW_SECONDS
 from logwarden.plans.parsing import parsed_packets
 from logwarden.session import run_dir
 from logwarden.sources import tables
-from logwarden.streaming.common import (batch_folder, folder_stream, path_exists, run_available,
-                                        stage_in_order, table_stream, write_batch)
+from logwarden.streaming.common import (batch_folder, folder_stream, path_exists, read_batches, run_available,
+                                        run_continuously, table_stream, write_batch)
+from logwarden.streaming.tail import TrailingDetect
 
 REGISTRY_SCHEMA = "resolution_key string, agent_id string, hostname string, os string, environment string, " \
                   "first_seq bigint"
@@ -80,6 +83,13 @@ def run_syslog_ingest(spark: SparkSession, data_dir: str, root: str,
     return job
 
 
+def watch_syslog(spark: SparkSession, data_dir: str, root: str, every: str = "2 seconds") -> StreamingQuery:
+    """Ingest packets as they arrive, in micro-batches started ``every`` so often, until the query is stopped."""
+    job = SyslogIngest(spark, root, tables.agent_identities(spark, data_dir))
+    packets = table_stream(spark, data_dir, "syslog_packets")
+    return run_continuously(packets.writeStream.foreachBatch(job), os.path.join(root, "checkpoint_ingest"), every)
+
+
 def syslog_stream_ingest(spark: SparkSession, data_dir: str, *, root: str | None = None,
                          max_files_per_trigger: int | None = None, packets_dir: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "syslog_stream_ingest")
@@ -125,34 +135,6 @@ def stream_stateless_alerts(spark: SparkSession, data_dir: str, *, root: str | N
             .select("seq", "rule_name", "severity", "mitre_technique", "agent_id", "hostname"))
 
 
-def window_rule_alerts(window_events: DataFrame) -> DataFrame:
-    """The grouped rules (brute force, spraying, login after failures, web recon, firewall
-    denials, Windows brute force and login after failures) over one window of events."""
-    prepared = D.prepare_events(window_events)
-    stats = D.grouped_stats(prepared)
-    c, null_s = F.col, F.lit(None).cast("string")
-
-    def common(df, key, ip, user):
-        return df.select("rule_name", "severity", "mitre_technique", key.alias("group_key"),
-                         ip.alias("source_ip"), user.alias("username"), "hostname")
-
-    parts = [
-        common(D.ssh_brute_force(stats), c("source_ip"), c("source_ip"), null_s),
-        common(D.password_spraying(stats), c("source_ip"), c("source_ip"), null_s),
-        common(D.login_after_failures(prepared, stats), c("event_id").cast("string"), c("source_ip"),
-               c("username")),
-        common(D.web_recon_scan(stats), c("source_ip"), c("source_ip"), null_s),
-        common(D.firewall_denials(stats), c("source_ip"), c("source_ip"), null_s),
-        common(D.windows_brute_force(stats, D.windows_target_users(prepared)), c("group_key"), null_s,
-               c("username")),
-        common(D.windows_login_after_failures(prepared), c("group_key"), c("source_ip"), c("username")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 ALERT_SCHEMA = T.StructType([
     T.StructField(n, t) for n, t in [
         ("alert_id", T.StringType()), ("rule_name", T.StringType()), ("severity", T.StringType()),
@@ -161,115 +143,90 @@ ALERT_SCHEMA = T.StructType([
         ("cooldown_key", T.StringType()), ("emitted", T.BooleanType())]])
 
 
+CLOCK_SCHEMA = "cooldown_key string, last_emitted timestamp"
+
+
 class SyslogDetect:
-    """Per-event and 300 s window rules on the stored-event stream, then the cooldown."""
+    """Per-event rules and trailing-window rules on the stored-event stream, then the cooldown.
+
+    The cooldown's clocks (last emitted time per key) are handed from micro-batch to micro-batch;
+    those that ran out are left behind.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, events_root: str, window_seconds: int = 300,
+    def __init__(self, spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS,
                  cooldown_seconds: int = A.COOLDOWN_SECONDS):
         self.spark = spark
-        self.events_root = events_root
         self.alerts_root = os.path.join(root, "alerts")
-        self.window = window_seconds
+        self.clocks_root = os.path.join(root, "clocks")
+        self.windows = TrailingDetect(spark, os.path.join(root, "windows"), window_seconds)
         self.cooldown = cooldown_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        edge = batch.agg(F.max("created_at").alias("m")).first()["m"]
-        if edge is None:
-            return
-        per_event = (stateless_alerts(batch).join(batch.select("event_id", "source_ip", "username", "hostname",
-                                                               "created_at"), "event_id")
-                     .select("rule_name", "severity", "mitre_technique",
-                             F.col("event_id").cast("string").alias("group_key"), "source_ip", "username",
-                             "hostname", F.col("created_at").alias("detected_at")))
-        stored = self.spark.read.parquet(self.events_root).drop("batch", "seq", "sender_ip")
-        recent = stored.where((F.col("created_at") >= F.lit(edge) - F.make_interval(secs=F.lit(self.window)))
-                              & (F.col("created_at") <= F.lit(edge)))
-        windowed = window_rule_alerts(recent).withColumn("detected_at", F.lit(edge).cast("timestamp"))
-        candidates = (per_event.unionByName(windowed)
+        candidates = (stateless_alerts(batch).join(batch.select("event_id", "source_ip", "username", "hostname",
+                                                                "created_at"), "event_id")
+                      .withColumn("group_key", F.col("event_id").cast("string"))
+                      .withColumnRenamed("created_at", "detected_at"))
+        windowed = self.windows.alerts(batch, batch_id)
+        if windowed is not None:
+            candidates = candidates.unionByName(windowed.drop("n_events"))
+        candidates = (candidates
                       .withColumn("cooldown_key", A.cooldown_key(F.col("rule_name"), F.col("source_ip"),
                                                                  F.col("username"), F.col("hostname")))
-                      .withColumn("alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key",
-                                                                 F.col("detected_at").cast("string")), 256)))
-        # Cooldown clock: last emitted time per key from earlier micro-batches.
-        earlier = _earlier(self.spark, self.alerts_root, batch_id, ALERT_SCHEMA)
-        clocks = (earlier.where("emitted").groupBy("cooldown_key")
-                  .agg(F.max("detected_at").alias("last_emitted")))
+                      .withColumn("alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key", "event_id"), 256))
+                      .dropDuplicates(["alert_id"]))
+        clocks = self._clocks(batch_id - 1)
         flagged = A.apply_cooldown_with_clock(candidates, clocks, self.cooldown)
         write_batch(flagged.select(*ALERT_SCHEMA.fieldNames()), self.alerts_root, batch_id)
+        emitted = (self.spark.read.schema(ALERT_SCHEMA).parquet(batch_folder(self.alerts_root, batch_id))
+                   .where("emitted").select("cooldown_key", F.col("detected_at").alias("last_emitted")))
+        latest = clocks.unionByName(emitted).groupBy("cooldown_key").agg(F.max("last_emitted").alias("last_emitted"))
+        now = batch.agg(F.max("created_at")).first()[0]
+        if now is not None:
+            latest = latest.where(F.col("last_emitted") > F.lit(now) - F.make_interval(secs=F.lit(self.cooldown)))
+        write_batch(latest, self.clocks_root, batch_id)
+
+    def _clocks(self, batch_id: int) -> DataFrame:
+        folder = batch_folder(self.clocks_root, batch_id)
+        if not path_exists(self.spark, folder):
+            return self.spark.createDataFrame([], CLOCK_SCHEMA)
+        return self.spark.read.schema(CLOCK_SCHEMA).parquet(folder)
 
 
 def syslog_stream_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, packets_dir: str | None = None) -> DataFrame:
     """Emitted alerts (after cooldown) of the syslog stream."""
     root = root or run_dir(spark, "syslog_stream_alerts")
-    ingest = run_syslog_ingest(spark, data_dir, root, max_files_per_trigger)
+    ingest = run_syslog_ingest(spark, data_dir, root, max_files_per_trigger, packets_dir)
     schema = spark.read.parquet(ingest.events_root).drop("batch").schema
     events = folder_stream(spark, ingest.events_root, schema, max_files_per_trigger)
-    job = SyslogDetect(spark, root, ingest.events_root)
+    job = SyslogDetect(spark, root)
     run_available(events.writeStream.foreachBatch(job), os.path.join(root, "checkpoint_detect"))
-    alerts = spark.read.schema(ALERT_SCHEMA).parquet(job.alerts_root) if path_exists(spark, job.alerts_root) \
-        else spark.createDataFrame([], ALERT_SCHEMA)
-    return alerts.where("emitted").drop("emitted")
+    return read_batches(spark, job.alerts_root, ALERT_SCHEMA).where("emitted").drop("emitted", "batch")
 
 
 # --------------------------------------------------------------------------- late data
 
-class LateDataWindows:
-    """Event-time window counts with an explicit watermark kept between micro-batches.
-
-    The watermark of a micro-batch is the latest event time of all earlier
-    micro-batches minus the delay; rows older than it are dropped (and counted
-    per source), the others are added to window partials. Spark's own
-    watermark only guarantees to keep rows within the delay, not to drop older
-    ones, so the rule is applied here to make the result exact.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, delay_seconds: int, window: str):
-        self.spark = spark
-        self.root = root
-        self.delay = delay_seconds
-        self.window = window
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        maxima = _earlier(self.spark, os.path.join(self.root, "maxima"), batch_id, "max_event_time timestamp")
-        latest = maxima.agg(F.max("max_event_time")).first()[0]
-        late = F.lit(False)
-        if latest is not None:
-            late = F.col("event_time") < F.lit(latest) - F.make_interval(secs=F.lit(self.delay))
-        flagged = batch.select("log_source", "event_time").withColumn("late", late).persist()
-        write_batch(flagged.where("late").groupBy("log_source").agg(F.count(F.lit(1)).alias("dropped")),
-                    os.path.join(self.root, "dropped"), batch_id)
-        write_batch(flagged.where(~F.col("late")).groupBy(F.window("event_time", self.window), "log_source")
-                    .agg(F.count(F.lit(1)).alias("n")), os.path.join(self.root, "windows"), batch_id)
-        write_batch(flagged.agg(F.max("event_time").alias("max_event_time")),
-                    os.path.join(self.root, "maxima"), batch_id)
-        flagged.unpersist()
-
-
 def stream_late_data_drop(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                          delay_seconds: int = 600, window: str = "5 minutes", year: int = 2026,
-                          as_of="2026-03-29 00:00:00", n_files: int = 4) -> DataFrame:
-    """Five-minute event-time counts per source from the packet stream, without
-    packets whose logged time is older than the watermark (latest logged time of
-    earlier micro-batches minus ``delay_seconds``).
-
-    The packets are first laid out as ``n_files`` files in arrival order so the
-    stream advances its watermark over several micro-batches.
+                          delay: str = "10 minutes", window: str = "5 minutes", year: int = 2026,
+                          as_of="2026-03-29 00:00:00", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Event-time counts per source from the packet stream, without packets that come too late.
+
+    A packet is dropped once the watermark (latest logged time seen, minus ``delay``) has passed the
+    end of its window. Windows still open when the input ends are part of the result.
     """
     root = root or run_dir(spark, "stream_late_data_drop")
-    staged = stage_in_order(spark, tables.syslog_packets(spark, data_dir), os.path.join(root, "packets"),
-                            "seq", n_files)
-    stream = folder_stream(spark, staged, tables.syslog_packets(spark, data_dir).schema, 1)
-    parsed = (parsed_packets(stream, ("log_source", "log_time_text")).where("parsed")
+    packets = table_stream(spark, data_dir, "syslog_packets", max_files_per_trigger)
+    counts = (parsed_packets(packets, ("log_source", "log_time_text")).where("parsed")
               .withColumn("event_time", parse_log_time(F.col("log_time_text"), year, as_of))
-              .where(F.col("event_time").isNotNull()))
-    job = LateDataWindows(spark, root, delay_seconds, window)
-    run_available(parsed.writeStream.foreachBatch(job), os.path.join(root, "checkpoint"))
+              .withWatermark("event_time", delay)
+              .groupBy(F.window("event_time", window), "log_source").agg(F.count(F.lit(1)).alias("n")))
     out = os.path.join(root, "windows")
-    schema = "window struct<start:timestamp,end:timestamp>, log_source string, n bigint"
-    df = spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
-    return (df.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       "log_source").agg(F.sum("n").alias("n")))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(lambda rows, i: write_batch(rows, out, i)),
+                  os.path.join(root, "checkpoint"))
+    # A window's counts only grow, so the largest is its last.
+    return (read_batches(spark, out, "window struct<start:timestamp,end:timestamp>, log_source string, n bigint")
+            .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "log_source")
+            .agg(F.max("n").alias("n")))
 
 
 # --------------------------------------------------------------------------- reference SQL

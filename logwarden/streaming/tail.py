@@ -6,9 +6,9 @@ by earlier micro-batches are skipped with an anti join, and the events are
 written before Spark commits the source offsets. Re-running after a stop
 resumes from the checkpoint; a replayed micro-batch rewrites its own folder.
 
-``TrailingDetect`` appends each micro-batch of events to an hour-partitioned
-store and re-evaluates the seven grouped rules over the trailing window that
-ends at the batch's latest event.
+``TrailingDetect`` evaluates the seven grouped rules at every event, over the
+seconds before it. Late events change the windows that hold them, so these are
+judged again; the result doesn't depend on where micro-batches start and end.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.operators.detect import prepare_events
 from logwarden.operators.ingest import classify_lines, shipped_events
 from logwarden.operators.store import agent_registry
+from logwarden.operators.trailing_rules import (WINDOW_SECONDS, rule_rows, trailing_rule_alerts,
+                                                trailing_rule_counts)
 from logwarden.plans.ingest_jobs import INGEST_COLUMNS
 from logwarden.session import run_dir
 from logwarden.sources import tables
-from logwarden.streaming.common import (folder_stream, path_exists, run_available, stage_in_order,
-                                        table_stream, write_batch)
-from logwarden.streaming.syslog import window_rule_alerts
+from logwarden.streaming.common import path_exists, read_batches, run_available, table_stream, write_batch
+from logwarden.streaming.recent_rows import RecentRows, changed
 
 
 class LogTail:
@@ -54,63 +56,53 @@ def incremental_log_tail(spark: SparkSession, data_dir: str, *, root: str | None
                          lines_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest shipped lines from a growing folder; positions seen before are skipped.
 
-    Without ``lines_dir`` the stored ``log_lines`` table is laid out as files in
-    shipping order under the run folder and tailed from there, two files per
-    micro-batch.
+    ``lines_dir`` is the data folder whose ``log_lines`` grows, by default ``data_dir``.
     """
     root = root or run_dir(spark, "incremental_log_tail")
-    if lines_dir is None:
-        lines = tables.log_lines(spark, data_dir)
-        folder = stage_in_order(spark, lines, os.path.join(root, "incoming"), "shipped_at", 6)
-        stream = folder_stream(spark, folder, lines.schema, max_files_per_trigger or 2)
-    else:
-        stream = table_stream(spark, lines_dir, "log_lines", max_files_per_trigger)
+    stream = table_stream(spark, lines_dir or data_dir, "log_lines", max_files_per_trigger)
     job = LogTail(spark, root, agent_registry(tables.agents(spark, data_dir)))
     run_available(stream.writeStream.foreachBatch(job), os.path.join(root, "checkpoint"))
     return job.events()
 
 
+ALERT_FIELDS = ("severity", "mitre_technique", "source_ip", "username", "hostname")
+
+
 class TrailingDetect:
-    def __init__(self, spark: SparkSession, root: str, window_seconds: int = 300):
+    """foreachBatch body writing the grouped-rule alerts of every event below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS):
         self.spark = spark
-        self.store = os.path.join(root, "events")
-        self.alerts = os.path.join(root, "alerts")
-        self.window = window_seconds
+        self.recent = RecentRows(spark, os.path.join(root, "rows"), "entity", window_seconds)
+        self.alerts_root = os.path.join(root, "alerts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("hour", F.date_trunc("hour", "created_at")).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "hour").parquet(self.store))
-        edge = batch.agg(F.max("created_at").alias("m")).first()["m"]
-        if edge is None:
-            return
-        start = F.lit(edge) - F.make_interval(secs=F.lit(self.window))
-        recent = (self.spark.read.parquet(self.store)
-                  .where((F.col("hour") >= F.date_trunc("hour", start)) & (F.col("created_at") >= start)
-                         & (F.col("created_at") <= F.lit(edge)))
-                  .drop("hour", "batch"))
-        alerts = window_rule_alerts(recent).withColumn("window_end", F.lit(edge).cast("timestamp"))
-        write_batch(alerts, self.alerts, batch_id)
+        found = self.alerts(batch, batch_id)
+        if found is not None:
+            write_batch(found, self.alerts_root, batch_id)
 
+    def alerts(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Alerts of all windows that the micro-batch changes; None if it holds no event of a grouped rule."""
+        rows = self.recent.add(rule_rows(prepare_events(batch)), batch_id)
+        if rows is None:
+            return None
+        return trailing_rule_alerts(changed(trailing_rule_counts(rows, self.recent.seconds)))
 
-def trailing_window_detections(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                               n_files: int = 4) -> DataFrame:
-    """Grouped-rule alerts of every micro-batch, each over the 300 s before its latest event.
 
-    The event table is laid out in arrival order as ``n_files`` files and read
-    one file per micro-batch, so the rules are re-evaluated as time advances.
-    """
+def trailing_window_detections(spark: SparkSession, data_dir: str, *, root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per grouped rule, key and instant (``window_end``) at which the rule held for the 300 s before."""
     root = root or run_dir(spark, "trailing_window_detections")
-    events = tables.sec_events(spark, data_dir)
-    folder = stage_in_order(spark, events, os.path.join(root, "incoming"), "event_id", n_files)
-    stream = folder_stream(spark, folder, events.schema, 1)
     job = TrailingDetect(spark, root)
-    run_available(stream.writeStream.foreachBatch(job), os.path.join(root, "checkpoint"))
+    events = table_stream(spark, data_dir, "sec_events", max_files_per_trigger)
+    run_available(events.writeStream.foreachBatch(job), os.path.join(root, "checkpoint"))
     schema = ("rule_name string, severity string, mitre_technique string, group_key string, source_ip string, "
-              "username string, hostname string, window_end timestamp")
-    if not path_exists(spark, job.alerts):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(job.alerts)
+              "username string, hostname string, n_events bigint, event_id bigint, detected_at timestamp")
+    # A window judged again holds at least the events it held before, so the fullest version is the last.
+    return (read_batches(spark, job.alerts_root, schema)
+            .groupBy("rule_name", "group_key", F.col("detected_at").alias("window_end"))
+            .agg(F.max_by(F.struct("n_events", *ALERT_FIELDS), F.struct("n_events", "event_id")).alias("last"))
+            .select("rule_name", "group_key", "window_end", "last.*"))
 
 
 # --------------------------------------------------------------------------- reference SQL

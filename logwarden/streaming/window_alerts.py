@@ -1,7 +1,7 @@
 """Streaming trailing-window detections (brute force, firewall denials).
 
 The stream of stored events is reduced to the rule's base rows, which are
-kept as the window state in a Parquet folder partitioned by hour. For each
+kept as the window state in a Parquet folder partitioned by day. For each
 micro-batch only the frames that can change are recomputed: for every source
 address in the batch, rows of that address with created_at between the
 batch's earliest row and 300 s after its latest row. Frame sizes only grow
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from logwarden.operators.detect import FIREWALL_DENIAL_TYPES, SSH_FAILED_TYPES
 from logwarden.operators.timeline import trailing_counts
 from logwarden.session import run_dir
-from logwarden.streaming.common import path_exists, run_available, table_stream
+from logwarden.streaming.common import path_exists, run_available, table_stream, write_batch
+from logwarden.streaming.recent_rows import RecentRows, changed
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("source_ip", T.StringType()),
@@ -51,42 +52,22 @@ class TrailingWindowJob:
     def __init__(self, spark: SparkSession, root: str, base: Column, window_seconds: int = 300,
                  threshold: int = 5):
         self.spark = spark
-        self.rows_root = os.path.join(root, "rows")
+        self.recent = RecentRows(spark, os.path.join(root, "rows"), "source_ip", window_seconds)
         self.partials_root = os.path.join(root, "partials")
         self.base = base
-        self.window = window_seconds
         self.threshold = threshold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(self.base).select("event_id", "source_ip", "created_at")
-                .withColumn("hour", F.date_trunc("hour", "created_at"))
-                .withColumn("batch", F.lit(batch_id)))
-        # Idempotent: a replay of this batch replaces its own rows.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "hour").parquet(self.rows_root))
-        if not path_exists(self.spark, self.rows_root):
-            self.spark.createDataFrame([], PARTIAL_SCHEMA).write.mode("overwrite").parquet(
-                os.path.join(self.partials_root, f"batch={batch_id}"))
+        rows = self.recent.add(batch.where(self.base & F.col("created_at").isNotNull())
+                               .select("event_id", "source_ip", "created_at"), batch_id)
+        if rows is None:
+            write_batch(self.spark.createDataFrame([], PARTIAL_SCHEMA), self.partials_root, batch_id)
             return
-        stored = self.spark.read.parquet(self.rows_root)
-        span = (stored.where(F.col("batch") == batch_id)
-                .groupBy("source_ip").agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")))
-        bounds = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-        secs = F.make_interval(secs=F.lit(self.window))
-        history = stored
-        if bounds["lo"] is not None:
-            # Hour partitions outside the batch's reach are pruned before the join.
-            history = stored.where(
-                (F.col("hour") >= F.date_trunc("hour", F.lit(bounds["lo"]) - secs))
-                & (F.col("hour") <= F.lit(bounds["hi"]) + secs))
-        history = (history.join(span, "source_ip")
-                   .where((F.col("created_at") >= F.col("lo") - secs) & (F.col("created_at") <= F.col("hi") + secs)))
-        counted = trailing_counts(history, "source_ip", "created_at", self.window)
-        targets = counted.where((F.col("created_at") >= F.col("lo")) & (F.col("created_at") <= F.col("hi") + secs))
-        partial = targets.groupBy("source_ip").agg(
+        counted = trailing_counts(rows, "source_ip", "created_at", self.recent.seconds)
+        partial = changed(counted).groupBy("source_ip").agg(
             F.max("n_window").alias("max_window_count"),
             F.min(F.when(F.col("n_window") >= self.threshold, F.col("created_at"))).alias("first_reached_at"))
-        partial.write.mode("overwrite").parquet(os.path.join(self.partials_root, f"batch={batch_id}"))
+        write_batch(partial, self.partials_root, batch_id)
 
     def result(self, critical: int = 20) -> DataFrame:
         if not path_exists(self.spark, self.partials_root):

@@ -1,21 +1,17 @@
 """Streaming tumbling-window counts: hourly timeline and spraying indicator.
 
-Both are Structured Streaming aggregations with a watermark on created_at.
-Distinct source addresses per hour are counted exactly by aggregating per
-(window, source, address) in the stream and counting addresses when the
-result is read; the spraying indicator keeps an HLL++ sketch per window in the
-state store (``approx_count_distinct``), whose size does not grow with rows.
-
-Updated groups are written per micro-batch (update mode) into idempotent
-per-batch folders; a group's latest update is its current value, and a
-window is final once the watermark has passed its end.
+Each micro-batch writes partial counts that can be added up: rows per window
+and address, and distinct-value sketches. So every event counts, however late
+it arrives, and no state is kept between micro-batches. A window is closed
+once events have been seen that are later than its end by the allowed delay;
+``closed_after`` restricts a result to those.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import blank_to_null
@@ -23,51 +19,51 @@ from logwarden.session import run_dir
 from logwarden.streaming.common import run_available, table_stream, write_batch
 from logwarden.streaming.window_alerts import ssh_failure_base
 
+# 2^12 registers: a standard error of about 1.6 %. Sketches of few values stay small.
+SKETCH_LG_K = 12
 
-def _latest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Latest emitted version of every group (largest micro-batch id)."""
-    df = spark.read.parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
-
-def _run_update_query(agg: DataFrame, root: str) -> None:
-    out = os.path.join(root, "updates")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(each), os.path.join(root, "checkpoint"))
+def _partial_counts(spark: SparkSession, events: DataFrame, partial, root: str) -> DataFrame:
+    """Apply ``partial`` to each micro-batch of ``events``; all its results so far."""
+    out = os.path.join(root, "partials")
+    run_available(events.writeStream.foreachBatch(lambda batch, i: write_batch(partial(batch), out, i)),
+                  os.path.join(root, "checkpoint"))
+    return spark.read.parquet(out)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                         watermark: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+                         closed_after: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events and distinct addresses per hour and source.
+
+    With ``closed_after`` (such as "1 hour"), only hours that ended at least that long before the
+    latest event are returned.
+    """
     root = root or run_dir(spark, "stream_hourly_counts")
-    events = table_stream(spark, data_dir, "sec_events", max_files_per_trigger)
-    agg = (events.withWatermark("created_at", watermark)
-           .groupBy(F.window("created_at", "1 hour"), "log_source", "source_ip")
-           .agg(F.count(F.lit(1)).alias("n")))
-    _run_update_query(agg, root)
-    latest = _latest(spark, os.path.join(root, "updates"), ["window", "log_source", "source_ip"])
-    return (latest.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "log_source")
-            .agg(F.sum("n").alias("n"), F.count("source_ip").alias("n_ips")))
+    partials = _partial_counts(
+        spark, table_stream(spark, data_dir, "sec_events", max_files_per_trigger),
+        lambda batch: (batch.groupBy(F.window("created_at", "1 hour"), "log_source", "source_ip")
+                       .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("latest"))), root)
+    if closed_after:
+        latest = partials.agg(F.max("latest")).first()[0]
+        partials = partials.where(F.col("window.end") + F.expr(f"INTERVAL {closed_after}") <= F.lit(latest))
+    return (partials.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                             "log_source")
+            .agg(F.sum("n").alias("n"), F.count_distinct("source_ip").alias("n_ips")))
 
 
 def stream_password_spraying_approx(spark: SparkSession, data_dir: str, *, root: str | None = None,
-                                    watermark: str = "10 minutes", rsd: float = 0.01,
                                     threshold: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Failed SSH logins and estimated distinct user names per address and five minutes."""
     root = root or run_dir(spark, "stream_password_spraying_approx")
-    events = table_stream(spark, data_dir, "sec_events", max_files_per_trigger)
-    agg = (events.where(ssh_failure_base()).withWatermark("created_at", watermark)
-           .groupBy("source_ip", F.window("created_at", "300 seconds"))
-           .agg(F.count(F.lit(1)).alias("n_events"),
-                F.approx_count_distinct(blank_to_null(F.col("username")), rsd).alias("users_estimate")))
-    _run_update_query(agg, root)
-    latest = _latest(spark, os.path.join(root, "updates"), ["source_ip", "window"])
-    return latest.select("source_ip", F.col("window.start").alias("window_start"), "n_events",
-                         F.col("users_estimate").cast("double").alias("users_estimate"),
-                         (F.col("users_estimate") >= threshold).alias("spraying"))
+    partials = _partial_counts(
+        spark, table_stream(spark, data_dir, "sec_events", max_files_per_trigger).where(ssh_failure_base()),
+        lambda batch: (batch.groupBy("source_ip", F.window("created_at", "300 seconds"))
+                       .agg(F.count(F.lit(1)).alias("n_events"),
+                            F.hll_sketch_agg(blank_to_null(F.col("username")), SKETCH_LG_K).alias("users"))), root)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("users"))
+    return (partials.groupBy("source_ip", F.col("window.start").alias("window_start"))
+            .agg(F.sum("n_events").alias("n_events"), estimate.cast("double").alias("users_estimate"))
+            .withColumn("spraying", F.col("users_estimate") >= threshold))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -108,8 +109,10 @@ def test_syslog_alerts_respect_cooldown(spark, dataset):
     from logwarden.streaming import syslog as SY
     path, _ = dataset
     root = tempfile.mkdtemp(prefix="lw-salerts-")
-    alerts = SY.syslog_stream_alerts(spark, path, root=root).collect()
-    assert alerts
+    staged = tempfile.mkdtemp(prefix="lw-pk-")
+    stage_files(spark, path, "syslog_packets", "seq", 3, staged)
+    alerts = SY.syslog_stream_alerts(spark, path, root=root, max_files_per_trigger=1, packets_dir=staged).collect()
+    assert alerts and len({a["alert_id"] for a in alerts}) == len(alerts)
     by_key = {}
     for a in alerts:
         by_key.setdefault(a["cooldown_key"], []).append(a["detected_at"])
@@ -144,33 +147,97 @@ def test_incremental_tail_across_restarts(spark, dataset):
     assert_same(result, con, TL.INCREMENTAL_LOG_TAIL_SQL)
 
 
-def test_trailing_window_detections_fire(spark, dataset):
+def test_trailing_rules_see_every_event_in_any_batches(spark, dataset):
     from logwarden.streaming import tail as TL
-    path, _ = dataset
-    root = tempfile.mkdtemp(prefix="lw-trail-")
-    rows = TL.trailing_window_detections(spark, path, root=root).collect()
-    assert {r["rule_name"] for r in rows} <= {
-        "SSH_BRUTE_FORCE", "PASSWORD_SPRAYING", "LOGIN_AFTER_FAILURES", "WEB_RECON_SCAN",
-        "SONICWALL_REPEATED_DENIALS", "WINDOWS_BRUTE_FORCE", "WINDOWS_LOGIN_AFTER_FAILURES"}
-
+    path, con = dataset
+    staged = tempfile.mkdtemp(prefix="lw-stage-")
+    stage_files(spark, path, "sec_events", "event_id", 4, staged)
+    once = TL.trailing_window_detections(spark, path, root=tempfile.mkdtemp(prefix="lw-trail-")).collect()
+    often = TL.trailing_window_detections(spark, staged, root=tempfile.mkdtemp(prefix="lw-trail-"),
+                                          max_files_per_trigger=1).collect()
+
+    def hits(rows):
+        return {(r["rule_name"], r["group_key"], r["window_end"], r["severity"], r["n_events"]) for r in rows}
+
+    assert len(once) == len(often) and hits(once) == hits(often)
+    for rule, sql in (("SSH_BRUTE_FORCE", WA.STREAM_WINDOW_BRUTE_FORCE_SQL),
+                      ("SONICWALL_REPEATED_DENIALS", WA.STREAM_WINDOW_FIREWALL_DENIALS_SQL)):
+        found = {}
+        for r in once:
+            if r["rule_name"] == rule:
+                first, most = found.get(r["group_key"], (r["window_end"], 0))
+                found[r["group_key"]] = min(first, r["window_end"]), max(most, r["n_events"])
+        want = {ip: (first.replace(tzinfo=None), most) for ip, first, most, _ in con.execute(sql).fetchall()}
+        assert found == want
+
+
+def made_up_events(spark, rows):
+    """Stored events made up for the test: (event_id, seconds, source, type, address, user, metadata)."""
+    start = dt.datetime(2026, 3, 5, 10, 0)
+    return spark.createDataFrame(
+        [(i, start + dt.timedelta(seconds=s), source, kind, "host", user, ip, None, "line", "lab", meta)
+         for i, s, source, kind, ip, user, meta in rows],
+        "event_id long, created_at timestamp, log_source string, event_type string, hostname string, username string, "
+        "source_ip string, command string, raw_line string, environment string, metadata string")
+
+
+def test_trailing_rules_hold_only_within_the_window(spark):
+    from logwarden.operators import trailing_rules as R
+    from logwarden.operators.detect import prepare_events
+    rows = [(i, 60 * i, "ssh", "failed_password", "10.0.0.1", f"user{i}", None) for i in range(1, 6)]
+    rows += [(6, 600, "ssh", "accepted_password", "10.0.0.1", "root", None),      # 300 s after the last failure
+             (7, 601, "ssh", "accepted_password", "10.0.0.1", "root", None),      # one second too late
+             (8, 0, "windows", "logon_failed", None, None, None),                 # no key: joined with nothing
+             (9, 1, "windows", "logon_success", None, "unknown", None)]
+    rows += [(20 + i, 2 * i, "web", "request", None, None, '{"path": "/same", "status_code": 404}') for i in range(8)]
+    counted = R.trailing_rule_counts(R.rule_rows(prepare_events(made_up_events(spark, rows))))
+    found = {(r["rule_name"], r["group_key"], r["event_id"]) for r in R.trailing_rule_alerts(counted).collect()}
+    assert found == {("SSH_BRUTE_FORCE", "10.0.0.1", 5), ("PASSWORD_SPRAYING", "10.0.0.1", 5),
+                     ("LOGIN_AFTER_FAILURES", "6", 6), ("WEB_RECON_SCAN", None, 27)}
+
+
+def test_late_events_are_counted(spark):
+    from logwarden.streaming import window_counts as WC
+    data = tempfile.mkdtemp(prefix="lw-late-events-")
+    # Made-up failures; the second and third file arrive hours after the time of their events.
+    for first, seconds in ((1, 86400), (10, 0), (20, 7200)):
+        rows = [(first + i, seconds + i, "ssh", "failed_password", "10.0.0.1", f"user{i}", None) for i in range(3)]
+        made_up_events(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(data, "sec_events.parquet"))
+    root = tempfile.mkdtemp(prefix="lw-late-counts-")
+    counts = WC.stream_hourly_counts(spark, data, root=root, max_files_per_trigger=1)
+    assert sorted(r["n"] for r in counts.collect()) == [3, 3, 3]
+    closed = WC.stream_hourly_counts(spark, data, root=root, closed_after="1 hour")
+    assert closed.count() == 2
+    tries = WC.stream_password_spraying_approx(spark, data, root=tempfile.mkdtemp(prefix="lw-late-users-"),
+                                               max_files_per_trigger=1)
+    assert [(r["n_events"], round(r["users_estimate"])) for r in tries.collect()] == [(3, 3)] * 3
+
+
+def test_late_packets_are_dropped(spark):
+    from logwarden.streaming import syslog as SY
+    # Made-up generic syslog packets. In the last file one packet was logged an hour before the latest
+    # time of the files before it (dropped), and one 8 minutes before (kept, inside the delay).
+    files = [["10:00:00", "10:02:00", "10:04:00"], ["10:04:30"], ["09:00:00", "09:56:30", "10:06:00"]]
+    data = tempfile.mkdtemp(prefix="lw-late-data-")
+    for number, times in enumerate(files):
+        rows = [(10 * number + i, dt.datetime(2026, 3, 5, 10, number), "10.0.0.9", 514,
+                 f"<13>Mar  5 {t} host-9 app[1]: message {i}") for i, t in enumerate(times)]
+        (spark.createDataFrame(rows, "seq long, received_at timestamp, sender_ip string, listener_port int, value string")
+         .coalesce(1).write.mode("append").parquet(os.path.join(data, "syslog_packets.parquet")))
+    out = SY.stream_late_data_drop(spark, data, root=tempfile.mkdtemp(prefix="lw-late-run-"), max_files_per_trigger=1)
+    assert out.groupBy().sum("n").first()[0] == 6
+    assert out.where(F.hour("window_start") == 9).count() == 1
 
-def test_late_packets_are_dropped_exactly(spark):
-    import datetime as dt
 
+def test_watching_syslog_picks_up_new_packets(spark, dataset):
     from logwarden.streaming import syslog as SY
-    # Made-up generic syslog packets: the second half arrives later and holds one
-    # packet logged 63 minutes before the first half's latest time (dropped) and
-    # one logged 8 minutes before it (kept, inside the 10-minute delay).
-    times = ["Mar  5 10:00:00", "Mar  5 10:01:00", "Mar  5 10:02:00", "Mar  5 10:03:00",
-             "Mar  5 10:04:00", "Mar  5 09:00:00", "Mar  5 09:55:00", "Mar  5 10:06:00"]
-    base = dt.datetime(2026, 3, 5, 10, 0)
-    rows = [(i + 1, base + dt.timedelta(minutes=i), "10.0.0.9", 514, f"<13>{t} host-9 app[1]: message {i}")
-            for i, t in enumerate(times)]
-    data = tempfile.mkdtemp(prefix="lw-late-data-")
-    spark.createDataFrame(rows, "seq long, received_at timestamp, sender_ip string, listener_port int, "
-                                "value string").write.parquet(os.path.join(data, "syslog_packets.parquet"))
-    root = tempfile.mkdtemp(prefix="lw-late-run-")
-    out = SY.stream_late_data_drop(spark, data, root=root, n_files=2)
-    assert out.groupBy().sum("n").first()[0] == 7
-    dropped = spark.read.parquet(os.path.join(root, "dropped")).groupBy().sum("dropped").first()[0]
-    assert dropped == 1
+    path, con = dataset
+    root = tempfile.mkdtemp(prefix="lw-watch-")
+    query = SY.watch_syslog(spark, path, root)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    parsed = con.execute(f"SELECT count(*) FROM ({SY.SYSLOG_STREAM_INGEST_SQL})").fetchone()[0]
+    assert spark.read.parquet(os.path.join(root, "events")).count() == parsed
