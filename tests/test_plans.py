@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from logwarden.plans import detections, reports
+from logwarden.streaming.recent_rows import RecentRows
 from tests.conftest import data_dir
 
 
@@ -21,3 +24,18 @@ def test_report_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.top_attacking_ips(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<event_type:string,username:string,source_ip:string>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_group_counts_scan_each_table_once(spark):
+    plan = _plan(reports.group_counts(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan") == 2
+
+
+def test_trailing_windows_read_only_the_days_they_reach(spark):
+    root = tempfile.mkdtemp(prefix="lw-days-")
+    recent = RecentRows(spark, root, "source_ip", 300)
+    # Made-up rows of one address: two days apart, then just after midnight.
+    for batch, time in enumerate(("2026-03-01 12:00:00", "2026-03-03 23:58:00", "2026-03-04 00:01:00")):
+        rows = recent.add(spark.sql(f"SELECT '10.0.0.1' AS source_ip, timestamp'{time}' AS created_at"), batch)
+    assert rows.count() == 2
+    assert {path.split("day=")[1][:10] for path in rows.inputFiles()} == {"2026-03-03", "2026-03-04"}
