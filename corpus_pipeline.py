@@ -31,8 +31,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a model learned from the labels scores as poor."""
-    return keep_good_documents(docs, corpus_table(spark, data_dir, "labels")).select(docs.columns)
+    """Drop documents that a model scores as poor; it learns from all labelled documents, dropped ones too."""
+    labels, examples = corpus_table(spark, data_dir, "labels"), corpus_table(spark, data_dir, "documents")
+    return keep_good_documents(docs, labels, examples).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

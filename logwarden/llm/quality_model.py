@@ -152,11 +152,16 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score 0.3 or more, with all their columns. Without usable labels, all rows."""
+def keep_good_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that score 0.3 or more, with all their columns. Without usable labels, all rows.
+
+    The model learns from the labelled rows of ``examples(doc_id, text, ...)``, by default ``docs``. If
+    ``docs`` has been filtered before, pass the unfiltered table: what is left shows too few poor texts.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    model = learn_quality(document_statistics(docs.join(known, "doc_id", "left_semi")), labels)
+    examples = docs if examples is None else examples
+    model = learn_quality(document_statistics(examples.join(known, "doc_id", "left_semi")), labels)
     if model is None:
         return docs
 

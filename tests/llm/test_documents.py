@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import apply_quality_model
 from logwarden.llm.bpe_codec import decode_documents, encode_documents
 from logwarden.llm.exact_duplicates import exact_duplicates
 from logwarden.llm.near_duplicates import near_duplicate_components
@@ -23,6 +24,7 @@ from logwarden.llm.quality_rules import quality_cascade
 from logwarden.llm.tables import tokenizer_file
 from logwarden.llm.text_statistics import duplicate_lines, repeated_words, with_text_basics
 from logwarden.llm.token_counts import TokenCounter, count_tokens
+from logwarden.session import run_dir
 
 SCHEMA = "doc_id long, text string, class string, host string"
 WORDS = [a + b for a in "ka lo mi nu te ras vin".split() for b in "ba de fi go hu".split()]
@@ -218,6 +220,19 @@ def test_quality_model_separates_held_out_documents(spark):
     assert keep_good_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_classifier_stage_rejects_poor_documents_after_the_rules(spark):
+    # Made-up texts. The rules are taken to have dropped all poor documents but those with a doc_id divisible by 100.
+    rng = random.Random(5)
+    rows = [(i, _prose(rng, 60) if i % 4 else "### ".join(_prose(rng, 60).split())) for i in range(1200)]
+    folder = run_dir(spark, "classifier-test")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.where("doc_id % 100 <> 0").selectExpr("doc_id", "int(doc_id % 4 <> 0) as quality").write.parquet(f"{folder}/labels.parquet")
+    passed = docs.where("doc_id % 4 <> 0 or doc_id % 100 = 0")
+    kept = [r.doc_id for r in apply_quality_model(spark, passed, folder).collect()]
+    assert not [i for i in kept if i % 4 == 0] and len(kept) >= 0.98 * 900
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     path = tokenizer_file("byte_bpe_50k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int")
