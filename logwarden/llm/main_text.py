@@ -2,9 +2,10 @@
 
 The pages of a host are laid over each other: elements with the same path of tags and classes form
 one node of the host's style tree. A node whose content and presentation hardly differ from page to
-page is part of the site's frame, not of an article. Branches of such nodes are cut from every page
-before its article is read. What a page declares itself, by tags such as ``nav`` or ``footer`` and by
-telling class names, is left out on hosts of any size.
+page is part of the site's frame, not of an article, and neither is a text that most pages repeat in
+the same node. Both are cut from every page, inside article elements too, where it takes more
+repetition. Menus and adverts often differ from page to page; what a page declares as such, by tags
+like ``nav`` or by telling class names, is left out unless it holds an article or most of the text.
 """
 
 from __future__ import annotations
@@ -30,23 +31,28 @@ MIN_PAGES = 8
 MAX_FRAME_IMPORTANCE = 0.3
 #: How much an inner node's importance rests on its children rather than on its own presentation.
 CHILD_WEIGHT = 0.9
-
-# Elements that never hold article text.
-DROPPED = set("nav footer aside form script style noscript template svg math iframe object canvas audio video "
-              "button select option input textarea label fieldset dialog menu head title".split())
+#: How far standing in an article element raises a node's importance towards 1.
+ARTICLE_LIFT = 0.2
+
+# Elements whose content isn't running text.
+DROPPED = set("script style noscript template svg math iframe object canvas audio video "
+              "button select option input textarea head title".split())
+# Elements that declare a part of the frame.
+FRAME_TAGS = set("nav footer aside form label fieldset dialog menu".split())
 # Words in class names, ids and roles that mark menus, notices, adverts, reader comments and the like.
 DROPPED_WORDS = set("ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav "
                     "navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr "
                     "notice notification alert popup modal overlay newsletter subscribe subscription signup login share "
                     "sharing social related recommended recommendations comment comments disqus respond replies widget "
                     "toolbar pagination pager tags copyright disclaimer complementary contentinfo search".split())
+# Words that say nothing about a part's role. A name counts only if all its other words are listed above.
+PLAIN_WORDS = set("area bar block body bottom box btn button container content entry global group holder inner item "
+                  "items left links list main outer page panel post posts primary right secondary section site slot "
+                  "text top unit wrap wrapper".split())
 # Elements that are part of a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Plain elements of running text.
-PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr td th figure figcaption "
-            "header section div".split())
 HEADINGS = re.compile("h[1-6]$")
 # An opening tag of these ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -67,35 +73,53 @@ class Element:
     tag: str
     path: str
     dropped: bool
-    article: int = 0     # number of the article around it, 0 outside
-    prose: bool = False  # a plain part of the article's running text
+    article: bool = False      # in an article element
+    declared: tuple = ()       # numbers of the elements around it that the page declares as frame
 
 
 @dataclass
 class Block:
     path: str
-    article: int
-    prose: bool
+    article: bool
+    heading: bool
+    declared: tuple
     text: list = field(default_factory=list)
 
+    def key(self) -> str:
+        """The block's text in its node of the style tree."""
+        return f"{self.path}#{xxhash.xxh3_64_intdigest(self.text):x}"
+
+
+def _declares_frame(tag: str, names: dict[str, str], in_article: bool) -> bool:
+    if tag in FRAME_TAGS or tag == "header" and not in_article:
+        return True
+    if tag in ("html", "body", "article", "main") or HEADINGS.match(tag):
+        return False
+    for kind, value in names.items():
+        if kind == "id" and in_article and tag != "div":  # made from a title
+            continue
+        for name in value.split():
+            words = {w.lower() for w in _WORDS.findall(name)}
+            if words & DROPPED_WORDS and words <= DROPPED_WORDS | PLAIN_WORDS:
+                return True
+    return False
+
 
-def _open(tag: str, attributes: str, parent: Element, articles: int) -> Element:
+def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     names = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(attributes)} if "=" in attributes else {}
-    words = {w.lower() for v in names.values() for w in _WORDS.findall(v)}
-    starts = not parent.article and (tag in ("article", "main") or names.get("role") == "main"
-                                     or names.get("itemprop") == "articleBody")
-    dropped = parent.dropped or tag in DROPPED or tag == "header" and not parent.article or bool(
-        words & DROPPED_WORDS and tag not in ("html", "body", "article", "main")) or bool(
-        attributes and _HIDDEN.search(attributes))
+    words = {w.lower() for k, v in names.items() if k != "id" for w in _WORDS.findall(v)}
+    article = parent.article or (tag in ("article", "main") or names.get("role") == "main"
+                                 or names.get("itemprop") == "articleBody")
+    dropped = parent.dropped or tag in DROPPED or bool(attributes and _HIDDEN.search(attributes))
+    declared = parent.declared + ((number,) if _declares_frame(tag, names, parent.article) else ())
     label = tag + "".join("." + w for w in sorted(words))
-    return Element(tag, f"{parent.path}/{label}", dropped, articles + 1 if starts else parent.article,
-                   bool(parent.article and (parent.prose or parent.tag in ("article", "main")) and tag in PROSE
-                        and not words))
+    return Element(tag, f"{parent.path}/{label}", dropped, article, declared)
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order with the style path they stand in, without what the page declares as frame."""
-    stack, blocks, current, articles, at = [Element("", "", False)], [], None, 0, 0
+    stack, blocks, current, at = [Element("", "", False)], [], None, 0
+    kept: set[int] = set()  # declared elements that hold an article
 
     def add(text: str) -> None:
         nonlocal current
@@ -103,7 +127,7 @@ def page_blocks(page: str) -> list[Block]:
         if top.dropped or not text:
             return
         if current is None:
-            current = Block(top.path, top.article, top.prose)
+            current = Block(top.path, top.article, bool(HEADINGS.match(top.tag)), top.declared)
             blocks.append(current)
         current.text.append(text)
 
@@ -128,57 +152,73 @@ def page_blocks(page: str) -> list[Block]:
             continue
         while stack[-1].tag in CLOSES.get(tag, ()):
             stack.pop()
-        element = _open(tag, token[4] or "", stack[-1], articles)
-        articles = max(articles, element.article)
+        element = _open(tag, token[4] or "", stack[-1], token.start())
+        if element.article and not stack[-1].article:
+            kept.update(element.declared)
         if not (token[4] or "").rstrip().endswith("/") or tag not in ("svg", "path"):
             stack.append(element)
     add(html.unescape(page[at:]))
-    found = [(b, " ".join("".join(b.text).split())) for b in blocks]
-    for block, text in found:
-        block.text = text
-    return [b for b, text in found if text]
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        block.text = " ".join("".join(block.text).split())
+        for number in block.declared:
+            sizes[number] = sizes.get(number, 0) + len(block.text)
+    half = sum(len(b.text) for b in blocks) / 2
+    kept.update(number for number, size in sizes.items() if size > half)
+    return [b for b in blocks if b.text and kept.issuperset(b.declared)]
+
+
+def _in_frame(block: Block, frame: frozenset[str]) -> bool:
+    path = block.path
+    while path:
+        if path in frame:
+            return True
+        path = path.rpartition("/")[0]
+    return block.key() in frame
 
 
 def main_text(page: str, frame: frozenset[str] = frozenset()) -> str:
-    """The page's article, a line per block; ``frame`` holds the style paths of branches to cut.
+    """The page's main text in page order, a line per block, or all blocks if the frame covers them all.
 
-    A page with article elements gives the longest of them, whose plain paragraphs are never cut.
-    Any other page gives all its blocks outside the frame, or all of them if nothing else is left.
+    ``frame`` holds the style paths of branches to cut, and keys of single texts. A heading in an
+    article stays if the text after it does.
     """
     blocks = page_blocks(page)
-    sizes: dict[int, int] = {}
-    for block in blocks:
-        sizes[block.article] = sizes.get(block.article, 0) + len(block.text)
-    articles = {k: n for k, n in sizes.items() if k}
-    if articles:
-        chosen = max(articles, key=lambda k: (articles[k], -k))
-        blocks = [b for b in blocks if b.article == chosen]
-    kept = [b for b in blocks if b.prose or not any(b.path == f or b.path.startswith(f + "/") for f in frame)]
-    return "\n".join(b.text for b in kept or blocks)
+    if not frame:
+        return "\n".join(b.text for b in blocks)
+    kept, follows = [], False
+    for block in reversed(blocks):
+        stays = not _in_frame(block, frame) or block.heading and block.article and follows
+        follows = stays and block.article
+        if stays:
+            kept.append(block.text)
+    return "\n".join(kept[::-1] or [b.text for b in blocks])
 
 
 def _style_nodes(frames):
-    """(host, path, text hash) once per page and block, for the merged tree."""
+    """(host, path, key, article) once per page and text, and once per page and path with a null key."""
     for frame in frames:
         rows = set()
         for place, (host, page) in enumerate(zip(frame["host"], frame["html"])):
             for block in page_blocks(page or ""):
-                if not block.prose:
-                    rows.add((place, host, block.path, xxhash.xxh3_64_intdigest(block.text) - (1 << 63)))
-        yield pd.DataFrame([r[1:] for r in rows], columns=["host", "path", "content"])
+                rows.add((place, host, block.path, block.key(), block.article))
+                rows.add((place, host, block.path, None, block.article))
+        yield pd.DataFrame([r[1:] for r in rows], columns=["host", "path", "key", "article"])
 
 
 def _frame_paths(nodes: pd.DataFrame) -> list[str]:
     """Branches of one host's tree whose importance is low, topmost paths only.
 
-    ``nodes`` has, per path, the number of pages, of different texts, and the summed entropy of these
-    texts over the pages. A leaf matters as far as its texts are bound to single pages. An inner node
-    matters by its children and by how much the pages differ in which of them they have.
+    ``nodes`` has, per path, the number of pages, of different texts, the summed entropy of these texts
+    over the pages, and whether it is in an article. A leaf matters as far as its texts are bound to
+    single pages. An inner node matters by its children and by how much the pages differ in which of
+    them they have.
     """
     importance, pages, children = {}, {}, {}
-    for path, n, texts, entropy in nodes[["path", "pages", "texts", "entropy"]].itertuples(index=False):
+    for path, n, texts, entropy, article in nodes[["path", "pages", "texts", "entropy", "article"]].itertuples(index=False):
         pages[path] = n
-        importance[path] = 1 - entropy / texts / math.log(n) if n > 1 else 1.0
+        own = 1 - entropy / texts / math.log(n) if n > 1 else 1.0
+        importance[path] = own + ARTICLE_LIFT * (1 - own) * article
         while path:
             parent = path.rpartition("/")[0]
             children.setdefault(parent, set()).add(path)
@@ -200,16 +240,23 @@ def _host_frame(nodes: pd.DataFrame) -> pd.DataFrame:
 
 
 def site_frames(pages: DataFrame) -> DataFrame:
-    """``(host, frame)``: the style paths to cut, for hosts of ``pages(host, html)`` that have any.
+    """``(host, frame)``: the style paths and single texts to cut, for hosts of ``pages(host, html)`` that have any.
 
     Pages are reduced to counts per path and text before a host comes together in one task, so that
     a task's share grows with the variety of a site's templates, not with its number of pages.
     """
-    nodes = pages.mapInPandas(_style_nodes, "host string, path string, content long")
-    texts = nodes.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    paths = texts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.count("*").alias("texts"),
-                                              F.sum(F.log("n")).alias("entropy"))
-    return paths.groupBy("host").applyInPandas(_host_frame, "host string, frame array<string>").where("size(frame) > 0")
+    nodes = pages.mapInPandas(_style_nodes, "host string, path string, key string, article boolean")
+    texts = nodes.groupBy("host", "path", "key", "article").agg(F.count("*").alias("n")).checkpoint()
+    paths = texts.groupBy("host", "path").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("pages"), F.count("key").alias("texts"),
+        F.sum(F.when(F.col("key").isNotNull(), F.log("n"))).alias("entropy"), F.max("article").alias("article"))
+    branches = paths.groupBy("host").applyInPandas(_host_frame, "host string, frame array<string>")
+    own = 1 - F.log("n") / F.log("pages")
+    repeated = (texts.where((F.col("n") >= MIN_PAGES) & F.col("key").isNotNull())
+                .join(paths.select("host", "path", "pages"), ["host", "path"])
+                .where(own + F.when(F.col("article"), ARTICLE_LIFT * (1 - own)).otherwise(0.0) <= MAX_FRAME_IMPORTANCE))
+    return (branches.select("host", F.explode("frame").alias("part")).unionByName(repeated.select("host", F.col("key").alias("part")))
+            .groupBy("host").agg(F.collect_list("part").alias("frame")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def test_repeated_branches_of_a_site_are_cut(spark):
     assert (found[101].text, found[101].n_chars, found[102].text) == ("", 0, "")
 
 
+def test_repeated_notice_in_articles_is_cut(spark):
+    page = ("<article><h1>Tale {0}</h1><div>Join our readers today</div><h2>Background</h2><p>Story {0} is {0}.</p>"
+            "<div>Part {0}</div></article>")
+    rows = [(i, f"http://h.test/{i}", page.format(i * 7919), None) for i in range(20)]
+    for row in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect():
+        n = row.page_id * 7919
+        assert row.text == f"Tale {n}\nBackground\nStory {n} is {n}.\nPart {n}"
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip(spark, compression):
     rows = [(3, "http://a/\r\nX: y", "same", None), (1, "http://b/", "same", None), (2, None, None, None),
