@@ -46,6 +46,17 @@ def test_repeated_notice_in_articles_is_cut(spark):
         assert row.text == f"Tale {n}\nBackground\nStory {n} is {n}.\nPart {n}"
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "with-comments", "search-results", "search"])
+def test_wrappers_of_articles_stay(name):
+    assert main_text(f"<div class='{name}'><article><p>Story</p></article><nav>Menu</nav></div>") == "Story"
+    assert main_text(f"<div class='{name}'><p>A long story</p></div><p>End</p>") == "A long story\nEnd"
+
+
+def test_sections_named_by_their_titles_stay():
+    page = "<article><p>A</p><h2 id=search>B</h2><section id='related-work'><p>C</p></section><div class=ad>D</div></article>"
+    assert main_text(page) == "A\nB\nC"
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip(spark, compression):
     rows = [(3, "http://a/\r\nX: y", "same", None), (1, "http://b/", "same", None), (2, None, None, None),
