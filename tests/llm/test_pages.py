@@ -57,6 +57,11 @@ def test_sections_named_by_their_titles_stay():
     assert main_text(page) == "A\nB\nC"
 
 
+def test_text_around_and_in_several_articles_stays():
+    page = "<div class=post><p>The story</p></div><article>Teaser</article><article><p>Part two</p></article>"
+    assert main_text(page) == "The story\nTeaser\nPart two"
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip(spark, compression):
     rows = [(3, "http://a/\r\nX: y", "same", None), (1, "http://b/", "same", None), (2, None, None, None),
