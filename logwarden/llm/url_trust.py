@@ -1,9 +1,10 @@
 """URL filter: rules for known hosts, and trust along the links between hosts for all others.
 
 Trust spreads from hosts that the rules allow along the links they set. Distrust spreads from hosts
-that the rules block against the links: whoever links to a blocked host shares in its bad name. Both
-are personalised PageRanks over host edges. A host that no rule judges is blocked if more distrust
-than trust reaches it and the distrust passes a threshold.
+that the rules block against the links: whoever links to a blocked host shares in its bad name. A host
+takes the damped mean over its own links, so neither the number of judged hosts nor the number of
+other hosts with the same links changes what reaches it. A host that no rule judges is blocked if
+clearly more distrust than trust reaches it.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ DAMPING = 0.85
 ROUNDS = 10
 #: Rounds between checkpoints, which keep the plans short.
 CHECKPOINT_ROUNDS = 3
-#: Distrust from which a host is blocked, as a part of an even share over all hosts. Hosts without
-#: further links pass nothing on, so most hosts that distrust reaches get less than an even share.
-BLOCK_SHARE = 0.25
+#: By how much distrust must exceed trust, both from 0 to 1. One link to a blocked host among 40 is enough.
+MARGIN = 0.02
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -61,23 +61,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank of ``links(kind, source, target)`` from ``seeds(kind, host, weight)``.
+    """Spread the ranks of ``seeds(kind, host, rank)`` along ``links(kind, source, target)``.
 
-    Both kinds of rank run side by side. Each kind's weights are scaled to a sum of one. Returns
-    ``(kind, host, rank)`` for hosts that are reached.
+    Both kinds of rank run side by side. Seeds keep their rank, 0 included; any other host takes the
+    damped mean of the hosts that link to it. Returns ``(kind, host, rank)`` for hosts that are reached.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))
-    start = start.checkpoint()
-    degree = links.groupBy("kind", "source").agg(F.count("*").alias("degree"))
-    links = links.join(degree, ["kind", "source"]).checkpoint()
+    seeds = seeds.checkpoint()
+    degree = links.groupBy("kind", "target").agg(F.count("*").alias("degree"))
+    links = (links.join(degree, ["kind", "target"])
+             .join(seeds.select("kind", F.col("host").alias("target")), ["kind", "target"], "left_anti").checkpoint())
+    start = seeds.where("rank > 0")
     rank = start
     for turn in range(1, rounds + 1):
         passed = (links.join(rank.withColumnRenamed("host", "source"), ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") / F.col("degree")).alias("rank")))
-        rank = (passed.unionByName(start.withColumn("rank", (1 - DAMPING) * F.col("rank")))
-                .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+                  .groupBy("kind", F.col("target").alias("host"))
+                  .agg(F.sum(DAMPING * F.col("rank") / F.col("degree")).alias("rank")))
+        rank = passed.unionByName(start)
         if turn % CHECKPOINT_ROUNDS == 0:
             rank = rank.checkpoint()
     return rank
@@ -89,19 +89,17 @@ def distrusted_hosts(judged: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     links = host_links(judged).checkpoint()
     if links.isEmpty():  # nothing to spread along
         return links.select(F.col("source").alias("host"))
-    by_host = judged.where("host <> ''").groupBy("host").agg(F.count_if(F.col("verdict") == "allow").alias("trust"),
-                                                            F.count_if(F.col("verdict") == "block").alias("distrust"))
-    seeds = (by_host.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
-                            .alias("kind", "pages")).where("pages > 0")
-             .select("kind", "host", F.lit(1.0).alias("weight")))
+    by_host = judged.where("host <> '' and verdict is not null").groupBy("host").agg(
+        F.avg((F.col("verdict") == "allow").cast("double")).alias("trust"),
+        F.avg((F.col("verdict") == "block").cast("double")).alias("distrust"))
+    seeds = by_host.select(F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
+                           .alias("kind", "rank"), "host")
     both = links.select(F.lit("trust").alias("kind"), "source", "target").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target")))
-    hosts = links.select(F.inline(F.array(F.struct(F.col("source").alias("host")), F.struct(F.col("target").alias("host"))))
-                         ).distinct().count()
     ranks = propagate(both, seeds, rounds).groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
           for kind in ("trust", "distrust")])
-    return ranks.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= BLOCK_SHARE / hosts)).select("host")
+    return ranks.where(F.col("distrust") > F.col("trust") + MARGIN).select("host")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], rounds: int = ROUNDS) -> DataFrame:

@@ -98,3 +98,15 @@ def test_distrust_runs_against_links(spark):
     rules = [UrlRule("block", "spam.test/"), UrlRule("allow", "good.test/")]
     found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect()}
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
+def test_distrust_reaches_every_linking_host(spark):
+    link = "<a href='http://{}/'>l</a>".format
+    urls = [(f"http://bad{i}.spam.test/", "") for i in range(40)]
+    urls += [(f"http://farm{i}.test/", link("bad0.spam.test")) for i in range(30)]
+    urls += [("http://good.test/", link("bad1.spam.test") + link("news.test")), ("http://news.test/", link("good.test")),
+             ("http://reader.test/", link("good.test"))]
+    rows = [(i, url, page, None) for i, (url, page) in enumerate(urls)]
+    rules = [UrlRule("block", "spam.test/"), UrlRule("allow", "good.test/")]
+    found = {r.host: r.verdict for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect()}
+    assert {h for h, v in found.items() if v == "allow"} == {"good.test", "news.test", "reader.test"}
