@@ -40,9 +40,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, in order, and the number of words before each document."""
-    inside = _IS_WORD[data]
+def find_words(data: np.ndarray, offsets: np.ndarray,
+               is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash and the first byte of every word, in order, and the number of words before each document.
+
+    ``is_word`` tells for each of the 256 byte values whether it belongs to words.
+    """
+    inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -50,13 +54,18 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     starts = np.flatnonzero(begins)
     before = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), before
+        return np.zeros(0, np.uint64), starts, before
     # Each byte's place in its word; bytes before the first word are white space and count as nothing.
     place = np.arange(len(data))
     place[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     values = _BYTE_VALUES[data] * (_POSITION[place & 0xFFFF] + (place >> 16).astype(np.uint64) * np.uint64(2))
     values[~inside] = 0
-    return mix(np.add.reduceat(values, starts)), before
+    return mix(np.add.reduceat(values, starts)), starts, before
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, _, before = find_words(data, offsets)
+    return words, before
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
