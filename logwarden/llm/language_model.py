@@ -26,7 +26,7 @@ from logwarden.session import run_dir
 ORDER = 2
 #: Training tokens per shard of the n-gram counts, and distinct n-grams that a task gathers before it passes them on.
 SHARD_TOKENS = 2_000_000
-TASK_NGRAMS = 4_000_000
+TASK_NGRAMS = 2_000_000
 
 _END = np.uint64(0x9D5C0FB1E2A74F63)  # stands for the end of a text
 _IS_WORD = ~byte_table(WHITE_SPACE)

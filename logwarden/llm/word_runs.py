@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from logwarden.llm.arrow_text import find_words, utf8_slices
 
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
 
