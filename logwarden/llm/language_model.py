@@ -105,14 +105,14 @@ def count_words(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
     """Count the different words of ``docs(text)``, ends of texts included."""
     def count(batches):
         for batch in batches:
-            for run in _runs(batch, 1):
-                keys, _, (counts,) = sum_by_key(run.words, np.ones(len(run.words), np.int64))
-                parts = np.append(np.searchsorted(shard_of(keys, shards), np.arange(shards)), len(keys))
-                used = np.flatnonzero(np.diff(parts))
-                yield pa.record_batch([pa.array(used, pa.int32()),
-                                       pa.array([keys[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary()),
-                                       pa.array([counts[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary())],
-                                      names=["shard", "words", "counts"])
+            found = [np.unique(run.words, return_counts=True) for run in _runs(batch, 1)]
+            keys, _, (counts,) = sum_by_key(*[np.concatenate(parts) for parts in zip(*found)])
+            parts = np.append(np.searchsorted(shard_of(keys, shards), np.arange(shards)), len(keys))
+            used = np.flatnonzero(np.diff(parts))
+            yield pa.record_batch([pa.array(used, pa.int32()),
+                                   pa.array([keys[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary()),
+                                   pa.array([counts[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary())],
+                                  names=["shard", "words", "counts"])
 
     def merge(key, table):
         keys, counts = [np.concatenate([np.frombuffer(b, t) for b in table.column(c).to_pylist()])

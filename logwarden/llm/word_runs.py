@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from logwarden.llm.arrow_text import find_words, utf8_slices
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -75,12 +75,12 @@ def word_runs(column: pa.Array, is_word: np.ndarray, is_break: np.ndarray | None
             part, bounds = data[begin:stop], np.array([0, stop - begin]) if alone else offsets
             words, starts, before = find_words(part, bounds, is_word)
             rows = np.repeat(np.arange(row, row + len(bounds) - 1), np.diff(before))
-            breaks = np.cumsum(is_break[part]) if is_break is not None and len(part) else np.zeros(len(part), np.int64)
-            seen = breaks[starts]
+            breaks = np.cumsum(is_break[part], dtype=np.int32) if is_break is not None else np.zeros(0, np.int32)
+            seen = breaks[starts] if len(breaks) else np.zeros(len(words), np.int32)
             if end is not None and stop == len(data):
                 words = np.insert(words, before[1:], end)
                 rows = np.insert(rows, before[1:], np.arange(row, row + len(bounds) - 1))
-                seen = np.zeros(len(words), np.int64)
+                seen = np.zeros(len(words), np.int32)
             first = np.ones(len(words), dtype=bool)
             first[1:] = (rows[1:] != rows[:-1]) | (seen[1:] != seen[:-1])
             if len(words):
@@ -94,7 +94,7 @@ def word_runs(column: pa.Array, is_word: np.ndarray, is_break: np.ndarray | None
                         ((last.words, words), (last.rows, rows), (last.place, place))], keep)
             if len(words):
                 yield run
-                broken = bool(breaks[-1] > seen[-1]) if is_break is not None and len(part) else False
+                broken = len(breaks) > 0 and bool(breaks[-1] > seen[-1])
                 last = run
-            elif len(part):
+            elif len(breaks):
                 broken = broken or bool(breaks[-1] > 0)
