@@ -106,6 +106,8 @@ def count_words(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
     def count(batches):
         for batch in batches:
             found = [np.unique(run.words, return_counts=True) for run in _runs(batch, 1)]
+            if not found:
+                continue
             keys, _, (counts,) = sum_by_key(*[np.concatenate(parts) for parts in zip(*found)])
             parts = np.append(np.searchsorted(shard_of(keys, shards), np.arange(shards)), len(keys))
             used = np.flatnonzero(np.diff(parts))
