@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.arrow_text import mix
 from logwarden.llm.sorted_arrays import SortedArrays, shard_of, sum_by_key, write_arrays
 from logwarden.llm.tables import WHITE_SPACE, corpus_table
+from logwarden.llm.word_counts import (COUNTS, FILES, Vocabulary, count_words, file_row, ngram_keys, packed, unpacked,
+                                       written_files)
 from logwarden.llm.word_runs import Run, byte_table, word_runs
 from logwarden.session import run_dir
 
@@ -30,8 +31,6 @@ TASK_NGRAMS = 2_000_000
 
 _END = np.uint64(0x9D5C0FB1E2A74F63)  # stands for the end of a text
 _IS_WORD = ~byte_table(WHITE_SPACE)
-_COUNTS = "kind string, shard int, words binary, counts binary"
-_FILES = "kind string, shard int, path string, sizes array<long>"
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -42,99 +41,6 @@ def _runs(batch: pa.RecordBatch, order: int):
     return word_runs(batch.column("text"), _IS_WORD, end=_END, overlap=order - 1)
 
 
-def ngram_keys(words: np.ndarray) -> np.ndarray:
-    """A hash of each column of word numbers, oldest word first; 0 if there are no words."""
-    keys = np.zeros(words.shape[1], np.uint64)
-    for row in words:
-        keys = mix((keys << np.uint64(32) | keys >> np.uint64(32)) + row)
-    return keys
-
-
-# Counts travel as arrays per shard, ordered by the first word, whose numbers are stored as differences.
-def _packed(kind: str, shards: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((words[0], shards)) if len(words) else np.argsort(shards, kind="stable")
-    shards, words, counts = shards[order], words[:, order], counts[:, order]
-    used, starts = np.unique(shards, return_index=True)
-    rows = []
-    for shard, a, b in zip(used, starts, [*starts[1:], len(shards)]):
-        own = words[:, a:b].copy()
-        if len(own):
-            own[0, 1:] = np.diff(own[0])
-        rows.append((kind, shard, own.tobytes(), counts[:, a:b].tobytes()))
-    columns = list(zip(*rows)) or [[]] * 4
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.binary(), pa.binary()))],
-                           names=["kind", "shard", "words", "counts"])
-
-
-def _unpacked(table: pa.Table, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words, counts = [], []
-    for row in zip(table.column("words").to_pylist(), table.column("counts").to_pylist()):
-        counts.append(np.frombuffer(row[1], np.int64).reshape(width, -1))
-        own = np.frombuffer(row[0], np.uint32).reshape(length, counts[-1].shape[1])
-        words.append(np.concatenate([np.cumsum(own[:1], axis=1, dtype=np.uint32), own[1:]]))
-    return np.concatenate(words, axis=1), np.concatenate(counts, axis=1)
-
-
-def _file_row(shard: int, path: str, sizes: list[int]) -> pa.Table:
-    return pa.table({"kind": ["file"], "shard": pa.array([shard], pa.int32()), "path": [path],
-                     "sizes": pa.array([sizes], pa.list_(pa.int64()))})
-
-
-@dataclass
-class Vocabulary:
-    """Training words by hash: their numbers and counts. ``tokens`` counts all, ``size`` different ones."""
-
-    words: SortedArrays
-    before: np.ndarray
-    tokens: int
-    size: int
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number and count of each word; unknown ones have the number ``size`` and no count."""
-        found = self.words.find(words, place=np.int64(-1), count=np.int64(0))
-        numbers = self.before[shard_of(words, len(self.before))] + found["place"]
-        return np.where(found["place"] < 0, self.size, numbers).astype(np.uint32), found["count"]
-
-
-def _files(rows: DataFrame) -> list:
-    """Paths and totals of the files that tasks wrote: one small row per shard."""
-    return rows.checkpoint().collect()
-
-
-def count_words(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
-    """Count the different words of ``docs(text)``, ends of texts included."""
-    def count(batches):
-        for batch in batches:
-            found = [np.unique(run.words, return_counts=True) for run in _runs(batch, 1)]
-            if not found:
-                continue
-            keys, _, (counts,) = sum_by_key(*[np.concatenate(parts) for parts in zip(*found)])
-            parts = np.append(np.searchsorted(shard_of(keys, shards), np.arange(shards)), len(keys))
-            used = np.flatnonzero(np.diff(parts))
-            yield pa.record_batch([pa.array(used, pa.int32()),
-                                   pa.array([keys[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary()),
-                                   pa.array([counts[parts[s]:parts[s + 1]].tobytes() for s in used], pa.binary())],
-                                  names=["shard", "words", "counts"])
-
-    def merge(key, table):
-        keys, counts = [np.concatenate([np.frombuffer(b, t) for b in table.column(c).to_pylist()])
-                        for c, t in (("words", np.uint64), ("counts", np.int64))]
-        keys, _, (counts,) = sum_by_key(keys, counts)
-        path = write_arrays(folder, key=keys, place=np.arange(len(keys)), count=counts)
-        return _file_row(key[0].as_py(), path, [len(keys), int(counts.sum())])
-
-    rows = _files(docs.mapInArrow(count, "shard int, words binary, counts binary")
-                  .groupBy("shard").applyInArrow(merge, _FILES))
-    sizes = np.zeros(shards, np.int64)
-    for row in rows:
-        sizes[row["shard"]] = row["sizes"][0]
-    size = int(sizes.sum())
-    if size >= 2**32 - 2:
-        raise ValueError(f"{size} different words don't fit into 32-bit word numbers")
-    return Vocabulary(SortedArrays({r["shard"]: r["path"] for r in rows}, shards), np.cumsum(sizes) - sizes,
-                      sum(r["sizes"][1] for r in rows), size)
-
-
 def _ngrams(run: Run, numbers: np.ndarray, order: int, start: int) -> np.ndarray:
     """Word numbers of the n-gram that ends at each word, oldest first; ``start`` stands before a text."""
     return np.stack([run.back(numbers, k, np.uint32(start)) for k in range(order - 1, -1, -1)])
@@ -185,7 +91,8 @@ def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS)
     spark, docs = docs.sparkSession, _texts(docs)
     folder = run_dir(spark, "language-model")
     arrays = os.path.join(folder, "arrays")
-    vocabulary = count_words(docs, arrays, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    vocabulary = count_words(docs, lambda batch: (run.words for run in _runs(batch, 1)), arrays,
+                             int(spark.conf.get("spark.sql.shuffle.partitions")))
     shards = vocabulary.tokens // shard_tokens + 1
 
     def count(batches):
@@ -205,47 +112,47 @@ def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS)
     def flush(gathered):
         keys, words, counts = [np.concatenate(parts, axis=-1) for parts in zip(*gathered)]
         keys, at, (counts,) = sum_by_key(keys, counts)
-        return _packed("ngrams", shard_of(keys, shards), words[:, at], counts[None])
+        return packed("ngrams", shard_of(keys, shards), words[:, at], counts[None])
 
     def merge_ngrams(n):
         def merge(key, table):
-            words, (counts,) = _unpacked(table, n, 1)
+            words, (counts,) = unpacked(table, n, 1)
             keys, at, (counts,) = sum_by_key(ngram_keys(words), counts)
             words = words[:, at]
             path = write_arrays(arrays, key=keys, count=counts.astype(np.float32))
             seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-            files = _file_row(key[0].as_py(), path, seen)
+            files = file_row(key[0].as_py(), path, seen)
             # How n-grams continue their contexts, and how many words precede the shorter n-gram.
             context, at, sums = sum_by_key(ngram_keys(words[:-1]), counts,
                                            *[(np.minimum(counts, 3) == k).astype(np.int64) for k in (1, 2, 3)])
-            parts = [_packed("contexts", shard_of(context, shards), words[:-1, at], np.stack(sums))]
+            parts = [packed("contexts", shard_of(context, shards), words[:-1, at], np.stack(sums))]
             if n > 1:
                 shorter, at, (before,) = sum_by_key(ngram_keys(words[1:]), np.ones(len(keys), np.int64))
-                parts.append(_packed("ngrams", shard_of(shorter, shards), words[1:, at], before[None]))
+                parts.append(packed("ngrams", shard_of(shorter, shards), words[1:, at], before[None]))
             return pa.concat_tables([files, pa.Table.from_batches(parts)], promote_options="default").select(
                 ["kind", "shard", "words", "counts", "path", "sizes"])
         return merge
 
     def merge_contexts(n, taken):
         def merge(key, table):
-            words, counts = _unpacked(table, n - 1, 4)
+            words, counts = unpacked(table, n - 1, 4)
             keys, _, (total, *seen) = sum_by_key(ngram_keys(words), *counts)
             path = write_arrays(arrays, key=keys, total=total.astype(np.float32),
                                 rest=(np.stack(seen, axis=1) @ taken[1:] / total).astype(np.float32))
-            return _file_row(key[0].as_py(), path, [])
+            return file_row(key[0].as_py(), path, [])
         return merge
 
-    level = docs.mapInArrow(count, _COUNTS)
+    level = docs.mapInArrow(count, COUNTS)
     model = LanguageModel(order, vocabulary, [], [], [])
     for n in range(order, 0, -1):
         path = os.path.join(folder, f"counts-{n}")
-        (level.groupBy("shard").applyInArrow(merge_ngrams(n), _COUNTS + ", path string, sizes array<long>")
+        (level.groupBy("shard").applyInArrow(merge_ngrams(n), COUNTS + ", path string, sizes array<long>")
          .write.parquet(path))
         merged = spark.read.parquet(path)
         files = merged.where("kind = 'file'").select("shard", "path", "sizes").collect()
         taken = discounts(np.sum([r["sizes"] for r in files] or [[0] * 4], axis=0))
-        contexts = _files(merged.where("kind = 'contexts'").select("kind", "shard", "words", "counts")
-                          .groupBy("shard").applyInArrow(merge_contexts(n, taken), _FILES))
+        contexts = written_files(merged.where("kind = 'contexts'").select("kind", "shard", "words", "counts")
+                          .groupBy("shard").applyInArrow(merge_contexts(n, taken), FILES))
         model.counts.insert(0, SortedArrays({r["shard"]: r["path"] for r in files}, shards))
         model.contexts.insert(0, SortedArrays({r["shard"]: r["path"] for r in contexts}, shards))
         model.discounts.insert(0, taken)

@@ -26,13 +26,16 @@ def byte_table(characters: str) -> np.ndarray:
 class Run:
     """Hashed words with their row in the column and their place in the text (or in the piece of it).
 
-    The first ``repeated`` words also ended the run before and only serve as context.
+    The first ``repeated`` words also ended the run before and only serve as context. ``starts`` are
+    the places in ``data`` of the words of the texts themselves, without repeated and added ones.
     """
 
     words: np.ndarray
     rows: np.ndarray
     place: np.ndarray
     repeated: int
+    data: np.ndarray
+    starts: np.ndarray
 
     def back(self, values: np.ndarray, steps: int, outside) -> np.ndarray:
         """For each word the one of ``values`` that lies ``steps`` words earlier in the same text or piece."""
@@ -69,7 +72,8 @@ def word_runs(column: pa.Array, is_word: np.ndarray, is_break: np.ndarray | None
     """
     for row, data, offsets in utf8_slices(column, size):
         alone = len(offsets) == 2
-        last = Run(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), 0)
+        none = np.zeros(0, np.int64)
+        last = Run(none.view(np.uint64), none, none, 0, data, none)
         broken = True
         for begin, stop in _cuts(data, size) if alone else [(0, len(data))]:
             part, bounds = data[begin:stop], np.array([0, stop - begin]) if alone else offsets
@@ -91,7 +95,7 @@ def word_runs(column: pa.Array, is_word: np.ndarray, is_break: np.ndarray | None
             place = np.where(begun < 0, index + carried, index - begun)
             keep = min(overlap, len(last.words)) if begin else 0
             run = Run(*[np.concatenate([old[len(old) - keep:], new]) for old, new in
-                        ((last.words, words), (last.rows, rows), (last.place, place))], keep)
+                        ((last.words, words), (last.rows, rows), (last.place, place))], keep, part, starts)
             if len(words):
                 yield run
                 broken = len(breaks) > 0 and bool(breaks[-1] > seen[-1])
