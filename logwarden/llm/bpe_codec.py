@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logwarden.llm.tables import corpus_table, tokenizer_file
-from logwarden.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
+from logwarden.llm.vocabulary import SPLIT_PATTERN, fast_encoding, load_vocabulary
 
 #: Longer words, such as runs of one character, are merged with a heap.
 SHORT_WORD = 48
@@ -169,6 +169,18 @@ def load_codec(path: str) -> BpeCodec:
     return BpeCodec(path)
 
 
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of one text of any kind, special tokens included.
+
+    The fast encoder gives up on texts with hundreds of thousands of white-space characters in a row;
+    the codec encodes these.
+    """
+    try:
+        return fast_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(load_codec(path).encode([text])[0], "<u4")
+
+
 def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about a megabyte of ``column``, so that a task holds little at once."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.bpe_codec import token_ids
 from logwarden.llm.tables import corpus_table, tokenizer_file
-from logwarden.llm.vocabulary import fast_encoding
 from logwarden.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
@@ -34,10 +34,9 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _pieces(batches, path, capacity, end_id):
     for batch in batches:
-        encoding = fast_encoding(path)
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(token_ids(path, text or ""), end_id).astype("<u4")
             first = len(ids) % capacity or capacity
             cuts = [0, *range(first, len(ids) + 1, capacity)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

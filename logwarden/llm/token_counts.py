@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.bpe_codec import token_ids
 from logwarden.llm.tables import corpus_table, tokenizer_file
 from logwarden.llm.vocabulary import fast_encoding, load_vocabulary
 
@@ -28,23 +29,23 @@ _STABLE = re.compile(r"(?<=[^\W_]) ")
 
 class TokenCounter:
     def __init__(self, path: str, chunk: int = CHUNK_CHARACTERS, overlap: int = OVERLAP_CHARACTERS):
-        self.encoding = fast_encoding(path)
+        self.path = path
         vocabulary = load_vocabulary(path)
         if any(" " in token for token in vocabulary.special):
             raise ValueError(f"{path}: a special token holds a space, so spaces aren't stable places")
-        self.sizes = np.zeros(self.encoding.n_vocab, np.int64)
+        self.sizes = np.zeros(fast_encoding(path).n_vocab, np.int64)
         for token, i in [*vocabulary.ids.items(), *((t.encode(), i) for t, i in vocabulary.special.items())]:
             self.sizes[i] = len(token)
         self.chunk, self.overlap = chunk, overlap
 
     def _starts(self, text: str) -> np.ndarray:
         """Byte offsets at which the tokens of ``text`` start, and its end."""
-        ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        ids = token_ids(self.path, text)
         return np.append(0, np.cumsum(self.sizes[ids]))
 
     def count(self, text: str) -> int:
         if len(text) <= self.chunk:
-            return len(self.encoding.encode_to_numpy(text, allowed_special="all"))
+            return len(token_ids(self.path, text))
         total, begin, end = 0, 0, self.chunk
         starts, counted_from = self._starts(text[:end]), 0
         while end < len(text):

@@ -240,3 +240,17 @@ def test_empty_tables_give_empty_results(empty, spark):
                    count_tokens(empty, path), pack_documents(empty, path), quality_cascade(empty),
                    score_quality(empty, labels)):
         assert result.count() == 0
+
+
+def test_endless_white_space_is_encoded_like_other_text(spark):
+    """Two million equal white-space characters in a row, made up for the test."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = ["a" + white * 2_000_000 + end for white, end in ((" ", "b"), ("\n", "b"), ("\t", ""), (" ", ""))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(path)
+    ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    counts = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, path).collect()}
+    assert counts == {i: len(found) for i, found in enumerate(ids)}
+    closed = [np.array([*found, 0], "<u4") for found in ids]
+    for row in pack_documents(docs, path).collect():
+        assert zlib.crc32(closed[row["doc_id"]][row["start"]:row["start"] + row["length"]]) == row["ids_crc32"]
