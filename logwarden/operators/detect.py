@@ -78,15 +78,15 @@ def present(col: Column) -> Column:
 METADATA_SOURCES = ("web", "fim", "wazuh", "windows")
 
 
-def prepare_events(events: DataFrame) -> DataFrame:
-    """Add the metadata fields the rules read.
+def prepare_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the metadata fields the rules read; ``keep`` names further columns to carry along.
 
     The JSON is parsed once per row and only for sources whose rules use it;
     Catalyst prunes the parse schema to the fields selected downstream.
     """
     meta = F.when(F.col("log_source").isin(*METADATA_SOURCES), parse_metadata(F.col("metadata")))
     return events.select(
-        "event_id", "created_at", "log_source", "event_type", "hostname", "username",
+        *keep, "event_id", "created_at", "log_source", "event_type", "hostname", "username",
         "source_ip", "command", "raw_line", "environment",
         meta["path"].alias("m_path"),
         as_int(meta["status_code"]).alias("m_status_code"),
@@ -113,43 +113,48 @@ def family_and_key() -> tuple[Column, Column, Column]:
     return family, key, dval
 
 
-def tag_grouped(events: DataFrame, families=ALL_FAMILIES) -> DataFrame:
-    """Rows that feed grouped rules, with ``family``, ``gkey`` and ``dval``."""
+def tag_grouped(events: DataFrame, families=ALL_FAMILIES, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that feed grouped rules, with ``family``, ``gkey`` and ``dval``, and the ``scope`` columns."""
     family, key, dval = family_and_key()
     return (events
             .withColumn("family", family)
             .where(F.col("family").isin(*families))
-            .select("family", key.alias("gkey"), dval.alias("dval"), "event_id",
+            .select(*scope, "family", key.alias("gkey"), dval.alias("dval"), "event_id",
                     "event_type", "hostname", "environment", "source_ip", "raw_line",
                     (F.col("m_path").isNull() & (F.col("family") == WEB)).alias("path_missing"),
                     (F.col("m_status_code") == 404).alias("not_found")))
 
 
-def grouped_stats(events: DataFrame, families=ALL_FAMILIES) -> DataFrame:
+def grouped_stats(events: DataFrame, families=ALL_FAMILIES, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per (family, gkey) with all counters, first-row facts and evidence.
 
-    ``events`` must come from ``prepare_events``.
+    ``events`` must come from ``prepare_events``. With ``scope`` columns, rows that differ in them
+    never count together.
     """
-    tagged = tag_grouped(events, families)
-    counters = tagged.groupBy("family", "gkey").agg(
+    tagged = tag_grouped(events, families, scope)
+    keys = [*scope, "family", "gkey"]
+    counters = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("dval").alias("n_dval"),
         F.max(F.when(F.col("family") == WEB, F.col("path_missing").cast("int"))).alias("null_path"),
         F.count_if(F.col("not_found")).alias("n_not_found"),
         F.count_if(F.col("event_type") == "login_denied").alias("n_login_denied"),
+        F.min("dval").alias("first_dval"),
+        F.count_if(present(F.col("source_ip")) | F.col("dval").isNotNull()).alias("n_keyed"),
     )
-    firsts = first_rows(tagged, ["family", "gkey"], "event_id", EVIDENCE_ROWS).groupBy(
-        "family", "gkey").agg(
+    firsts = first_rows(tagged, keys, "event_id", EVIDENCE_ROWS).groupBy(*keys).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("event_id", "raw_line"))),
                     lambda r: r["raw_line"]).alias("evidence"),
         F.min_by(F.struct("hostname", "environment", "source_ip"), F.col("event_id")).alias("first"),
     )
     # The web family keeps a null address as its own group: join null-safe.
-    firsts = firsts.withColumnsRenamed({"family": "f_family", "gkey": "f_gkey"})
-    stats = counters.join(firsts, (F.col("family") == F.col("f_family"))
-                          & F.col("gkey").eqNullSafe(F.col("f_gkey")), "left")
+    firsts = firsts.withColumnsRenamed({k: f"f_{k}" for k in keys})
+    same = F.col("family") == F.col("f_family")
+    for k in (*scope, "gkey"):
+        same = same & F.col(k).eqNullSafe(F.col(f"f_{k}"))
+    stats = counters.join(firsts, same, "left")
     return stats.select(
-        "family", "gkey", "n_events",
+        *keys, "n_events", "first_dval", "n_keyed",
         (F.col("n_dval") + F.coalesce(F.col("null_path"), F.lit(0))).alias("n_distinct"),
         "n_not_found", "n_login_denied", "evidence",
         F.col("first.hostname").alias("hostname"),
@@ -333,34 +338,43 @@ def web_attack_payload(events: DataFrame, params: dict | None = None) -> DataFra
                     "path", "matches"))
 
 
+def file_technique(path: Column) -> Column:
+    """The technique that a change of this file implies."""
+    return (F.when(F.contains(path, F.lit("authorized_keys")), F.lit(T_ACCOUNT_MANIPULATION))
+            .when(path.startswith("/usr/bin/") | path.startswith("/bin/")
+                  | path.startswith("/usr/sbin/") | path.startswith("/sbin/"),
+                  F.lit(T_CLIENT_BINARY))
+            .otherwise(F.lit(T_STORED_DATA)))
+
+
 def critical_file_change(events: DataFrame, params: dict | None = None) -> DataFrame:
     p = merged_params(params)["critical_files"]
     path = F.col("m_file_path")
-    technique = (F.when(F.contains(path, F.lit("authorized_keys")), F.lit(T_ACCOUNT_MANIPULATION))
-                 .when(path.startswith("/usr/bin/") | path.startswith("/bin/")
-                       | path.startswith("/usr/sbin/") | path.startswith("/sbin/"),
-                       F.lit(T_CLIENT_BINARY))
-                 .otherwise(F.lit(T_STORED_DATA)))
     return (events.where((F.col("log_source") == "fim") & matches_any_glob(path, p["globs"]))
             .select("event_id", F.lit("FIM_CRITICAL_FILE_CHANGE").alias("rule_name"),
-                    F.lit("CRITICAL").alias("severity"), technique.alias("mitre_technique"),
+                    F.lit("CRITICAL").alias("severity"), file_technique(path).alias("mitre_technique"),
                     path.alias("file_path"), F.col("m_action").alias("action"),
                     "username", "hostname"))
 
 
+def ids_severity(level: Column, params: dict) -> Column:
+    return (F.when(level >= params["critical_level"], F.lit("CRITICAL"))
+            .when(level >= params["high_level"], F.lit("HIGH")).otherwise(F.lit("MEDIUM")))
+
+
+def ids_technique(mitre: Column) -> Column:
+    """'ID - Name' of the first technique; the id stands in for a missing name."""
+    first_id = F.get(mitre["id"], 0)
+    return F.concat(first_id, F.lit(" - "), F.coalesce(blank_to_null(F.get(mitre["technique"], 0)), first_id))
+
+
 def ids_technique_alerts(events: DataFrame, params: dict | None = None) -> DataFrame:
     p = merged_params(params)["ids_promotion"]
     ids = F.col("m_mitre")["id"]
-    first_id = F.get(ids, 0)
-    first_name = blank_to_null(F.get(F.col("m_mitre")["technique"], 0))
     level = F.coalesce(F.col("m_rule_level"), F.lit(0))
     return (events.where((F.col("log_source") == "wazuh") & (F.coalesce(F.size(ids), F.lit(0)) > 0))
             .select("event_id", F.lit("WAZUH_MITRE_ALERT").alias("rule_name"),
-                    F.when(level >= p["critical_level"], F.lit("CRITICAL"))
-                    .when(level >= p["high_level"], F.lit("HIGH"))
-                    .otherwise(F.lit("MEDIUM")).alias("severity"),
-                    F.concat(first_id, F.lit(" - "), F.coalesce(first_name, first_id))
-                    .alias("mitre_technique"),
+                    ids_severity(level, p).alias("severity"), ids_technique(F.col("m_mitre")).alias("mitre_technique"),
                     level.alias("level"),
                     F.coalesce(F.array_join(F.col("m_mitre")["tactic"], ", "), F.lit("")).alias("tactics"),
                     F.col("m_rule_id").alias("rule_id"), "hostname"))

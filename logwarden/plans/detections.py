@@ -1,22 +1,19 @@
 """Detection jobs over the stored event table.
 
 Each ``detect_*`` job runs one rule over all of ``sec_events`` as one batch;
-``run_all_detections`` runs every rule over one shared, cached scan and lists
-the alerts in a common layout. The ``*_SQL`` constants state the same results
+``run_all_detections`` runs every rule and lists the alerts in a common layout. The ``*_SQL`` constants state the same results
 in DuckDB SQL over the stored tables; the test-suite compares both.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import detect as D
+from logwarden.operators.judge import judge
 from logwarden.sources.tables import sec_events
 
-SEVERITY_RANK = {"CRITICAL": 0, "HIGH": 1, "MEDIUM": 2, "LOW": 3}
-
 # Sources read by at least one rule (the scan is filtered to these).
 RULE_SOURCES = ("ssh", "web", "fim", "sonicwall", "wazuh", "windows")
 
@@ -88,61 +85,22 @@ def detect_windows_account_events(spark: SparkSession, data_dir: str) -> DataFra
     return D.windows_account_events(prepared_events(spark, data_dir, ("windows",)))
 
 
+# What the single rules list per alert; the other columns of an alert are null in a run's overview.
+_NO_ADDRESS = ("SUSPICIOUS_SUDO_COMMAND", "ACCOUNT_CREATION_VIA_SUDO", "WINDOWS_BRUTE_FORCE")
+_NO_USER = ("SSH_BRUTE_FORCE", *[name for name, *_ in D.WINDOWS_PROMOTIONS.values()])
+
+
 def all_detections(events: DataFrame, params: dict | None = None) -> DataFrame:
-    """Every rule over one prepared event frame, in the common alert layout.
-
-    ``events`` should be cached by the caller when it comes from a scan: the
-    grouped rules share one aggregate, the per-event rules are filters on it.
-    """
-    # One row per (rule family, key): cached so the six rules reading it share one
-    # aggregate (their family filters would otherwise be pushed below it and
-    # each rule would re-aggregate).
-    stats = D.grouped_stats(events).persist(StorageLevel.MEMORY_AND_DISK)
-    ip_key = F.col("source_ip")
-    id_key = F.col("event_id").cast("string")
-    null_s = F.lit(None).cast("string")
-    null_n = F.lit(None).cast("bigint")
-
-    def common(df: DataFrame, order: int, key, ip, user, host, n) -> DataFrame:
-        return df.select(F.lit(order).alias("rule_order"), "rule_name", key.alias("group_key"),
-                         "severity", "mitre_technique", ip.alias("source_ip"),
-                         user.alias("username"), host.alias("hostname"), n.alias("n_events"))
-
-    c = F.col
-    parts = [
-        common(D.ssh_brute_force(stats, params), 1, ip_key, ip_key, null_s, c("hostname"), c("n_events")),
-        common(D.password_spraying(stats, params), 2, ip_key, ip_key, c("username"), c("hostname"),
-               c("n_events")),
-        common(D.suspicious_sudo(events, params), 3, id_key, null_s, c("username"), c("hostname"), null_n),
-        common(D.account_creation_sudo(events, params), 4, id_key, null_s, c("username"), c("hostname"),
-               null_n),
-        common(D.login_after_failures(events, stats), 5, id_key, ip_key, c("username"), c("hostname"),
-               null_n),
-        common(D.web_attack_payload(events, params), 6, id_key, ip_key, c("username"), c("hostname"),
-               null_n),
-        common(D.web_recon_scan(stats, params), 7, ip_key, ip_key, null_s, c("hostname"), c("n_events")),
-        common(D.critical_file_change(events, params), 8, id_key, null_s, c("username"), c("hostname"),
-               null_n),
-        common(D.firewall_denials(stats, params), 9, ip_key, ip_key, null_s, c("hostname"), c("n_events")),
-        common(D.ids_technique_alerts(events, params), 10, id_key, null_s, null_s, c("hostname"), null_n),
-        common(D.windows_brute_force(stats, D.windows_target_users(events), params), 11,
-               c("group_key"), null_s, c("username"), c("hostname"), c("n_events")),
-        common(D.windows_login_after_failures(events), 12, id_key, ip_key, c("username"),
-               c("hostname"), null_n),
-        common(D.windows_account_events(events), 13, id_key, ip_key, null_s, c("hostname"), null_n),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    rank = F.create_map(*[x for k, v in SEVERITY_RANK.items() for x in (F.lit(k), F.lit(v))])
-    return out.select("rule_order", "rule_name", "group_key", "severity",
-                      rank[F.col("severity")].alias("severity_rank"), "mitre_technique",
-                      "source_ip", "username", "hostname", "n_events")
+    """Every rule over one prepared event frame, in the common alert layout."""
+    rule = F.col("rule_name")
+    return judge(events, params=params).select(
+        "rule_order", "rule_name", "group_key", "severity", "severity_rank", "mitre_technique",
+        F.when(~rule.isin(*_NO_ADDRESS), F.col("source_ip")).alias("source_ip"),
+        F.when(~rule.isin(*_NO_USER), F.col("username")).alias("username"), "hostname", "n_events")
 
 
 def run_all_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = prepared_events(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return all_detections(events)
+    return all_detections(prepared_events(spark, data_dir))
 
 
 def severity_counts_of(alerts: DataFrame) -> DataFrame:
