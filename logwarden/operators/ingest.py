@@ -62,7 +62,7 @@ def classify_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     p = dispatch(F.col("log_source"), F.col("value"))
     joined = G.with_stages(joined, p)
     return joined.select(
-        "file_name", "line_no", "agent_id", F.col("log_source").alias("claimed_source"), "shipped_at",
+        "file_name", "line_no", "agent_id", F.col("log_source").alias("claimed_source"), "shipped_at", "value",
         accepted.alias("accepted"), (accepted & p.matched).alias("parsed"),
         *[p.get(k).alias(k) for k in G.EVENT_FIELDS], p.fields["raw_line"].alias("raw_line"),
         G.meta_struct(p).alias("meta"), "agent_hostname", "agent_environment")
@@ -75,6 +75,15 @@ def shipped_events(classified: DataFrame) -> DataFrame:
             .withColumn("environment", F.col("agent_environment")))
 
 
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """Lines that became no event, as they came, with the first reason that holds."""
+    reason = (F.when(~F.col("claimed_source").isin(*KNOWN_SOURCES), "unknown_source")
+              .when(~F.col("accepted"), "unknown_agent").otherwise("unparsed"))
+    return classified.where(~F.col("parsed")).select(
+        "file_name", "line_no", "agent_id", F.col("claimed_source").alias("log_source"), "shipped_at", "value",
+        reason.alias("reason"))
+
+
 def ingest_counts(classified: DataFrame) -> DataFrame:
     """Per claimed (agent, source): received, rejected, parsed, unparsed lines and parse rate."""
     agg = classified.groupBy("agent_id", F.col("claimed_source").alias("log_source")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import alerts as A
+from logwarden.operators.alert_records import run_order
 from logwarden.operators.search import alert_search_condition
 from logwarden.operators.store import alert_store, merge_alerts
 from logwarden.plans.detections import RUN_ALL_DETECTIONS_SQL, run_all_detections
@@ -77,8 +78,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str, store_path: str) -> int
 def allocate_alert_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     new_alerts = run_all_detections(spark, data_dir).select(
         "rule_name", "group_key", "severity_rank", "rule_order")
-    order = [F.col("severity_rank"), F.col("rule_order"), F.col("group_key").asc_nulls_last()]
-    return (A.allocate_ids(spark, new_alerts, tables.alert_log(spark, data_dir), order)
+    return (A.allocate_ids(spark, new_alerts, tables.alert_log(spark, data_dir), run_order())
             .select("alert_id", "rule_name", "group_key"))
 
 
@@ -187,7 +187,7 @@ WITH s AS (SELECT coalesce(max(CAST(regexp_extract(alert_id, '^ALERT-([0-9]+)$',
                              FILTER (WHERE regexp_full_match(alert_id, 'ALERT-[0-9]+')), 0) AS start
            FROM alert_log),
 r AS (SELECT rule_name, group_key,
-             row_number() OVER (ORDER BY severity_rank, rule_order, group_key NULLS LAST) AS i
+             row_number() OVER (ORDER BY severity_rank, rule_order, group_key NULLS FIRST) AS i
       FROM ({RUN_ALL_DETECTIONS_SQL}))
 SELECT 'ALERT-' || CASE WHEN length(CAST(start + i AS VARCHAR)) < 4 THEN lpad(CAST(start + i AS VARCHAR), 4, '0')
                         ELSE CAST(start + i AS VARCHAR) END AS alert_id, rule_name, group_key

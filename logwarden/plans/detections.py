@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import detect as D
+from logwarden.operators.alert_records import described_alerts
 from logwarden.operators.judge import judge
-from logwarden.sources.tables import sec_events
+from logwarden.sources.tables import alert_log, sec_events
 
 # Sources read by at least one rule (the scan is filtered to these).
 RULE_SOURCES = ("ssh", "web", "fim", "sonicwall", "wazuh", "windows")
@@ -103,6 +104,14 @@ def run_all_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_detections(prepared_events(spark, data_dir))
 
 
+def store_detection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of a full run as they would be stored: numbered, described, with their evidence."""
+    known = alert_log(spark, data_dir).select("alert_id")
+    return described_alerts(spark, judge(prepared_events(spark, data_dir)), known).select(
+        "alert_id", "rule_name", "group_key", "severity", "description", "source_ip", "username", "hostname",
+        "evidence", "recommendation", "mitre_technique", "status", "environment")
+
+
 def severity_counts_of(alerts: DataFrame) -> DataFrame:
     """One row: total and per-severity alert counts (0 when none)."""
     sev = F.col("severity")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import ingest as I
+from logwarden.operators.alert_records import described_alerts, store_rows
+from logwarden.operators.detect import prepare_events
+from logwarden.operators.judge import judge
 from logwarden.operators.sequence import sequential_index
 from logwarden.operators.store import agent_registry, merge_agents
 from logwarden.plans import parsing as PS
-from logwarden.plans.detections import all_detections
-from logwarden.operators.detect import prepare_events
 from logwarden.plans.reports import AGENT_REGISTRY_SQL
 from logwarden.sources import tables
+from logwarden.session import run_dir
 from logwarden.sources.paths import path_exists
 
 INGEST_COLUMNS = ["file_name", "line_no", "agent_id", "log_source", "event_type", "hostname", "username",
@@ -34,6 +37,33 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "agent_id", "log_source", "lines", "rejected", "parsed", "unparsed", "parse_rate")
 
 
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.rejected_lines(classified_lines(spark, data_dir))
+
+
+#: Columns that tell one shipped upload from another.
+UPLOAD = ("agent_id", "claimed_source", "file_name", "shipped_at")
+
+
+def judge_uploads(spark: SparkSession, events: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Alerts of all rules for every upload on its own, numbered on from ``known_ids(alert_id)``.
+
+    ``events`` have the columns of the event table and ``UPLOAD``. Events of different uploads never add up.
+    """
+    return described_alerts(spark, judge(prepare_events(events, UPLOAD), UPLOAD), known_ids, UPLOAD)
+
+
+def ingest_upload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = I.shipped_events(classified_lines(spark, data_dir))
+    # The events are parsed once and written: several steps of the judgement read them.
+    path = os.path.join(run_dir(spark, "uploads"), "events")
+    (I.event_rows(parsed, event_id=F.col("line_no"), created_at=F.col("shipped_at"), agent_id=F.col("agent_id"),
+                  extra=UPLOAD[1:]).write.parquet(path))
+    alerts = judge_uploads(spark, spark.read.parquet(path), tables.alert_log(spark, data_dir).select("alert_id"))
+    return alerts.select("alert_id", "agent_id", "file_name", "shipped_at", "rule_name", "group_key", "severity",
+                         "mitre_technique", "n_events")
+
+
 def _batch_key(lines: DataFrame) -> str:
     """Identifies a shipped batch by its rows, in whatever order they come."""
     row = F.xxhash64("file_name", "line_no", "shipped_at", "value")
@@ -41,48 +71,57 @@ def _batch_key(lines: DataFrame) -> str:
     return f"{count}-{total}"
 
 
+def stored_rows(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """A table below ``store_root`` without the rows of batches that were never finished."""
+    finished = spark.read.parquet(os.path.join(store_root, "batches")).select("attempt")
+    return spark.read.parquet(os.path.join(store_root, name)).join(finished, "attempt", "left_semi")
+
+
 def ingest_batch(spark: SparkSession, lines: DataFrame, agents: DataFrame, store_root: str) -> dict:
     """Run one shipped batch end to end and write under ``store_root``.
 
-    Writes rejected lines, appends events (metadata as JSON), runs every
-    detection on the batch's events, appends its alerts unless the same batch
-    was ingested before, and updates the agents' last_seen. Returns the batch counters.
+    Appends the events (metadata as JSON), the lines that became none with the reason, the line
+    counts per agent and source, and the alerts of every upload; updates the agents' last_seen.
+    Returns the batch counters. The batch is entered in ``batches`` last. A batch found there is not
+    ingested again; rows that a lost run left behind don't count, see ``stored_rows``.
     """
+    table = lambda name: os.path.join(store_root, name)
+    batch_key, attempt = _batch_key(lines), uuid.uuid4().hex
+    if path_exists(spark, table("batches")):
+        done = spark.read.parquet(table("batches")).where(F.col("batch_key") == batch_key).first()
+        if done:
+            return {name: done[name] for name in ("lines", "rejected", "parsed")}
+
+    def append(rows: DataFrame, name: str) -> None:
+        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(table(name))
+
     registry = agent_registry(agents)
     classified = I.classify_lines(lines, registry).cache()
-    classified.where(~F.col("accepted")).select("file_name", "line_no", "agent_id", "claimed_source",
-                                                "shipped_at", "raw_line").write.mode("append").parquet(
-        os.path.join(store_root, "rejects"))
+    append(I.rejected_lines(classified), "rejects")
+    per_source = I.ingest_counts(classified).checkpoint()
+    append(per_source, "line_counts")
     # Event ids continue after the stored high-water mark, like an autoincrement key.
-    marks = os.path.join(store_root, "event_id_marks")
+    marks = table("event_id_marks")
     start = spark.read.parquet(marks).agg(F.max("max_id")).first()[0] if path_exists(spark, marks) else None
     parsed = sequential_index(spark, I.shipped_events(classified),
                               [F.col("file_name"), F.col("line_no"), F.col("shipped_at")])
-    events = I.event_rows(parsed, event_id=F.col("seq") + F.lit(start or 0),
-                          created_at=F.col("shipped_at"), agent_id=F.col("agent_id"))
-    events = events.persist()
-    events.write.mode("append").parquet(os.path.join(store_root, "events"))
-    events.agg(F.max("event_id").alias("max_id")).where(F.col("max_id").isNotNull()).write.mode(
-        "append").parquet(marks)
-    # Detection runs on this batch's rows only (derived from the cached lines),
-    # never on a re-read of the whole store.
-    # Alerts belong to their batch: a later attack by the same address is new, a repeated batch is not.
-    batch_key = _batch_key(lines)
-    alerts_path = os.path.join(store_root, "alerts")
-    if not path_exists(spark, alerts_path) or spark.read.parquet(alerts_path).where(
-            F.col("batch_key") == batch_key).isEmpty():
-        (all_detections(prepare_events(events)).withColumn("batch_key", F.lit(batch_key))
-         .withColumn("alert_id", F.sha2(F.concat_ws("|", "batch_key", "rule_name", "group_key"), 256))
-         .write.mode("append").parquet(alerts_path))
+    append(I.event_rows(parsed, event_id=F.col("seq") + F.lit(start or 0), created_at=F.col("shipped_at"),
+                        agent_id=F.col("agent_id"), extra=UPLOAD[1:]), "events")
+    events = spark.read.parquet(table("events")).where(F.col("attempt") == attempt)
+    events.agg(F.max("event_id").alias("max_id")).where(F.col("max_id").isNotNull()).write.mode("append").parquet(marks)
+    known = spark.createDataFrame([], "id long, alert_id string")
+    if path_exists(spark, table("alerts")):
+        known = spark.read.parquet(table("alerts")).select("id", "alert_id")
+    last_id = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    append(store_rows(judge_uploads(spark, events, known.select("alert_id")), last_id, F.col("shipped_at")), "alerts")
     seen = classified.where("accepted").groupBy("agent_id").agg(F.max("shipped_at").alias("_seen"))
     updated = (registry.join(seen, "agent_id", "left")
                .withColumn("last_seen", F.greatest("last_seen", "_seen")).drop("_seen"))
-    updated.write.mode("overwrite").parquet(os.path.join(store_root, "agents"))
-    counts = classified.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("accepted")).alias("rejected"),
-                            F.count_if("parsed").alias("parsed")).first().asDict()
+    updated.write.mode("overwrite").parquet(table("agents"))
+    totals = per_source.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "rejected", "parsed")])
+    append(totals.withColumn("batch_key", F.lit(batch_key)), "batches")
     classified.unpersist()
-    events.unpersist()
-    return counts
+    return totals.first().asDict()
 
 
 def fleet_ingest_by_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +175,15 @@ SELECT p.file_name, p.line_no, p.agent_id, p.log_source, p.event_type,
        r.environment, p.raw_line
 FROM ({_PARSED_UNION_SQL}) p JOIN ({AGENT_REGISTRY_SQL}) r ON r.agent_id = p.agent_id"""
 
+INGEST_REJECTS_SQL = f"""
+WITH parsed AS (SELECT file_name, line_no, agent_id, claimed, count(*) AS n FROM ({_PARSED_UNION_SQL}) GROUP BY ALL)
+SELECT l.file_name, l.line_no, l.agent_id, l.log_source, l.shipped_at, l.value,
+       CASE WHEN l.log_source NOT IN ('ssh', 'web', 'fim', 'sonicwall', 'wazuh', 'windows', 'syslog') THEN 'unknown_source'
+            WHEN l.agent_id NOT IN (SELECT agent_id FROM agents) THEN 'unknown_agent' ELSE 'unparsed' END AS reason
+FROM log_lines l LEFT JOIN parsed p
+  ON p.file_name = l.file_name AND p.line_no = l.line_no AND p.agent_id = l.agent_id AND p.claimed = l.log_source
+WHERE p.n IS NULL OR l.agent_id NOT IN (SELECT agent_id FROM agents)"""
+
 INGEST_REPORT_SQL = f"""
 WITH l AS (
   SELECT agent_id, log_source, count(*) AS lines,

@@ -8,39 +8,34 @@ replay never changes the view. Rewrites of a table go to a new folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.operators import alerts as A
+from logwarden.operators.alert_records import described_alerts, store_rows
 from logwarden.operators.enrich import heartbeat, latest_geo
+from logwarden.operators.judge import judge
 from logwarden.operators.store import agent_registry, alert_store, merge_agents
 from logwarden.plans.alert_jobs import schema_backfill_alerts
-from logwarden.plans.detections import all_detections, prepared_events, severity_counts_of
+from logwarden.plans.detections import prepared_events, severity_counts_of
 from logwarden.plans.fleet import schema_backfill_events
 from logwarden.sources import tables
 from logwarden.sources.paths import path_exists
 
 
-def run_order():
-    """Numbering order of a run's alerts: severity, rule, then group key."""
-    return [F.col("severity_rank"), F.col("rule_order"), F.col("group_key").asc_nulls_last()]
-
-
 def run_detection_job(spark: SparkSession, data_dir: str, alert_store: str) -> dict:
-    """Run every rule over one shared cached scan, number the alerts after the
-    largest id already delivered or stored, append them, and return severity counts."""
-    events = prepared_events(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    alerts = all_detections(events)
-    known = tables.alert_log(spark, data_dir).select("alert_id")
+    """Run every rule over the event store and append its alerts to the store at ``alert_store``.
+
+    Alerts are numbered after the largest id already delivered or stored. They have all columns of
+    ``alert_log``, so search, status changes and export work on them. Returns counts by severity.
+    """
+    known = tables.alert_log(spark, data_dir).select("id", "alert_id")
     if path_exists(spark, alert_store):
-        known = known.unionByName(spark.read.parquet(alert_store).select("alert_id"))
-    numbered = A.allocate_ids(spark, alerts, known, run_order())
-    new = numbered.join(known, "alert_id", "left_anti").withColumn("detected_at", F.current_timestamp())
-    new.write.mode("append").parquet(alert_store)
-    counts = severity_counts_of(alerts).first().asDict()
-    events.unpersist()
-    return counts
+        known = known.unionByName(spark.read.parquet(alert_store).select("id", "alert_id"))
+    last_id = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    alerts = described_alerts(spark, judge(prepared_events(spark, data_dir)), known.select("alert_id")).checkpoint()
+    (store_rows(alerts, last_id).join(known.select("alert_id"), "alert_id", "left_anti")
+     .select(*tables.alert_log(spark, data_dir).columns).write.mode("append").parquet(alert_store))
+    return severity_counts_of(alerts).first().asDict()
 
 
 def register_agents_job(spark: SparkSession, data_dir: str, store_path: str) -> int:

@@ -95,7 +95,8 @@ def test_ingest_batches_number_events_uniquely(spark, dataset):
     root = tempfile.mkdtemp(prefix="lw-ingest-ids-")
     lines = tables.log_lines(spark, path)
     first = ingest_jobs.ingest_batch(spark, lines, tables.agents(spark, path), root)
-    second = ingest_jobs.ingest_batch(spark, lines, tables.agents(spark, path), root)
+    later = lines.withColumn("shipped_at", F.col("shipped_at") + F.expr("INTERVAL 1 DAY"))
+    second = ingest_jobs.ingest_batch(spark, later, tables.agents(spark, path), root)
     ids = spark.read.parquet(os.path.join(root, "events")).select("event_id")
     total = first["parsed"] + second["parsed"]
     assert ids.distinct().count() == ids.count() == total
@@ -134,4 +135,37 @@ def test_rejected_lines_keep_their_text(spark):
     agents = spark.createDataFrame([], ("agent_id string, hostname string, ip_address string, os string, log_sources "
                                         "array<string>, environment string, registered_at timestamp, last_seen timestamp"))
     ingest_jobs.ingest_batch(spark, lines.withColumn("shipped_at", F.current_timestamp()), agents, root)
-    assert [r.raw_line for r in spark.read.parquet(os.path.join(root, "rejects")).collect()] == ["some text"]
+    assert [(r.value, r.reason) for r in ingest_jobs.stored_rows(spark, root, "rejects").collect()] == [
+        ("some text", "unknown_agent")]
+
+
+def test_repeated_batch_adds_nothing(spark, dataset):
+    path, _ = dataset
+    root = tempfile.mkdtemp(prefix="lw-ingest-again-")
+    lines, agents = tables.log_lines(spark, path), tables.agents(spark, path)
+    counts = [ingest_jobs.ingest_batch(spark, part, agents, root) for part in (lines, lines.repartition(3))]
+    assert counts[0] == counts[1]
+    assert spark.read.parquet(os.path.join(root, "events")).count() == counts[0]["parsed"]
+    per_source = ingest_jobs.stored_rows(spark, root, "line_counts").agg(F.sum("unparsed")).first()[0]
+    assert per_source == counts[0]["lines"] - counts[0]["rejected"] - counts[0]["parsed"]
+    alerts = ingest_jobs.stored_rows(spark, root, "alerts")
+    numbers = sorted(int(r[0][6:]) for r in alerts.select("alert_id").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_stored_alerts_can_be_searched_changed_and_exported(spark, dataset):
+    path, _ = dataset
+    folder = tempfile.mkdtemp(prefix="lw-alerts-")
+    counts = store_jobs.run_detection_job(spark, path, os.path.join(folder, "alert_log.parquet"))
+    stored = tables.alert_log(spark, folder)
+    assert stored.columns == tables.alert_log(spark, path).columns
+    alert = stored.where("rule_name = 'SSH_BRUTE_FORCE'").first()
+    (spark.createDataFrame([(1, alert["alert_id"], "CLOSED", "checked")], "change_id long, alert_id string, status string, note string")
+     .withColumn("changed_at", F.current_timestamp()).write.parquet(os.path.join(folder, "alert_status_changes.parquet")))
+    state = alert_jobs.alert_lifecycle(spark, folder).where(F.col("alert_id") == alert["alert_id"]).first()
+    assert (state["status"], state["note"]) == ("CLOSED", "checked")
+    found = alert_jobs.alert_search(spark, folder, query=f"ip:{alert['source_ip']}").collect()
+    assert alert["alert_id"] in {r["alert_id"] for r in found}
+    exported = alert_jobs.export_alerts_flat(spark, folder)
+    assert exported.count() == counts["total"]
+    assert exported.where("full_log = '' or description is null or description = ''").count() == 0
