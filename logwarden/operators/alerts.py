@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.operators.sequence import sequential_index
+from logwarden.operators.timeline import MICROS, with_previous
+from logwarden.session import ensure_checkpoint_dir
 
 
 # Rule -> log source label; every other rule name is labelled 'ssh'.
@@ -124,62 +126,72 @@ def cooldown_key(rule_name: Column, *candidates: Column) -> Column:
     return F.concat(rule_name, F.lit("|"), first)
 
 
-_COOLDOWN_SCHEMA = "alert_id string, emitted boolean"
+def _pointers(points: DataFrame, gap: int) -> DataFrame:
+    """For each time of a key the first one at least ``gap`` later, null if a quiet time comes before it.
 
-
-def _cooldown_walk(batches, seconds: float):
-    """Walk rows sorted by (cooldown_key, time, tie-break), batch by batch.
-
-    Keeps only the current key and its last emitted time, so memory stays at
-    one Arrow batch however many candidates a key has.
+    Runs per (key, hour). Times shortly after an hour also count for the hour before, so a busy key
+    is spread over many tasks.
+    """
+    hour = 3600 * MICROS
+    chunk = lambda t: F.floor(t / F.lit(max(hour, gap))).cast("bigint")
+    t = F.col("t_us")
+    own = points.select("cooldown_key", t, t.alias("point"), F.lit(None).cast("bigint").alias("asks"),
+                        F.explode(F.array_distinct(F.array(chunk(t), chunk(t - gap)))).alias("_chunk"))
+    asking = points.select("cooldown_key", (t + gap).alias("t_us"), F.lit(None).cast("bigint").alias("point"),
+                           t.alias("asks"), chunk(t + gap).alias("_chunk"))
+    backwards = Window.partitionBy("cooldown_key", "_chunk").orderBy(F.desc("t_us"))
+    return (own.unionByName(asking).withColumn("next_us", F.min("point").over(backwards))
+            .where("asks is not null and next_us is not null").select("cooldown_key", F.col("asks").alias("t_us"), "next_us"))
+
+
+def _emitted_times(points: DataFrame, gap: int) -> DataFrame:
+    """Times ``(cooldown_key, t_us)`` at which an alert is emitted, from the distinct times of all candidates.
+
+    After a quiet time of ``gap`` the next candidate is always emitted. From there on each emitted one
+    points to the next. All pointers double their reach in every round, so the number of rounds grows
+    with the logarithm of the longest stretch without a quiet time.
     """
-    import numpy as np
-    import pandas as pd
-
-    gap = int(seconds * 1_000_000)
-    cur_key, last = None, None
-    for pdf in batches:
-        keys = pdf["cooldown_key"].to_numpy(dtype=object)
-        t = pdf["t_us"].to_numpy(dtype=np.int64)
-        start = pdf["last_us"].to_numpy(dtype=np.float64) if "last_us" in pdf else None
-        out = np.zeros(len(t), dtype=bool)
-        for i in range(len(t)):
-            if keys[i] != cur_key:
-                cur_key = keys[i]
-                last = None if start is None or np.isnan(start[i]) else int(start[i])
-            if last is None or t[i] - last >= gap:
-                out[i] = True
-                last = t[i]
-        yield pd.DataFrame({"alert_id": pdf["alert_id"], "emitted": out})
-
-
-def _flags(narrow: DataFrame, seconds: int) -> DataFrame:
-    ordered = (narrow.repartition("cooldown_key")
-               .sortWithinPartitions("cooldown_key", "t_us", "id"))
-    return ordered.mapInPandas(lambda it: _cooldown_walk(it, seconds), schema=_COOLDOWN_SCHEMA)
+    ensure_checkpoint_dir(points.sparkSession)
+    timed = with_previous(points.withColumn("at", F.timestamp_micros("t_us")), ["cooldown_key"], "at", "t_us",
+                          {"t": F.col("t_us")}).drop("at").checkpoint()
+    quiet = F.col("previous").isNull() | (F.col("t_us") - F.col("previous.t") >= gap)
+    emitted = timed.where(quiet).select("cooldown_key", "t_us")
+    jumps = (_pointers(timed.select("cooldown_key", "t_us"), gap)
+             .join(emitted.withColumnRenamed("t_us", "next_us"), ["cooldown_key", "next_us"], "left_anti").checkpoint())
+    while True:
+        reached = (emitted.join(jumps, ["cooldown_key", "t_us"]).select("cooldown_key", F.col("next_us").alias("t_us"))
+                   .join(emitted, ["cooldown_key", "t_us"], "left_anti").distinct().checkpoint())
+        if reached.isEmpty():
+            return emitted
+        emitted = emitted.unionByName(reached).checkpoint()
+        further = jumps.select("cooldown_key", F.col("t_us").alias("next_us"), F.col("next_us").alias("further"))
+        jumps = (jumps.join(further, ["cooldown_key", "next_us"])
+                 .select("cooldown_key", "t_us", F.col("further").alias("next_us")).checkpoint())
 
 
 def apply_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Mark each candidate emitted or suppressed by the per-key cooldown.
 
-    Input columns: alert_id, id (tie-break), cooldown_key, detected_at. The
-    walk is inherently sequential per key: candidates are hash-partitioned by
-    key and sorted by time inside each partition (a distributed sort that
-    spills), then walked in order by a vectorised pandas function over
-    Arrow batches. Only narrow rows (key, time, id) take part.
+    Input columns: alert_id, id (tie-break), cooldown_key, detected_at. A candidate is emitted if the
+    last emitted one of its key lies at least ``seconds`` before it; of several at one instant only
+    the first can be.
     """
-    narrow = candidates.select("alert_id", "id", "cooldown_key",
-                               F.unix_micros("detected_at").alias("t_us"))
-    return candidates.join(_flags(narrow, seconds), "alert_id")
+    t = F.unix_micros("detected_at")
+    firsts = candidates.groupBy("cooldown_key", t.alias("t_us")).agg(F.min_by("alert_id", "id").alias("alert_id")).checkpoint()
+    times = _emitted_times(firsts.select("cooldown_key", "t_us"), int(seconds * MICROS))
+    emitted = firsts.join(times, ["cooldown_key", "t_us"]).select("alert_id", F.lit(True).alias("emitted"))
+    return candidates.join(emitted, "alert_id", "left").withColumn("emitted", F.coalesce("emitted", F.lit(False)))
 
 
 def apply_cooldown_with_clock(candidates: DataFrame, clocks: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """As ``apply_cooldown``, continuing from a stored last-emitted time per key.
 
-    ``clocks``: cooldown_key, last_emitted. Ties in detected_at are broken by alert_id.
+    ``clocks``: cooldown_key, last_emitted. Ties in detected_at are broken by alert_id. Candidates within
+    the cooldown of the stored time are suppressed; the next one is emitted as the key's first.
     """
-    narrow = (candidates.select("alert_id", F.col("alert_id").alias("id"), "cooldown_key",
-                                F.unix_micros("detected_at").alias("t_us"))
-              .join(clocks.select("cooldown_key", F.unix_micros("last_emitted").cast("double").alias("last_us")),
-                    "cooldown_key", "left"))
-    return candidates.join(_flags(narrow, seconds), "alert_id")
+    running = F.unix_micros("detected_at") - F.unix_micros("last_emitted") < int(seconds * MICROS)
+    clocked = (candidates.join(clocks.select("cooldown_key", "last_emitted"), "cooldown_key", "left")
+               .withColumn("_running", F.coalesce(running, F.lit(False))).drop("last_emitted").checkpoint())
+    free = clocked.where("not _running").drop("_running").withColumn("id", F.col("alert_id"))
+    held = clocked.where("_running").drop("_running").withColumn("emitted", F.lit(False))
+    return apply_cooldown(free, seconds).drop("id").unionByName(held)

@@ -55,6 +55,25 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, chunk_secon
     return (tagged.groupBy("_k", "_sid").agg(*aggs).withColumnRenamed("_k", key).drop("_sid"))
 
 
+def with_previous(rows: DataFrame, keys: list[str], ts: str, tie: str, values: dict[str, Column],
+                  chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``previous``: the ``values`` of the row before, per ``keys`` in order of ``ts`` and ``tie``; null for the first.
+
+    Rows are ordered within (key, time chunk). The last row of each chunk is copied into the key's next
+    chunk as context, so a busy key is spread over many tasks. Null keys are keys of their own.
+    """
+    at = F.struct(_us(ts).alias("t"), F.col(tie).alias("tie"))
+    chunked = rows.withColumns({"_at": at, "_values": F.struct(*[v.alias(n) for n, v in values.items()]),
+                                "_chunk": F.floor(_us(ts) / F.lit(chunk_seconds * MICROS)).cast("bigint"),
+                                "_own": F.lit(True)})
+    last = chunked.groupBy(*keys, "_chunk").agg(F.max_by("_values", "_at").alias("_values"), F.max("_at").alias("_at"))
+    following = F.lead("_chunk").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    context = (last.withColumn("_chunk", following).where(F.col("_chunk").isNotNull()).withColumn("_own", F.lit(False)))
+    ordered = Window.partitionBy(*keys, "_chunk").orderBy("_at")
+    return (chunked.unionByName(context, allowMissingColumns=True).withColumn("previous", F.lag("_values").over(ordered))
+            .where("_own").drop("_at", "_values", "_chunk", "_own"))
+
+
 def _prefix_sums(timeline: DataFrame, key: str, deltas: list[str], bucket_us: int) -> DataFrame:
     """Running sums of ``deltas`` per key over ``_t`` (ties included), two-level.
 
