@@ -268,10 +268,10 @@ IDS_ALERT_SCHEMA = T.StructType([
     T.StructField("agent", T.StructType([T.StructField("id", _S), T.StructField("name", _S),
                                          T.StructField("ip", _S)])),
     T.StructField("full_log", _S),
-    T.StructField("syscheck", T.StructType([T.StructField("path", _S), T.StructField("event", _S),
-                                            T.StructField("md5_before", _S),
-                                            T.StructField("md5_after", _S)])),
+    T.StructField("syscheck", _S),  # as JSON text: it can be anything, and only what is empty doesn't count
 ])
+FILE_CHANGE_SCHEMA = T.StructType([T.StructField(n, _S) for n in ("path", "event", "md5_before", "md5_after")])
+EMPTY_JSON = ("", "{}", "[]")
 
 
 def _envelope_stages(name: str, line: Column, pattern: str, marker: str, schema) -> list[dict]:
@@ -287,7 +287,8 @@ def _envelope_stages(name: str, line: Column, pattern: str, marker: str, schema)
                                          F.regexp_extract(line, pattern, 2).alias("host"),
                                          F.regexp_extract(line, pattern, 3).alias("body")))},
         # As the only element of an array, the body must be one object with nothing behind it.
-        {f"_{name}_list": F.from_json(F.concat(F.lit("["), env["body"], F.lit("]")), T.ArrayType(schema))},
+        {f"_{name}_list": F.from_json(F.concat(F.lit("["), env["body"], F.lit("]")), T.ArrayType(schema),
+                                      {"allowSingleQuotes": "false"})},
         {f"_{name}_doc": F.when(F.size(F.col(f"_{name}_list")) == 1, F.get(F.col(f"_{name}_list"), F.lit(0)))},
         {f"_{name}_ok": F.col(f"_{name}_doc").isNotNull()},
     ]
@@ -296,11 +297,13 @@ def _envelope_stages(name: str, line: Column, pattern: str, marker: str, schema)
 def ids(line: Column) -> Parsed:
     """Host-IDS JSON alerts; file-change alerts are routed to the 'fim' source."""
     stages = _envelope_stages("ids", line, IDS_RE, "ossec:", IDS_ALERT_SCHEMA)
+    text = F.col("_ids_doc")["syscheck"]
+    stages.append({"_ids_file": F.when(text.startswith("{"), F.from_json(text, FILE_CHANGE_SCHEMA))})
     m = F.col("_ids_ok")
     ts, host = F.col("_ids_env")["ts"], F.col("_ids_env")["host"]
     doc = F.col("_ids_doc")
-    rule, sys = doc["rule"], doc["syscheck"]
-    is_fim = sys.isNotNull() | F.coalesce(F.array_contains(rule["groups"], "syscheck"), F.lit(False))
+    rule, sys = doc["rule"], F.col("_ids_file")
+    is_fim = F.coalesce(~doc["syscheck"].isin(*EMPTY_JSON), F.lit(False)) | F.coalesce(F.array_contains(rule["groups"], "syscheck"), F.lit(False))
     action = F.coalesce(_map(IDS_FILE_ACTION)[sys["event"]], F.lit("modified"))
 
     def w(c):

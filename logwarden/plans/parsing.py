@@ -230,7 +230,7 @@ PARSE_IDS_LINES_SQL = f"""
 WITH e AS ({_envelope_sql('wazuh', G.IDS_RE)}),
 j AS (
   SELECT *, (json_extract(body, '$.syscheck') IS NOT NULL
-             AND json_type(json_extract(body, '$.syscheck')) <> 'NULL')
+             AND CAST(json_extract(body, '$.syscheck') AS VARCHAR) NOT IN ('null', '""', '{{}}', '[]'))
             OR coalesce(list_contains(json_extract_string(body, '$.rule.groups[*]'), 'syscheck'), false)
             AS is_fim,
          CASE json_extract_string(body, '$.syscheck.event') WHEN 'added' THEN 'created'
