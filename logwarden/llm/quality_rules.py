@@ -55,23 +55,28 @@ def style_rules() -> list[Rule]:
 
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_documents: int = SAMPLE_DOCUMENTS) -> list[Rule]:
-    """Rules in falling order of documents rejected per second, measured on a sample of ``docs``.
+    """Rules in falling order of documents rejected per second, measured on the first documents of ``docs``.
 
-    ``docs`` has the columns the rules read. A rule that the sample never triggers goes last, the
-    cheapest of them first. An empty table leaves the order as it is.
+    ``docs`` has the columns the rules read. Only verdicts are fetched, so Spark stops reading after the
+    first partition that fills the sample. What a run takes without any rule isn't charged to the
+    rules. A rule that the sample never triggers goes last, the cheapest of them first. An empty
+    table leaves the order as it is.
     """
-    sample = docs.limit(sample_documents).cache()
+    def run(rejects: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        hits = docs.select(F.coalesce(rejects, F.lit(False)), "n_words").limit(sample_documents).collect()
+        return sum(hit for hit, _ in hits), time.perf_counter() - began
+
+    if docs.isEmpty():
+        return rules
+    run(F.lit(False))
+    idle = run(F.lit(False))[1]
     measured = []
-    try:
-        count = sample.count()
-        for rule in rules if count else []:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            seconds = time.perf_counter() - began
-            measured.append((-rejected / seconds, seconds, rule))
-    finally:
-        sample.unpersist()
-    return [rule for *_, rule in sorted(measured, key=lambda m: m[:2])] if measured else rules
+    for rule in rules:
+        rejected, seconds = run(rule.rejects)
+        seconds = max(seconds - idle, 0.001)
+        measured.append((-rejected / seconds, seconds, rule))
+    return [rule for *_, rule in sorted(measured, key=lambda m: m[:2])]
 
 
 def first_rejection(rules: list[Rule]) -> Column:
@@ -100,7 +105,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base statistics, the base rules' verdict and whether the whole cascade keeps it."""
     docs = with_text_basics(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     text = F.col("text")
-    rules = order_rules(docs, style_rules())
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive_text().rejects
+    rules = order_rules(docs.where(~failed), style_rules())
     counted = docs.select(
         "doc_id", "n_words", word_characters(F.col("words")).alias("word_chars"), characters_in(text, SYMBOLS).alias("n_symbols"),
         duplicate_lines(text).alias("n_dup_lines"), repeated_words(F.col("words")).alias("n_repeat_words"),

@@ -20,7 +20,7 @@ from logwarden.llm.exact_duplicates import exact_duplicates
 from logwarden.llm.near_duplicates import near_duplicate_components
 from logwarden.llm.packing import dual_feasible_sums, best_fit_decreasing, pack_documents, pack_pieces
 from logwarden.llm.quality_model import keep_good_documents, score_quality
-from logwarden.llm.quality_rules import quality_cascade
+from logwarden.llm.quality_rules import order_rules, quality_cascade, style_rules
 from logwarden.llm.tables import tokenizer_file
 from logwarden.llm.text_statistics import duplicate_lines, repeated_words, with_text_basics
 from logwarden.llm.token_counts import TokenCounter, count_tokens
@@ -254,3 +254,17 @@ def test_endless_white_space_is_encoded_like_other_text(spark):
     closed = [np.array([*found, 0], "<u4") for found in ids]
     for row in pack_documents(docs, path).collect():
         assert zlib.crc32(closed[row["doc_id"]][row["start"]:row["start"] + row["length"]]) == row["ids_crc32"]
+
+
+def test_rule_sample_reads_few_partitions(spark):
+    """Each of 40 partitions could fill the sample; a counter sees how many are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def mark(batches):
+        read.add(1)
+        yield from batches
+    docs = spark.range(8000, numPartitions=40).select(F.lit("some words in a row ").alias("text"))
+    staged = with_text_basics(docs.mapInArrow(mark, "text string"))
+    ordered = order_rules(staged, style_rules(), sample_documents=100)
+    assert {r.name for r in ordered} == {r.name for r in style_rules()}
+    assert read.value <= len(ordered) + 3
