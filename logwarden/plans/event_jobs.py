@@ -67,11 +67,11 @@ def rehydrate_event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_detection_window(spark: SparkSession, data_dir: str, *, seconds: int = 300,
                              environment: str = "real_vm") -> DataFrame:
     events = tables.sec_events(spark, data_dir)
-    latest = events.agg(F.max("created_at").alias("_as_of"))
-    kept = (events.where(F.col("log_source").isin(*STATEFUL_RULE_SOURCES)
-                         & (F.col("environment") == environment))
-            .crossJoin(F.broadcast(latest))
-            .where(F.col("created_at") >= F.col("_as_of") - F.make_interval(secs=F.lit(seconds))))
+    # The bound is known before the scan starts, so files and row groups before it are skipped.
+    latest = events.agg(F.unix_micros(F.max("created_at"))).first()[0]
+    since = F.timestamp_micros(F.lit(latest).cast("bigint") - F.lit(seconds * 1_000_000))
+    kept = events.where(F.col("log_source").isin(*STATEFUL_RULE_SOURCES) & (F.col("environment") == environment)
+                        & (F.col("created_at") >= since))
     return kept.select("event_id", "created_at", "log_source", "event_type", "source_ip", "username",
                        "raw_line")
 

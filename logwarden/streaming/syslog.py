@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logwarden.functions.logtime import parse_log_time
 from logwarden.operators import alerts as A
 from logwarden.operators import detect as D
+from logwarden.operators.judge import event_rules
 from logwarden.operators.ingest import attribute_packets, event_rows, resolve_agents
 from logwarden.operators.trailing_rules import WINDOW_SECONDS
 from logwarden.plans.parsing import parsed_packets
@@ -100,18 +101,11 @@ def syslog_stream_ingest(spark: SparkSession, data_dir: str, *, root: str | None
 
 # --------------------------------------------------------------------------- detection on the stream
 
-STATELESS_RULES = (D.critical_file_change, D.web_attack_payload, D.suspicious_sudo, D.account_creation_sudo,
-                   D.ids_technique_alerts, D.windows_account_events)
-
-
 def stateless_alerts(events: DataFrame) -> DataFrame:
-    """Per-event rules on stored-event rows: one row per (event_id, rule_name) that fires."""
-    prepared = D.prepare_events(events)
-    out = None
-    for rule in STATELESS_RULES:
-        part = rule(prepared).select("event_id", "rule_name", "severity", "mitre_technique")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Per-event rules on stored-event rows: one row per (event_id, rule_name) that fires, with the event's facts."""
+    return (D.prepare_events(events, ("agent_id",))
+            .select("event_id", "created_at", "agent_id", "source_ip", "username", "hostname", F.inline(event_rules(logins=False)))
+            .drop("rule_order", "family", "failed_key"))
 
 
 class StatelessAlerts:
@@ -119,8 +113,8 @@ class StatelessAlerts:
         self.out = os.path.join(root, "stateless_alerts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fired = stateless_alerts(batch).join(batch.select("event_id", "agent_id", "hostname"), "event_id")
-        write_batch(fired.withColumnRenamed("event_id", "seq"), self.out, batch_id)
+        fired = stateless_alerts(batch).withColumnRenamed("event_id", "seq")
+        write_batch(fired.select("seq", "rule_name", "severity", "mitre_technique", "agent_id", "hostname"), self.out, batch_id)
 
 
 def stream_stateless_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None,
@@ -162,9 +156,7 @@ class SyslogDetect:
         self.cooldown = cooldown_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = (stateless_alerts(batch).join(batch.select("event_id", "source_ip", "username", "hostname",
-                                                                "created_at"), "event_id")
-                      .withColumn("group_key", F.col("event_id").cast("string"))
+        candidates = (stateless_alerts(batch).drop("agent_id").withColumn("group_key", F.col("event_id").cast("string"))
                       .withColumnRenamed("created_at", "detected_at"))
         windowed = self.windows.alerts(batch, batch_id)
         if windowed is not None:

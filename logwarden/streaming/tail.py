@@ -1,9 +1,9 @@
 """Incremental ingest of shipped lines and continuous trailing-window detection.
 
 ``LogTail`` ingests each file position exactly once: within a micro-batch the
-earliest shipped copy of a (file_name, line_no) wins, positions already stored
-by earlier micro-batches are skipped with an anti join, and the events are
-written before Spark commits the source offsets. Re-running after a stop
+earliest shipped copy of a (file_name, line_no) wins, positions that earlier
+micro-batches judged are skipped, and the events are written before Spark
+commits the source offsets. Re-running after a stop
 resumes from the checkpoint; a replayed micro-batch rewrites its own folder.
 
 ``TrailingDetect`` evaluates the seven grouped rules at every event, over the
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.operators.detect import prepare_events
@@ -24,29 +24,62 @@ from logwarden.operators.store import agent_registry
 from logwarden.operators.trailing_rules import (WINDOW_SECONDS, rule_rows, trailing_rule_alerts,
                                                 trailing_rule_counts)
 from logwarden.plans.ingest_jobs import INGEST_COLUMNS
-from logwarden.session import run_dir
+from logwarden.session import ensure_checkpoint_dir, run_dir
 from logwarden.sources import tables
-from logwarden.streaming.common import path_exists, read_batches, run_available, table_stream, write_batch
+from logwarden.streaming.common import batch_folder, read_batches, run_available, table_stream, write_batch
 from logwarden.streaming.recent_rows import RecentRows, changed
 
 
+#: Folders that the ingested positions are spread over by file name; a micro-batch opens those of its files.
+POSITION_BUCKETS = 64
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Join ranges ``(file_name, first_line, last_line)`` of a file that touch or overlap."""
+    ordered = Window.partitionBy("file_name").orderBy("first_line", "last_line")
+    reached = F.max("last_line").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reached.isNull() | (F.col("first_line") > reached + 1)).cast("int")
+    return (ranges.withColumn("begins", begins).withColumn("part", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("file_name", "part").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+            .drop("part"))
+
+
 class LogTail:
+    """Ingests micro-batches of shipped lines; remembers judged lines as ranges of line numbers per file."""
+
     def __init__(self, spark: SparkSession, root: str, registry: DataFrame):
         self.spark = spark
         self.events_root = os.path.join(root, "events")
+        self.positions_root = os.path.join(root, "positions")
         self.registry = registry
+        ensure_checkpoint_dir(spark)
+
+    def _known_ranges(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """Ranges of these files before this micro-batch: those that the latest micro-batch with the file left."""
+        schema = "file_name string, first_line long, last_line long, batch int, bucket int"
+        buckets = [r[0] for r in files.select("bucket").distinct().collect()]
+        stored = (read_batches(self.spark, self.positions_root, schema)
+                  .where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).join(files, ["bucket", "file_name"], "left_semi"))
+        latest = stored.groupBy("file_name").agg(F.max("batch").alias("batch"))
+        return stored.join(latest, ["file_name", "batch"]).select("file_name", "first_line", "last_line")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = shipped_events(classify_lines(batch, self.registry))
+        bucket = F.pmod(F.hash("file_name"), F.lit(POSITION_BUCKETS)).alias("bucket")
+        known = self._known_ranges(batch.select("file_name", bucket).distinct(), batch_id).checkpoint()
+        classified = classify_lines(batch, self.registry)
         cols = [c for c in INGEST_COLUMNS if c not in ("file_name", "line_no")] + ["shipped_at"]
-        first = (events.groupBy("file_name", "line_no")
+        first = (shipped_events(classified).groupBy("file_name", "line_no")
                  .agg(F.min_by(F.struct(*cols), F.col("shipped_at")).alias("r"))
                  .select("file_name", "line_no", *[F.col("r")[c].alias(c) for c in cols]))
-        if path_exists(self.spark, self.events_root):
-            done = (self.spark.read.parquet(self.events_root).where(F.col("batch") < batch_id)
-                    .select("file_name", "line_no"))
-            first = first.join(done, ["file_name", "line_no"], "left_anti")
+        ranges = known.withColumnRenamed("file_name", "known_file")
+        first = first.join(ranges, (F.col("file_name") == F.col("known_file"))
+                           & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_anti")
         write_batch(first, self.events_root, batch_id)
+        # Rejected lines aren't remembered: their agent may be registered when they are shipped again.
+        lines = classified.where("accepted").select("file_name", F.col("line_no").alias("first_line"),
+                                                    F.col("line_no").alias("last_line")).distinct()
+        merged = merged_ranges(known.unionByName(lines)).withColumn("bucket", bucket)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(self.positions_root, batch_id))
 
     def events(self) -> DataFrame:
         return self.spark.read.parquet(self.events_root).select(*INGEST_COLUMNS)

@@ -93,13 +93,19 @@ def test_syslog_ingest_many_batches(spark, dataset):
 
 
 def test_stateless_alerts_equal_batch_rules(spark, dataset):
+    """The stream applies all rules in one expression; here each rule runs by itself."""
+    from logwarden.operators import detect as D
     from logwarden.streaming import syslog as SY
     path, _ = dataset
     root = tempfile.mkdtemp(prefix="lw-stateless-")
     streamed = SY.stream_stateless_alerts(spark, path, root=root)
     events = spark.read.parquet(os.path.join(root, "events")).drop("batch")
-    brute = (SY.stateless_alerts(events).join(events.select("event_id", "agent_id", "hostname"), "event_id")
-             .withColumnRenamed("event_id", "seq"))
+    prepared, alone = D.prepare_events(events), None
+    for rule in (D.critical_file_change, D.web_attack_payload, D.suspicious_sudo, D.account_creation_sudo,
+                 D.ids_technique_alerts, D.windows_account_events):
+        found = rule(prepared).select("event_id", "rule_name", "severity", "mitre_technique")
+        alone = found if alone is None else alone.unionByName(found)
+    brute = alone.join(events.select("event_id", "agent_id", "hostname"), "event_id").withColumnRenamed("event_id", "seq")
     got = sorted(tuple(r) for r in streamed.collect())
     want = sorted(tuple(r) for r in brute.select(*streamed.columns).collect())
     assert got == want and got
