@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.operators.detect import prepare_events
-from logwarden.operators.ingest import classify_lines, shipped_events
+from logwarden.operators.ingest import KNOWN_SOURCES, classify_lines, shipped_events
 from logwarden.operators.store import agent_registry
 from logwarden.operators.trailing_rules import (WINDOW_SECONDS, rule_rows, trailing_rule_alerts,
                                                 trailing_rule_counts)
@@ -66,9 +66,8 @@ class LogTail:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.hash("file_name"), F.lit(POSITION_BUCKETS)).alias("bucket")
         known = self._known_ranges(batch.select("file_name", bucket).distinct(), batch_id).checkpoint()
-        classified = classify_lines(batch, self.registry)
         cols = [c for c in INGEST_COLUMNS if c not in ("file_name", "line_no")] + ["shipped_at"]
-        first = (shipped_events(classified).groupBy("file_name", "line_no")
+        first = (shipped_events(classify_lines(batch, self.registry)).groupBy("file_name", "line_no")
                  .agg(F.min_by(F.struct(*cols), F.col("shipped_at")).alias("r"))
                  .select("file_name", "line_no", *[F.col("r")[c].alias(c) for c in cols]))
         ranges = known.withColumnRenamed("file_name", "known_file")
@@ -76,8 +75,8 @@ class LogTail:
                            & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_anti")
         write_batch(first, self.events_root, batch_id)
         # Rejected lines aren't remembered: their agent may be registered when they are shipped again.
-        lines = classified.where("accepted").select("file_name", F.col("line_no").alias("first_line"),
-                                                    F.col("line_no").alias("last_line")).distinct()
+        lines = (batch.where(F.col("log_source").isin(*KNOWN_SOURCES)).join(self.registry.select("agent_id"), "agent_id", "left_semi")
+                 .select("file_name", F.col("line_no").alias("first_line"), F.col("line_no").alias("last_line")).distinct())
         merged = merged_ranges(known.unionByName(lines)).withColumn("bucket", bucket)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(self.positions_root, batch_id))
 
