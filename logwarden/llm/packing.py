@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
