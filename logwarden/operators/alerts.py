@@ -183,15 +183,23 @@ def apply_cooldown(candidates: DataFrame, seconds: int = COOLDOWN_SECONDS) -> Da
     return candidates.join(emitted, "alert_id", "left").withColumn("emitted", F.coalesce("emitted", F.lit(False)))
 
 
-def apply_cooldown_with_clock(candidates: DataFrame, clocks: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """As ``apply_cooldown``, continuing from a stored last-emitted time per key.
+def apply_cooldown_after(candidates: DataFrame, emitted: DataFrame, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+    """As ``apply_cooldown``, for candidates that come after others have been judged.
 
-    ``clocks``: cooldown_key, last_emitted. Ties in detected_at are broken by alert_id. Candidates within
-    the cooldown of the stored time are suppressed; the next one is emitted as the key's first.
+    ``emitted(cooldown_key, emitted_at)`` holds the alerts emitted so far around the candidates' times.
+    A candidate less than ``seconds`` from one of them, before or after it, is suppressed, so an event
+    that arrives late repeats no alert. Ties in detected_at are broken by alert_id.
     """
-    running = F.unix_micros("detected_at") - F.unix_micros("last_emitted") < int(seconds * MICROS)
-    clocked = (candidates.join(clocks.select("cooldown_key", "last_emitted"), "cooldown_key", "left")
-               .withColumn("_running", F.coalesce(running, F.lit(False))).drop("last_emitted").checkpoint())
-    free = clocked.where("not _running").drop("_running").withColumn("id", F.col("alert_id"))
-    held = clocked.where("_running").drop("_running").withColumn("emitted", F.lit(False))
-    return apply_cooldown(free, seconds).drop("id").unionByName(held)
+    ensure_checkpoint_dir(candidates.sparkSession)
+    gap = int(seconds * MICROS)
+    t, stored = F.unix_micros("detected_at"), F.unix_micros("emitted_at")
+    slot = lambda at: F.floor(at / F.lit(gap)).cast("bigint")
+    around = emitted.select("cooldown_key", stored.alias("_emitted"),
+                            F.explode(F.array(*[slot(stored) + i for i in (-1, 0, 1)])).alias("_slot"))
+    held = (candidates.select("alert_id", "cooldown_key", t.alias("_t"), slot(t).alias("_slot"))
+            .join(around, ["cooldown_key", "_slot"]).where(F.abs(F.col("_t") - F.col("_emitted")) < gap)
+            .select("alert_id", F.lit(True).alias("_held")).distinct())
+    judged = candidates.join(held, "alert_id", "left").checkpoint()
+    free = judged.where("_held is null").drop("_held").withColumn("id", F.col("alert_id"))
+    return (apply_cooldown(free, seconds).drop("id")
+            .unionByName(judged.where("_held").drop("_held").withColumn("emitted", F.lit(False))))

@@ -10,7 +10,7 @@ what it wrote before.
 
 ``SyslogDetect`` consumes the stored events as a second stream: per-event
 rules on arriving rows, the grouped rules at every event over the 300 s before
-it, and a per-(rule, key) cooldown whose clock is kept in a state table.
+it, and a per-(rule, key) cooldown against all alerts emitted around the same time.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from logwarden.operators.judge import event_rules
 from logwarden.operators.ingest import attribute_packets, event_rows, resolve_agents
 from logwarden.operators.trailing_rules import WINDOW_SECONDS
 from logwarden.plans.parsing import parsed_packets
-from logwarden.session import run_dir
+from logwarden.session import ensure_checkpoint_dir, run_dir
 from logwarden.sources import tables
 from logwarden.streaming.common import (batch_folder, folder_stream, path_exists, read_batches, run_available,
                                         run_continuously, table_stream, write_batch)
+from logwarden.streaming.recent_rows import add_by_day, read_days
 from logwarden.streaming.tail import TrailingDetect
 
 REGISTRY_SCHEMA = "resolution_key string, agent_id string, hostname string, os string, environment string, " \
@@ -137,21 +138,22 @@ ALERT_SCHEMA = T.StructType([
         ("cooldown_key", T.StringType()), ("emitted", T.BooleanType())]])
 
 
-CLOCK_SCHEMA = "cooldown_key string, last_emitted timestamp"
+EMITTED_SCHEMA = T.StructType([T.StructField("cooldown_key", T.StringType()), T.StructField("emitted_at", T.TimestampType())])
 
 
 class SyslogDetect:
     """Per-event rules and trailing-window rules on the stored-event stream, then the cooldown.
 
-    The cooldown's clocks (last emitted time per key) are handed from micro-batch to micro-batch;
-    those that ran out are left behind.
+    Emitted alerts are remembered by day. A micro-batch compares its candidates with those of the days
+    around them, however late its events arrive.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS,
                  cooldown_seconds: int = A.COOLDOWN_SECONDS):
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.alerts_root = os.path.join(root, "alerts")
-        self.clocks_root = os.path.join(root, "clocks")
+        self.emitted_root = os.path.join(root, "emitted")
         self.windows = TrailingDetect(spark, os.path.join(root, "windows"), window_seconds)
         self.cooldown = cooldown_seconds
 
@@ -166,22 +168,21 @@ class SyslogDetect:
                                                                  F.col("username"), F.col("hostname")))
                       .withColumn("alert_id", F.sha2(F.concat_ws("|", "rule_name", "group_key", "event_id"), 256))
                       .dropDuplicates(["alert_id"]))
-        clocks = self._clocks(batch_id - 1)
-        flagged = A.apply_cooldown_with_clock(candidates, clocks, self.cooldown)
+        candidates = candidates.checkpoint()
+        flagged = A.apply_cooldown_after(candidates, self._emitted_around(candidates, batch_id), self.cooldown)
         write_batch(flagged.select(*ALERT_SCHEMA.fieldNames()), self.alerts_root, batch_id)
         emitted = (self.spark.read.schema(ALERT_SCHEMA).parquet(batch_folder(self.alerts_root, batch_id))
-                   .where("emitted").select("cooldown_key", F.col("detected_at").alias("last_emitted")))
-        latest = clocks.unionByName(emitted).groupBy("cooldown_key").agg(F.max("last_emitted").alias("last_emitted"))
-        now = batch.agg(F.max("created_at")).first()[0]
-        if now is not None:
-            latest = latest.where(F.col("last_emitted") > F.lit(now) - F.make_interval(secs=F.lit(self.cooldown)))
-        write_batch(latest, self.clocks_root, batch_id)
-
-    def _clocks(self, batch_id: int) -> DataFrame:
-        folder = batch_folder(self.clocks_root, batch_id)
-        if not path_exists(self.spark, folder):
-            return self.spark.createDataFrame([], CLOCK_SCHEMA)
-        return self.spark.read.schema(CLOCK_SCHEMA).parquet(folder)
+                   .where("emitted").select("cooldown_key", F.col("detected_at").alias("emitted_at")))
+        add_by_day(emitted, self.emitted_root, "emitted_at", batch_id)
+
+    def _emitted_around(self, candidates: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier micro-batches emitted on the days that the candidates' cooldowns touch."""
+        width = F.make_interval(secs=F.lit(self.cooldown))
+        days = candidates.select(F.explode(F.array(F.to_date(F.col("detected_at") - width),
+                                                   F.to_date(F.col("detected_at") + width))).alias("day"))
+        days = [row.day for row in days.where("day is not null").distinct().collect()]
+        return (read_days(self.spark, self.emitted_root, EMITTED_SCHEMA, days)
+                .where(F.col("batch") < batch_id).drop("day", "batch"))
 
 
 def syslog_stream_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None,

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logwarden.operators.alerts import apply_cooldown, apply_cooldown_with_clock
+from logwarden.operators.alerts import apply_cooldown, apply_cooldown_after
 from logwarden.operators.timeline import with_previous
 from logwarden.plans import ingest_jobs
 from logwarden.plans import investigations as P
@@ -52,14 +52,24 @@ def test_cooldown_equals_a_plain_walk(spark):
     assert {i for i in found if i < "a" or "c" <= i < "d"} == {"c00000", "c00121", "c00241"}
     clocks = {"busy": 700, "k3": -30, "other": 9}
     stored = spark.createDataFrame(list(clocks.items()), "cooldown_key string, t long").select(
-        "cooldown_key", F.timestamp_seconds("t").alias("last_emitted"))
+        "cooldown_key", F.timestamp_seconds("t").alias("emitted_at"))
     late = [r for r in rows if r[2] != "busy" or r[0] >= 700]
     kept = table.where("cooldown_key <> 'busy' or t >= 700").drop("id")
-    flagged = apply_cooldown_with_clock(kept, stored).collect()
+    flagged = apply_cooldown_after(kept, stored).collect()
     assert len(flagged) == len(late)
     assert {r["alert_id"] for r in flagged if r["emitted"]} == _walk(late, 120, clocks.items())
 
 
+def test_late_candidates_repeat_no_alert(spark):
+    """Candidates shortly before or after any emitted alert are suppressed, others are judged as usual."""
+    emitted = spark.createDataFrame([("k", 1000), ("k", 5000)], "cooldown_key string, t long").select(
+        "cooldown_key", F.timestamp_seconds("t").alias("emitted_at"))
+    times = [879, 880, 881, 1000, 1119, 1120, 3000, 3060, 4881, 9000]
+    late = spark.createDataFrame([(f"a{t}", "k", t) for t in times] + [("b", "other", 1000)], "alert_id string, cooldown_key string, t long")
+    flagged = apply_cooldown_after(late.select("alert_id", "cooldown_key", F.timestamp_seconds("t").alias("detected_at")), emitted)
+    assert {r.alert_id for r in flagged.where("emitted").collect()} == {"a879", "a1120", "a3000", "a9000", "b"}
+
+
 def test_previous_row_is_found_across_hours(spark):
     rng = random.Random(6)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(0, 90_000), i) for i in range(400)]

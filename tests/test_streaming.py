@@ -212,13 +212,30 @@ def test_late_events_are_counted(spark):
     root = tempfile.mkdtemp(prefix="lw-late-counts-")
     counts = WC.stream_hourly_counts(spark, data, root=root, max_files_per_trigger=1)
     assert sorted(r["n"] for r in counts.collect()) == [3, 3, 3]
-    closed = WC.stream_hourly_counts(spark, data, root=root, closed_after="1 hour")
+    closed = WC.stream_hourly_counts(spark, data, root=root, only_closed=True)
     assert closed.count() == 2
     tries = WC.stream_password_spraying_approx(spark, data, root=tempfile.mkdtemp(prefix="lw-late-users-"),
                                                max_files_per_trigger=1)
     assert [(r["n_events"], round(r["users_estimate"])) for r in tries.collect()] == [(3, 3)] * 3
 
 
+def test_hours_are_written_before_the_stream_ends(spark):
+    from logwarden.streaming import window_counts as WC
+    root = tempfile.mkdtemp(prefix="lw-hours-")
+    job = WC.HourlyCounts(spark, root, "1 hour")
+    # Made-up failures: two hours apart, then a late one for the first hour.
+    batches = [[0, 1], [3600 * 2 - 1], [3600 * 2], [2, 3600 * 5]]
+    written = []
+    for number, seconds in enumerate(batches):
+        rows = [(10 * number + i, t, "ssh", "failed_password", f"10.0.0.{i}", "u", None) for i, t in enumerate(seconds)]
+        job(made_up_events(spark, rows), number)
+        written.append([(r.n, r.n_ips) for r in job.closed().orderBy("window_start").collect()])
+    assert written == [[], [], [(2, 2)], [(3, 2), (1, 1), (1, 1)]]
+    assert [(r.n, r.n_ips) for r in job.open().collect()] == [(1, 1)]
+    job(made_up_events(spark, rows), number)  # a repeated micro-batch changes nothing
+    assert [(r.n, r.n_ips) for r in job.closed().orderBy("window_start").collect()] == written[-1]
+
+
 def test_late_packets_are_dropped(spark):
     from logwarden.streaming import syslog as SY
     # Made-up generic syslog packets. In the last file one packet was logged an hour before the latest
