@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm.arrow_text import utf8_slices
-from logwarden.llm.tables import corpus_table
+from logwarden.llm.tables import corpus_table, join_small
 from logwarden.session import ensure_checkpoint_dir
 
 WINDOW = 32
@@ -98,9 +98,13 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
         c["fingerprint"].alias("fingerprint"),
         F.when(F.array_contains(ambiguous, c["fingerprint"]), c["digest"]).otherwise(F.lit(b"")).alias("more")))
     named = recipes.select("doc_id", "text_sha256", verified.alias("recipe"))
-    groups = named.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return named.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = (named.groupBy("recipe").agg(F.first("text_sha256").alias("text_sha256"), F.max("doc_id").alias("largest"),
+                                          F.count("*").alias("copies")).where("copies > 1").drop("recipe"))
+    # Equal recipes have one SHA-256, which leads each row to its group without moving the recipes.
+    keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("largest"))
+    return join_small(recipes.select("doc_id", "text_sha256"), groups, "text_sha256", "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     IsNotNull, StringStartsWith, WriterCommitMessage)
 
-from logwarden.llm.tables import corpus_table
-from logwarden.session import run_dir
+from logwarden.llm.tables import corpus_table, join_small
+from logwarden.session import ensure_checkpoint_dir, run_dir
 
 #: Sizes at which a writer starts a new file, and that a reading task takes on.
 FILE_BYTES = 256 << 20
@@ -242,6 +242,7 @@ def archive_records(pages: DataFrame, min_payload: int = 0) -> DataFrame:
     becomes a response, the others revisits of it; a null page counts as empty. Rows that repeat
     the smallest page_id are responses too, and so are rows without a page_id.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = (pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
             .withColumn("content", F.sha2("payload", 256)))
@@ -250,7 +251,7 @@ def archive_records(pages: DataFrame, min_payload: int = 0) -> DataFrame:
               .where("copies > 1").select("content", "first"))
     name = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
     revisit = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
-    return rows.join(firsts, "content", "left").select(
+    return join_small(rows, firsts, "content", "left").select(
         name(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), F.concat(F.lit("sha1:"), _base32_sha1(F.col("payload"))).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_length"),
