@@ -5,7 +5,8 @@ one node of the host's style tree. A node whose content and presentation hardly
 page is part of the site's frame, not of an article, and neither is a text that most pages repeat in
 the same node. Both are cut from every page, inside article elements too, where it takes more
 repetition. Menus and adverts often differ from page to page; what a page declares as such, by tags
-like ``nav`` or by telling class names, is left out unless it holds an article or most of the text.
+like ``nav`` or by telling class names, is left out. It stays only if the page's article lies in it, or,
+on a page without an article element, most of the text.
 """
 
 from __future__ import annotations
@@ -75,6 +76,7 @@ class Element:
     dropped: bool
     article: bool = False      # in an article element
     declared: tuple = ()       # numbers of the elements around it that the page declares as frame
+    outside: tuple = ()        # those of them around its article element
 
 
 @dataclass
@@ -83,6 +85,7 @@ class Block:
     article: bool
     heading: bool
     declared: tuple
+    outside: tuple
     text: list = field(default_factory=list)
 
     def key(self) -> str:
@@ -113,13 +116,13 @@ def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     dropped = parent.dropped or tag in DROPPED or bool(attributes and _HIDDEN.search(attributes))
     declared = parent.declared + ((number,) if _declares_frame(tag, names, parent.article) else ())
     label = tag + "".join("." + w for w in sorted(words))
-    return Element(tag, f"{parent.path}/{label}", dropped, article, declared)
+    outside = parent.outside if parent.article else declared
+    return Element(tag, f"{parent.path}/{label}", dropped, article, declared, outside)
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order with the style path they stand in, without what the page declares as frame."""
     stack, blocks, current, at = [Element("", "", False)], [], None, 0
-    kept: set[int] = set()  # declared elements that hold an article
 
     def add(text: str) -> None:
         nonlocal current
@@ -127,7 +130,7 @@ def page_blocks(page: str) -> list[Block]:
         if top.dropped or not text:
             return
         if current is None:
-            current = Block(top.path, top.article, bool(HEADINGS.match(top.tag)), top.declared)
+            current = Block(top.path, top.article, bool(HEADINGS.match(top.tag)), top.declared, top.outside)
             blocks.append(current)
         current.text.append(text)
 
@@ -153,19 +156,32 @@ def page_blocks(page: str) -> list[Block]:
         while stack[-1].tag in CLOSES.get(tag, ()):
             stack.pop()
         element = _open(tag, token[4] or "", stack[-1], token.start())
-        if element.article and not stack[-1].article:
-            kept.update(element.declared)
         if not (token[4] or "").rstrip().endswith("/") or tag not in ("svg", "path"):
             stack.append(element)
     add(html.unescape(page[at:]))
-    sizes: dict[int, int] = {}
     for block in blocks:
         block.text = " ".join("".join(block.text).split())
+    blocks = [b for b in blocks if b.text]
+    kept = _kept_parts(blocks)
+    return [b for b in blocks if kept.issuperset(b.declared)]
+
+
+def _kept_parts(blocks: list[Block]) -> set[int]:
+    """Numbers of elements that are declared as frame but hold what the page is about.
+
+    With article elements, these are the ones around the outermost articles: a form around the whole
+    page, but not the comments below, even if each of them is an article element.
+    """
+    around = [b.outside for b in blocks if b.article]
+    if around:
+        depth = min(map(len, around))
+        return {number for outside in around if len(outside) == depth for number in outside}
+    sizes: dict[int, int] = {}
+    for block in blocks:
         for number in block.declared:
             sizes[number] = sizes.get(number, 0) + len(block.text)
     half = sum(len(b.text) for b in blocks) / 2
-    kept.update(number for number, size in sizes.items() if size > half)
-    return [b for b in blocks if b.text and kept.issuperset(b.declared)]
+    return {number for number, size in sizes.items() if size > half}
 
 
 def _in_frame(block: Block, frame: frozenset[str]) -> bool:

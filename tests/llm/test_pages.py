@@ -52,6 +52,15 @@ def test_wrappers_of_articles_stay(name):
     assert main_text(f"<div class='{name}'><p>A long story</p></div><p>End</p>") == "A long story\nEnd"
 
 
+def test_long_menus_and_comments_are_left_out():
+    menu = "<nav>" + "".join(f"<li><a href='/{i}'>Section number {i}</a>" for i in range(30)) + "</nav>"
+    comments = "<div id='comments'>" + "<article class='comment'><p>A long remark of a reader.</p></article>" * 9 + "</div>"
+    for story in ("<article><p>Short story</p></article>", "<main><p>Short story</p></main>"):
+        assert main_text(menu + story + comments) == "Short story"
+        assert main_text(f"<form action='/'>{menu}{story}{comments}</form>") == "Short story"
+        assert main_text(f"{menu}<article><p>Short story</p>{comments}</article>") == "Short story"
+
+
 def test_sections_named_by_their_titles_stay():
     page = "<article><p>A</p><h2 id=search>B</h2><section id='related-work'><p>C</p></section><div class=ad>D</div></article>"
     assert main_text(page) == "A\nB\nC"
