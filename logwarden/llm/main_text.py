@@ -4,9 +4,11 @@ The pages of a host are laid over each other: elements with the same path of tag
 one node of the host's style tree. A node whose content and presentation hardly differ from page to
 page is part of the site's frame, not of an article, and neither is a text that most pages repeat in
 the same node. Both are cut from every page, inside article elements too, where it takes more
-repetition. Menus and adverts often differ from page to page; what a page declares as such, by tags
-like ``nav`` or by telling class names, is left out. It stays only if the page's article lies in it, or,
-on a page without an article element, most of the text.
+repetition. Beside articles, a node must also keep bringing new words: menus and adverts that differ
+from page to page draw on a small stock of them, which shows once a site has enough pages. On smaller
+sites a page's own words help: what it declares as frame, by tags like ``nav`` or by telling class names,
+is left out. It stays only if the page's article lies in it, or, on a page without an article element,
+most of the text.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from logwarden.session import ensure_checkpoint_dir
 MIN_PAGES = 8
 #: Nodes of at most this importance, from 0 to 1, are cut.
 MAX_FRAME_IMPORTANCE = 0.3
+#: From this many pages on, a node beside articles is cut if its words are of at most this importance.
+MIN_WORD_PAGES = 100
+MAX_WORD_IMPORTANCE = 0.85
 #: How much an inner node's importance rests on its children rather than on its own presentation.
 CHILD_WEIGHT = 0.9
 #: How far standing in an article element raises a node's importance towards 1.
@@ -212,28 +217,35 @@ def main_text(page: str, frame: frozenset[str] = frozenset()) -> str:
 
 
 def _style_nodes(frames):
-    """(host, path, key, article) once per page and text, and once per page and path with a null key."""
+    """(host, path, kind, key, article) once per page: for every path, for its texts and, beside articles, its words."""
     for frame in frames:
         rows = set()
         for place, (host, page) in enumerate(zip(frame["host"], frame["html"])):
-            for block in page_blocks(page or ""):
-                rows.add((place, host, block.path, block.key(), block.article))
-                rows.add((place, host, block.path, None, block.article))
-        yield pd.DataFrame([r[1:] for r in rows], columns=["host", "path", "key", "article"])
+            blocks = page_blocks(page or "")
+            has_article = any(b.article for b in blocks)
+            for block in blocks:
+                rows.add((place, host, block.path, "path", None, block.article))
+                rows.add((place, host, block.path, "text", block.key(), block.article))
+                if has_article and not block.article:
+                    rows.update((place, host, block.path, "word", word, False) for word in block.text.split())
+        yield pd.DataFrame([r[1:] for r in rows], columns=["host", "path", "kind", "key", "article"])
 
 
 def _frame_paths(nodes: pd.DataFrame) -> list[str]:
     """Branches of one host's tree whose importance is low, topmost paths only.
 
     ``nodes`` has, per path, the number of pages, of different texts, the summed entropy of these texts
-    over the pages, and whether it is in an article. A leaf matters as far as its texts are bound to
-    single pages. An inner node matters by its children and by how much the pages differ in which of
+    over the pages, the same of its words, and whether it is in an article. A leaf matters as far as its texts are bound to
+    single pages, and not at all if it is beside articles and hardly brings new words. An inner node matters by its children and by how much the pages differ in which of
     them they have.
     """
     importance, pages, children = {}, {}, {}
-    for path, n, texts, entropy, article in nodes[["path", "pages", "texts", "entropy", "article"]].itertuples(index=False):
+    columns = ["path", "pages", "texts", "entropy", "words", "word_entropy", "article"]
+    for path, n, texts, entropy, words, word_entropy, article in nodes[columns].itertuples(index=False):
         pages[path] = n
         own = 1 - entropy / texts / math.log(n) if n > 1 else 1.0
+        if words and n >= MIN_WORD_PAGES and 1 - word_entropy / words / math.log(n) <= MAX_WORD_IMPORTANCE:
+            own = 0.0
         importance[path] = own + ARTICLE_LIFT * (1 - own) * article
         while path:
             parent = path.rpartition("/")[0]
@@ -261,14 +273,16 @@ def site_frames(pages: DataFrame) -> DataFrame:
     Pages are reduced to counts per path and text before a host comes together in one task, so that
     a task's share grows with the variety of a site's templates, not with its number of pages.
     """
-    nodes = pages.mapInPandas(_style_nodes, "host string, path string, key string, article boolean")
-    texts = nodes.groupBy("host", "path", "key", "article").agg(F.count("*").alias("n")).checkpoint()
+    nodes = pages.mapInPandas(_style_nodes, "host string, path string, kind string, key string, article boolean")
+    texts = nodes.groupBy("host", "path", "kind", "key", "article").agg(F.count("*").alias("n")).checkpoint()
+    of = lambda kind, value: F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
+    one, entropy = F.lit(1), F.log("n")
     paths = texts.groupBy("host", "path").agg(
-        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("pages"), F.count("key").alias("texts"),
-        F.sum(F.when(F.col("key").isNotNull(), F.log("n"))).alias("entropy"), F.max("article").alias("article"))
+        of("path", F.col("n")).alias("pages"), of("text", one).alias("texts"), of("text", entropy).alias("entropy"),
+        of("word", one).alias("words"), of("word", entropy).alias("word_entropy"), F.max("article").alias("article"))
     branches = paths.groupBy("host").applyInPandas(_host_frame, "host string, frame array<string>")
     own = 1 - F.log("n") / F.log("pages")
-    repeated = (texts.where((F.col("n") >= MIN_PAGES) & F.col("key").isNotNull())
+    repeated = (texts.where((F.col("n") >= MIN_PAGES) & (F.col("kind") == "text"))
                 .join(paths.select("host", "path", "pages"), ["host", "path"])
                 .where(own + F.when(F.col("article"), ARTICLE_LIFT * (1 - own)).otherwise(0.0) <= MAX_FRAME_IMPORTANCE))
     return (branches.select("host", F.explode("frame").alias("part")).unionByName(repeated.select("host", F.col("key").alias("part")))

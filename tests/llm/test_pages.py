@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
 import pytest
 
@@ -46,6 +47,18 @@ def test_repeated_notice_in_articles_is_cut(spark):
         assert row.text == f"Tale {n}\nBackground\nStory {n} is {n}.\nPart {n}"
 
 
+def test_changing_menus_beside_articles_are_cut(spark):
+    """Menus that differ on every page, without any telling tag or name, on a site of 150 pages."""
+    rng = random.Random(4)
+    menu = lambda: " ".join(rng.sample(["cars", "news", "sport", "food", "music", "film", "books", "travel", "home", "work"], 5))
+    page = "<div class=x>{}</div><div class=y>Before {}: w{} is new</div><article><ul><li>{}</ul><p>Story {}</article><div><p>{}</div>"
+    rows = [(i, f"http://h.test/{i}", page.format(menu(), i, i * 7, "salt" if i % 2 else f"oil {i % 40}", i, menu()), None)
+            for i in range(150)]
+    for row in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect():
+        i = row.page_id
+        assert row.text.split("\n")[0] == f"Before {i}: w{i * 7} is new" and row.text.split("\n")[-1] == f"Story {i}"
+
+
 @pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "with-comments", "search-results", "search"])
 def test_wrappers_of_articles_stay(name):
     assert main_text(f"<div class='{name}'><article><p>Story</p></article><nav>Menu</nav></div>") == "Story"
