@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.arrow_text import text_statistics
 from logwarden.llm.partition_sums import summed_rows
-from logwarden.llm.tables import corpus_table
+from logwarden.llm.tables import corpus_table, likely_rows
 from logwarden.session import ensure_checkpoint_dir
 
 COSINES = 256
@@ -122,16 +122,20 @@ def _fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5
 
 
+def _usable_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the labels that are neither null nor held out."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("label"))
+    return known.where((_fold(F.col("doc_id")) != 0) & F.col("label").isNotNull())
+
+
 def learn_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on ``labels(doc_id, quality)`` of the documents in ``statistics(doc_id, statistics)``.
 
     Labels that are null, held out or belong to no document don't count; None without any other.
     """
-    fold = _fold(F.col("doc_id"))
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("label"))
     return fit_quality_model(
-        statistics.join(known.where((fold != 0) & F.col("label").isNotNull()), "doc_id")
-        .select("statistics", "label", (fold == 1).alias("calibrate")).checkpoint())
+        statistics.join(_usable_labels(labels), "doc_id")
+        .select("statistics", "label", (_fold(F.col("doc_id")) == 1).alias("calibrate")).checkpoint())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -159,9 +163,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame
     ``docs`` has been filtered before, pass the unfiltered table: what is left shows too few poor texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    examples = docs if examples is None else examples
-    model = learn_quality(document_statistics(examples.join(known, "doc_id", "left_semi")), labels)
+    # Texts are reduced to statistics where they are read; only these meet the labels in a shuffle.
+    examples = likely_rows(docs if examples is None else examples, _usable_labels(labels))
+    model = learn_quality(document_statistics(examples), labels)
     if model is None:
         return docs
 

@@ -17,11 +17,12 @@ from tokenizers import Tokenizer
 from corpus_pipeline import apply_quality_model
 from logwarden.llm.bpe_codec import decode_documents, encode_documents
 from logwarden.llm.exact_duplicates import exact_duplicates
+from logwarden.llm import near_duplicates, quality_model
 from logwarden.llm.near_duplicates import near_duplicate_components
 from logwarden.llm.packing import dual_feasible_sums, best_fit_decreasing, pack_documents, pack_pieces
 from logwarden.llm.quality_model import keep_good_documents, score_quality
 from logwarden.llm.quality_rules import order_rules, quality_cascade, style_rules
-from logwarden.llm.tables import tokenizer_file
+from logwarden.llm.tables import likely_rows, tokenizer_file
 from logwarden.llm.text_statistics import duplicate_lines, repeated_words, with_text_basics
 from logwarden.llm.token_counts import TokenCounter, count_tokens
 from logwarden.session import run_dir
@@ -268,3 +269,44 @@ def test_rule_sample_reads_few_partitions(spark):
     ordered = order_rules(staged, style_rules(), sample_documents=100)
     assert {r.name for r in ordered} == {r.name for r in style_rules()}
     assert read.value <= len(ordered) + 3
+
+
+def test_likely_rows_keep_every_match_and_few_others(spark):
+    ids = spark.range(0, 60_000, 6).selectExpr("int(id) as doc_id").unionByName(spark.sql("select int(null) as doc_id"))
+    rows = spark.range(-30_000, 60_000).withColumnRenamed("id", "doc_id")
+    found = {r.doc_id for r in likely_rows(rows, ids).collect()}
+    assert found >= set(range(0, 60_000, 6)) and len(found) < 10_000 + 0.15 * 80_000
+    assert likely_rows(rows, ids.limit(0)).count() == 0
+
+
+def _texts_shuffled(frame) -> list[str]:
+    """The outputs of exchanges in the plan of ``frame`` that hold a text column."""
+    plan = frame._jdf.queryExecution().explainString(
+        frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [s for s in re.findall(r"Exchange[^\n]*\nInput \[\d+\]: \[([^\]]*)\]", plan) if "text#" in s]
+
+
+def test_texts_are_shuffled_only_where_they_may_match(spark, docs, monkeypatch):
+    seen = {}
+
+    def watch(module, name):
+        plain = getattr(module, name)
+
+        def watched(frame, *more):
+            seen[name] = frame
+            return plain(frame, *more)
+        monkeypatch.setattr(module, name, watched)
+    watch(quality_model, "document_statistics")
+    watch(near_duplicates, "_join_small_groups")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        stored = docs.checkpoint()
+        labels = spark.range(40).selectExpr("id as doc_id", "int(id % 2) as quality")
+        keep_good_documents(stored, labels)
+        near_duplicate_components(stored)
+        assert not _texts_shuffled(seen["document_statistics"])
+        plan = seen["_join_small_groups"]._jdf.queryExecution().executedPlan().toString()
+        assert _texts_shuffled(seen["_join_small_groups"]) and "getbit" in plan.split("Exchange", 1)[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
